@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only when its size is checked to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is shipped whole to every executor. Station files and
+# category directories are far below it; a side above it is joined by shuffle instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for a broadcast join only if it has at most ``row_limit`` rows.
+
+    The count is one small job over the dimension. Above the limit the side is returned
+    unhinted and Spark joins by shuffle (AQE may still broadcast it if it turns out small).
+    Call it on a cached or cheap-to-scan dimension, not on a large fact table.
+    """
+    rows = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if rows <= row_limit else df
