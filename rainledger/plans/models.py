@@ -98,3 +98,18 @@ def feature_set_rmse_comparison(spark: SparkSession, base_dir: str) -> DataFrame
     for name, _, _, lam, model, sub in _tuned(sm):
         out.append((name, lam, R.rmse(sub.test, model), int(sub.train.n), int(sub.test.n)))
     return spark.createDataFrame(out, "feature_set string, reg_param double, test_rmse double, train_rows bigint, test_rows bigint")
+
+
+# SQL statement of the training rows, for DuckDB over the station-year statement.
+def _training_rows_sql() -> str:
+    from rainledger.plans.weather import STATION_YEAR_FINAL_SQL
+    return f"""
+SELECT station_id, country, year, total_count, latitude AS lat, longitude AS lon, elevation AS ele,
+       CAST(year AS DOUBLE) AS yea, avg_value AS label
+FROM ({STATION_YEAR_FINAL_SQL})
+WHERE year >= {R.TRAINING_SINCE} AND total_count >= {R.TRAINING_MIN_COUNT}
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND elevation IS NOT NULL AND avg_value IS NOT NULL
+"""
+
+
+TRAINING_ROWS_SQL = _training_rows_sql()

@@ -355,3 +355,162 @@ def delete_products_cascade(spark: SparkSession, base_dir: str, products: DataFr
     run_dir = new_run_dir(spark, "delete")
     written = {name: publish(df, os.path.join(run_dir, name)) for name, df in pruned.items()}
     return constraints.deletion_counts(tables, written)
+
+
+# SQL statements of what the queries above return, for DuckDB over the same tables
+# registered as views under their names. Tests compare each query with its statement.
+
+_PARSED_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, left(file_name, greatest(length(file_name) - 4, 0)) AS transaction_id,
+         list_filter(list_transform(string_split(regexp_replace(content, '^\\x{FEFF}', ''), chr(10)),
+                                    lambda x: regexp_replace(x, '\\r$', '')),
+                     lambda x: NOT regexp_full_match(x, '[ \\t]*')) AS lines
+  FROM order_files
+), h AS (
+  SELECT *, string_split(lines[1], ',') AS header,
+         list_transform(lines[2:], lambda x: len(string_split(x, ',')) = 3
+            AND len(list_filter(string_split(x, ','), lambda y: regexp_full_match(trim(y, ' '), '[+-]?[0-9]+')
+                                                        AND TRY_CAST(trim(y, ' ') AS BIGINT) IS NOT NULL)) = 3) AS ok
+  FROM f
+)
+SELECT file_name, transaction_id, lines[2:] AS data,
+       CASE WHEN len(lines) = 0 THEN 'empty'
+            WHEN len(header) <> 3 OR list_sort(header) <> ['amount', 'categoryID', 'productID'] THEN 'bad_header'
+            WHEN list_position(ok, false) IS NOT NULL THEN 'bad_line' END AS problem,
+       CAST(list_position(ok, false) AS INTEGER) AS bad_line_no,
+       list_position(header, 'categoryID') AS pc, list_position(header, 'productID') AS pp,
+       list_position(header, 'amount') AS pa
+FROM h
+"""
+
+ORDER_LINES_SQL = f"""
+SELECT file_name, transaction_id, CAST(line_no AS INTEGER) AS line_no,
+       CAST(trim(string_split(line, ',')[pc], ' ') AS BIGINT) AS category_id,
+       CAST(trim(string_split(line, ',')[pp], ' ') AS BIGINT) AS product_id,
+       CAST(trim(string_split(line, ',')[pa], ' ') AS BIGINT) AS amount
+FROM (SELECT *, unnest(data) AS line, generate_subscripts(data, 1) AS line_no
+      FROM ({_PARSED_FILES_SQL}) WHERE problem IS NULL)
+"""
+
+MALFORMED_ORDER_FILES_SQL = f"""
+SELECT file_name, transaction_id, problem, CASE WHEN problem = 'bad_line' THEN bad_line_no END AS line_no
+FROM ({_PARSED_FILES_SQL}) WHERE problem IS NOT NULL
+"""
+
+ORDER_SEQUENCE_SQL = """
+SELECT file_name AS order_key, left(file_name, greatest(length(file_name) - 4, 0)) AS transaction_id,
+       CAST(row_number() OVER (ORDER BY file_name) AS BIGINT) AS position
+FROM order_files
+"""
+
+ROUTED_ORDER_LINES_SQL = f"""
+SELECT l.*, c.site FROM ({ORDER_LINES_SQL}) l LEFT JOIN category_sites c ON l.category_id = c.category_id
+"""
+
+ORDER_DEMAND_SQL = f"""
+SELECT transaction_id, category_id, product_id, min(amount) AS amount, count(*) AS lines
+FROM ({ORDER_LINES_SQL}) GROUP BY transaction_id, category_id, product_id
+"""
+
+ORDER_CATEGORIES_SQL = f"SELECT DISTINCT transaction_id, category_id FROM ({ORDER_LINES_SQL})"
+
+_OPENING_STOCK_SQL = "SELECT site, product_id, max(inventory) AS inventory FROM stock_levels GROUP BY site, product_id"
+
+LINE_STOCK_CHECK_SQL = f"""
+SELECT r.file_name, r.line_no, r.transaction_id, r.site, r.product_id, r.amount,
+       coalesce(s.inventory >= r.amount, false) AS in_stock
+FROM ({ROUTED_ORDER_LINES_SQL}) r
+LEFT JOIN ({_OPENING_STOCK_SQL}) s ON r.site = s.site AND r.product_id = s.product_id
+WHERE r.site IS NOT NULL
+"""
+
+HOLD_CONFLICTS_SQL = f"""
+SELECT DISTINCT r.transaction_id, r.site, r.product_id, h.transaction_id AS holder, h.lock_type
+FROM ({ROUTED_ORDER_LINES_SQL}) r
+JOIN product_holds h ON r.site = h.site AND r.product_id = h.product_id
+WHERE r.site IS NOT NULL AND h.transaction_id <> r.transaction_id
+"""
+
+PENDING_COMMITS_SQL = f"""
+WITH r AS (SELECT * FROM ({ROUTED_ORDER_LINES_SQL})),
+bad AS (
+  SELECT DISTINCT file_name FROM r GROUP BY file_name, category_id, product_id
+  HAVING count(*) > 1 OR bool_or(site IS NULL) OR bool_or(amount < 1)
+),
+cand AS (
+  SELECT * FROM r
+  WHERE transaction_id IN (SELECT transaction_id FROM ordered_products WHERE transaction_id IS NOT NULL)
+    AND file_name NOT IN (SELECT file_name FROM bad)
+)
+SELECT DISTINCT transaction_id, site FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM ordered_products o WHERE o.site = c.site AND o.transaction_id = c.transaction_id)
+"""
+
+_KEY_TEXT = "coalesce(CAST({} AS VARCHAR), 'null')"
+
+
+def _pk_part(table: str, cols: list[str]) -> str:
+    text = " || '|' || ".join(_KEY_TEXT.format(c) for c in cols)
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT '{table}' AS table_name, {text} AS key_text, count(*) AS n FROM {table} "
+            f"GROUP BY {', '.join(cols)} HAVING count(*) > 1 OR bool_or({any_null})")
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = f"""
+SELECT table_name, key_text, CAST(sum(n) AS BIGINT) AS rows FROM (
+  {_pk_part('stock_levels', ['site', 'product_id'])}
+  UNION ALL {_pk_part('ordered_products', ['site', 'transaction_id', 'product_id'])}
+  UNION ALL {_pk_part('product_holds', ['site', 'transaction_id', 'product_id', 'lock_type'])}
+  UNION ALL {_pk_part('audit_log', ['site', 'row_id'])}
+) GROUP BY table_name, key_text
+"""
+
+
+def _fk_part(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, site, product_id, count(*) AS rows FROM {table} t "
+            f"WHERE product_id IS NOT NULL AND site IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM stock_levels s WHERE s.site = t.site AND s.product_id = t.product_id) "
+            f"GROUP BY site, product_id")
+
+
+FOREIGN_KEY_VIOLATIONS_SQL = " UNION ALL ".join(_fk_part(t) for t in ("ordered_products", "product_holds", "audit_log"))
+
+
+def _rule(table: str, rule: str, broken: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, site, count(*) AS violations FROM {table} "
+            f"WHERE coalesce({broken}, false) GROUP BY site")
+
+
+CHECK_VIOLATIONS_SQL = " UNION ALL ".join([
+    _rule("audit_log", "relation_allowed", "lower(relation) NOT IN ('productsinventory', 'locks', 'productsordered')"),
+    _rule("audit_log", "action_allowed", "lower(action) NOT IN ('read', 'update', 'delete', 'insert')"),
+    _rule("product_holds", "lock_type_allowed", "lower(lock_type) NOT IN ('read', 'write')"),
+    _rule("ordered_products", "transaction_id_length", "length(transaction_id) > 30"),
+    _rule("product_holds", "transaction_id_length", "length(transaction_id) > 30"),
+    _rule("audit_log", "transaction_id_length", "length(transaction_id) > 30"),
+    _rule("audit_log", "relation_length", "length(relation) > 17"),
+    _rule("audit_log", "action_length", "length(action) > 6"),
+    _rule("audit_log", "record_length", "length(record) > 2500"),
+    _rule("product_holds", "lock_type_length", "length(lock_type) > 5"),
+    _rule("stock_levels", "inventory_nonnegative", "inventory < 0"),
+    _rule("ordered_products", "amount_positive", "amount < 1"),
+])
+
+RESTOCKED_INVENTORY_SQL = """
+WITH sites AS (
+  SELECT DISTINCT c.site,
+         EXISTS (SELECT 1 FROM product_holds h WHERE h.site = c.site AND h.product_id BETWEEN 1 AND 13
+                 AND h.transaction_id <> 'restock-1') AS blocked
+  FROM category_sites c
+), opening AS (
+  SELECT site, product_id, max(inventory) AS opening FROM stock_levels WHERE product_id BETWEEN 1 AND 13
+  GROUP BY site, product_id
+)
+SELECT t.site, t.product_id, CAST(CASE WHEN t.blocked THEN o.opening ELSE t.target END AS INTEGER) AS inventory,
+       o.site IS NULL OR (CASE WHEN t.blocked THEN o.opening ELSE t.target END) IS DISTINCT FROM o.opening AS changed
+FROM (SELECT site, blocked, product_id, CASE WHEN product_id = 1 THEN 48 ELSE 41 END AS target
+      FROM (SELECT site, blocked, unnest(range(CAST(1 AS BIGINT), 14)) AS product_id FROM sites)) t
+LEFT JOIN opening o ON o.site = t.site AND o.product_id = t.product_id
+WHERE NOT t.blocked OR o.site IS NOT NULL
+"""

@@ -115,3 +115,138 @@ def quarantine_undecodable_messages(spark: SparkSession, base_dir: str, target:
     """Write messages of the subscribed topics that decode to nothing to a quarantine table."""
     target = target or os.path.join(new_run_dir(spark, "quarantine"), "undecodable_messages")
     return publish(observations.undecodable_messages(read_messages(spark, base_dir)), target)
+
+
+# SQL statements of what the queries above return, for DuckDB over the same tables
+# registered as views under their names. Tests compare each query with its statement.
+
+_DECODED_SQL = """
+SELECT topic, "partition", "offset", j,
+       CASE WHEN json_type(j, '$.StationId') = 'VARCHAR' THEN j ->> '$.StationId'
+            WHEN json_type(j, '$.StationId') NOT IN ('NULL') THEN CAST(j -> '$.StationId' AS VARCHAR) END AS station_id,
+       CASE WHEN json_type(j, '$.Date') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(j ->> '$.Date' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(j ->> '$.Date' AS INTEGER) END AS date,
+       CASE WHEN json_type(j, '$.Variable') = 'VARCHAR' THEN j ->> '$.Variable'
+            WHEN json_type(j, '$.Variable') NOT IN ('NULL') THEN CAST(j -> '$.Variable' AS VARCHAR) END AS variable,
+       CASE WHEN json_type(j, '$.Value') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(j ->> '$.Value' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(j ->> '$.Value' AS INTEGER) END AS value,
+       CASE WHEN json_type(j, '$.M_Flag') = 'VARCHAR' THEN j ->> '$.M_Flag'
+            WHEN json_type(j, '$.M_Flag') NOT IN ('NULL') THEN CAST(j -> '$.M_Flag' AS VARCHAR) END AS m_flag,
+       CASE WHEN json_type(j, '$.Q_Flag') = 'VARCHAR' THEN j ->> '$.Q_Flag'
+            WHEN json_type(j, '$.Q_Flag') NOT IN ('NULL') THEN CAST(j -> '$.Q_Flag' AS VARCHAR) END AS q_flag,
+       CASE WHEN json_type(j, '$.S_Flag') = 'VARCHAR' THEN j ->> '$.S_Flag'
+            WHEN json_type(j, '$.S_Flag') NOT IN ('NULL') THEN CAST(j -> '$.S_Flag' AS VARCHAR) END AS s_flag,
+       CASE WHEN json_type(j, '$.ObsTime') = 'VARCHAR' THEN j ->> '$.ObsTime'
+            WHEN json_type(j, '$.ObsTime') NOT IN ('NULL') THEN CAST(j -> '$.ObsTime' AS VARCHAR) END AS obs_time
+FROM (
+  SELECT topic, "partition", "offset",
+         CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT' THEN CAST(txt AS JSON) END AS j
+  FROM (SELECT topic, "partition", "offset", TRY(decode(value)) AS txt FROM weather_messages {where})
+)
+"""
+
+_DECODED_SUBSCRIBED = _DECODED_SQL.format(where="WHERE topic IN ('CA', 'TZ')")
+_DECODED_ALL_TOPICS = _DECODED_SQL.format(where="")
+
+_YEAR_SQL = """CASE WHEN date BETWEEN 10000000 AND 99999999
+     THEN year(TRY(make_date(date // 10000, date // 100 % 100, date % 100))) END"""
+
+_STATIONS_SQL = """
+SELECT substring(line, 1, 11) AS station_id,
+       CASE WHEN regexp_full_match(trim(substring(line, 13, 8), ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(trim(substring(line, 13, 8), ' ') AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match(trim(substring(line, 22, 8), ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(trim(substring(line, 22, 8), ' ') AS DOUBLE) END AS longitude,
+       CASE WHEN regexp_full_match(trim(substring(line, 32, 6), ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(trim(substring(line, 32, 6), ' ') AS DOUBLE) END AS elevation
+FROM station_lines
+"""
+
+_KEPT_SQL = f"""
+SELECT substring(station_id, 1, 2) AS country, station_id, {_YEAR_SQL} AS year, value
+FROM ({_DECODED_SUBSCRIBED}) WHERE variable = 'PRCP' AND q_flag IS NULL
+"""
+
+DECODED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", station_id, date, variable, value, m_flag, q_flag, s_flag, obs_time
+FROM ({_DECODED_SUBSCRIBED})
+"""
+
+PRECIPITATION_MESSAGES_SQL = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE variable = 'PRCP'"
+
+UNFLAGGED_MESSAGES_SQL = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE q_flag IS NULL"
+
+MESSAGE_YEAR_COUNTRY_SQL = f"""
+SELECT topic, "partition", "offset", station_id, date, {_YEAR_SQL} AS year,
+       substring(station_id, 1, 2) AS country
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+PARSED_STATIONS_SQL = _STATIONS_SQL
+
+STATION_YEAR_FINAL_SQL = f"""
+WITH agg AS (
+  SELECT country, station_id, year, CAST(sum(value) AS BIGINT) AS total_sum, count(value) AS total_count
+  FROM ({_KEPT_SQL}) GROUP BY country, station_id, year
+), st AS (SELECT DISTINCT station_id, latitude, longitude, elevation FROM ({_STATIONS_SQL}))
+SELECT a.country, a.station_id, a.year, s.latitude, s.longitude, s.elevation, a.total_sum, a.total_count,
+       CAST(a.total_sum AS DOUBLE) / NULLIF(a.total_count, 0) AS avg_value
+FROM agg a JOIN st s ON a.station_id = s.station_id
+"""
+
+COUNTRY_YEAR_FINAL_SQL = f"""
+SELECT country, year, CAST(sum(value) AS BIGINT) AS total_sum, count(value) AS total_count,
+       CAST(sum(value) AS DOUBLE) / NULLIF(count(value), 0) AS avg_value
+FROM ({_KEPT_SQL}) GROUP BY country, year
+"""
+
+ELEVATION_PROFILE_SQL = f"""
+SELECT CAST(band_from AS VARCHAR) || '-' || CAST(band_from + 200 AS VARCHAR) AS elevation, band_from,
+       avg(avg_value) AS avg_precipitation
+FROM (SELECT CAST(trunc(elevation) AS INTEGER) - CAST(trunc(elevation) AS INTEGER) % 200 AS band_from, avg_value
+      FROM ({STATION_YEAR_FINAL_SQL}))
+GROUP BY band_from
+"""
+
+YEARLY_TREND_SQL = f"""
+SELECT year, avg(avg_value) AS avg_precipitation FROM ({COUNTRY_YEAR_FINAL_SQL}) GROUP BY year
+"""
+
+COUNTRY_SERIES_SQL = f"""
+SELECT country, year, total_sum, total_count, avg_value FROM ({COUNTRY_YEAR_FINAL_SQL})
+WHERE country IN ('CA', 'TZ') AND year >= 1990
+"""
+
+UNMATCHED_STATIONS_SQL = f"""
+SELECT station_id, substring(station_id, 1, 2) AS country, count(*) AS observations,
+       count(value) AS value_count, CAST(sum(value) AS BIGINT) AS value_sum
+FROM ({_KEPT_SQL}) k
+WHERE NOT EXISTS (SELECT 1 FROM station_lines s WHERE substring(s.line, 1, 11) = k.station_id)
+GROUP BY station_id
+"""
+
+MESSAGE_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT topic, station_id, date, value,
+         (station_id IS NULL AND date IS NULL AND variable IS NULL AND value IS NULL AND m_flag IS NULL
+          AND q_flag IS NULL AND s_flag IS NULL AND obs_time IS NULL) AS undecodable,
+         coalesce(variable = 'PRCP', false) AS is_var, q_flag
+  FROM ({_DECODED_ALL_TOPICS})
+), k AS (
+  SELECT *, is_var AND q_flag IS NULL AS kept,
+         station_id IS NULL OR NOT EXISTS (SELECT 1 FROM station_lines s WHERE substring(s.line, 1, 11) = d.station_id)
+           AS unknown
+  FROM d
+)
+SELECT topic, count(*) AS messages,
+       count(*) FILTER (WHERE undecodable) AS undecodable,
+       count(*) FILTER (WHERE NOT undecodable AND NOT is_var) AS other_variable,
+       count(*) FILTER (WHERE is_var AND q_flag IS NOT NULL) AS flagged,
+       count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE kept AND ({_YEAR_SQL}) IS NULL) AS invalid_date,
+       count(*) FILTER (WHERE kept AND value IS NULL) AS null_value,
+       count(*) FILTER (WHERE kept AND unknown) AS unknown_station
+FROM k GROUP BY topic
+"""

@@ -101,8 +101,14 @@ class RollupStream:
 
     def write_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
         """Write the batch's station-year and country-year partials, replacing a replay's."""
+        self.write_station_partials(kept, run_id, batch_id)
+        self.write_country_partials(kept, run_id, batch_id)
+
+    def write_station_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
         station = rollups.station_year_partials(kept, self.stations)
         station.write.mode("overwrite").parquet(self.partial_path(run_id, STATION_PARTIALS, batch_id))
+
+    def write_country_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
         country = rollups.country_year_partials(kept)
         country.write.mode("overwrite").parquet(self.partial_path(run_id, COUNTRY_PARTIALS, batch_id))
 
@@ -160,3 +166,32 @@ class RollupStream:
         finals = os.path.join(self.target_dir, "finals")
         return (publish(station, os.path.join(finals, "station_year_final")),
                 publish(country, os.path.join(finals, "country_year_final")))
+
+    # Inspection ----------------------------------------------------------------------------
+    def batch_partials(self, spark: SparkSession, run_id: str) -> DataFrame:
+        """Both partial tables of committed batches in one frame, tagged by ``level``."""
+        station = self.committed_partials(spark, run_id, STATION_PARTIALS)
+        country = self.committed_partials(spark, run_id, COUNTRY_PARTIALS)
+        if station is None:
+            station = spark.createDataFrame([], STATION_PARTIAL_SCHEMA).withColumn("batch_id", F.lit(None).cast("int"))
+            country = spark.createDataFrame([], COUNTRY_PARTIAL_SCHEMA).withColumn("batch_id", F.lit(None).cast("int"))
+        station = station.select(F.lit(STATION_PARTIALS).alias("level"), F.col("batch_id").cast("int"),
+                                 "country", "station_id", "year", "latitude", "longitude", "elevation",
+                                 "value_sum", "value_count")
+        country = country.select(F.lit(COUNTRY_PARTIALS).alias("level"), F.col("batch_id").cast("int"),
+                                 "country", F.lit(None).cast("string").alias("station_id"), "year",
+                                 *[F.lit(None).cast("double").alias(c) for c in ("latitude", "longitude", "elevation")],
+                                 "value_sum", "value_count")
+        return station.unionByName(country)
+
+
+def stream_rollups(messages: DataFrame, stations: DataFrame, target_dir: str, checkpoint_dir: str,
+                   max_batches: int = DEFAULT_MAX_BATCHES) -> tuple[DataFrame, DataFrame]:
+    """Run the streaming rollup to end of input (or ``max_batches``) and publish both finals.
+
+    ``messages`` is a streaming DataFrame of broker rows (Kafka or a file source). Returns
+    the published station-year and country-year tables.
+    """
+    job = RollupStream(stations, target_dir, checkpoint_dir, max_batches)
+    run_id = job.run_until_done(messages)
+    return job.finalize(messages.sparkSession, run_id)
