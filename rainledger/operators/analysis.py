@@ -113,3 +113,38 @@ def message_quality_summary(messages: DataFrame, stations: DataFrame, variable:
         F.sum("null_value").cast("bigint").alias("null_value"),
         F.sum(unknown).cast("bigint").alias("unknown_station"),
     )
+
+
+def station_relocations(stations: DataFrame) -> DataFrame:
+    """Station ids listed at more than one distinct location (coordinates or elevation).
+
+    Such a station matches each of its locations in the station-year rollup, so its
+    readings appear once per location there. One row per id: distinct locations, lines
+    naming it, and the spread of each coordinate.
+    """
+    located = stations.where(F.col("station_id").isNotNull())
+    per_id = located.groupBy("station_id").agg(
+        F.count_distinct(F.struct("latitude", "longitude", "elevation")).alias("locations"),
+        F.count(F.lit(1)).alias("lines"),
+        *[F.min(c).alias(f"min_{c}") for c in ("latitude", "longitude", "elevation")],
+        *[F.max(c).alias(f"max_{c}") for c in ("latitude", "longitude", "elevation")])
+    return per_id.where(F.col("locations") > 1)
+
+
+def resent_messages(messages: DataFrame, variable: str = PRECIPITATION) -> DataFrame:
+    """Per topic: payloads delivered more than once, and the extra copies the rollups count.
+
+    Messages are grouped by their payload bytes first (a map-side combine, so a payload sent
+    many times is one row per task), and only distinct payloads are decoded. Tombstones are
+    left out. ``extra_kept`` counts extra copies of unflagged readings of ``variable``.
+    """
+    copies = (messages.where(F.col("value").isNotNull())
+              .groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies")))
+    decoded = decode_observations(copies, keep=("topic", "copies"))
+    kept = F.coalesce((F.col("variable") == F.lit(variable)) & F.col("q_flag").isNull(), F.lit(False))
+    extra = F.col("copies") - 1
+    return decoded.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("resent_payloads"),
+        F.sum(extra).cast("bigint").alias("extra_copies"),
+        F.sum(F.when(kept, extra).otherwise(0)).cast("bigint").alias("extra_kept"))

@@ -17,7 +17,7 @@ from rainledger.operators import analysis, observations, rollups
 from rainledger.session import new_run_dir
 from rainledger.sources.messages import read_messages
 from rainledger.sources.stations import distinct_stations, parse_station_lines as parse_lines
-from rainledger.sources.tables import publish, read_table
+from rainledger.sources.tables import publish, read_jdbc, read_table, write_jdbc
 
 
 def load_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,6 +117,37 @@ def quarantine_undecodable_messages(spark: SparkSession, base_dir: str, target:
     return publish(observations.undecodable_messages(read_messages(spark, base_dir)), target)
 
 
+def station_relocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station ids the station file lists at more than one location."""
+    return analysis.station_relocations(load_station_rows(spark, base_dir))
+
+
+def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per subscribed topic, payloads delivered more than once and their extra copies."""
+    return analysis.resent_messages(read_messages(spark, base_dir))
+
+
+def publish_rollups_jdbc(spark: SparkSession, base_dir: str, url: str, properties: dict | None = None,
+                         station_table: str = "station_year_final",
+                         country_table: str = "country_year_final") -> tuple[DataFrame, DataFrame]:
+    """Write both finals to a relational database over JDBC, replacing earlier tables, and
+    return them read back for the analyses.
+
+    Connection options (driver, user, password, batch size) come from ``properties``. Reads
+    back split on ``year`` when ``properties`` names bounds, so the scan runs in parallel.
+    """
+    options = dict(properties or {})
+    bounds = {k: options.pop(k) for k in ("lowerBound", "upperBound", "numPartitions") if k in options}
+    write_jdbc(station_year_table(spark, base_dir), url, station_table, "overwrite", options)
+    write_jdbc(country_year_table(spark, base_dir), url, country_table, "overwrite", options)
+    split = {}
+    if len(bounds) == 3:
+        split = {"partition_column": "year", "lower_bound": int(bounds["lowerBound"]),
+                 "upper_bound": int(bounds["upperBound"]), "num_partitions": int(bounds["numPartitions"])}
+    return (read_jdbc(spark, url, station_table, options, **split),
+            read_jdbc(spark, url, country_table, options, **split))
+
+
 # SQL statements of what the queries above return, for DuckDB over the same tables
 # registered as views under their names. Tests compare each query with its statement.
 
@@ -250,3 +281,31 @@ SELECT topic, count(*) AS messages,
        count(*) FILTER (WHERE kept AND unknown) AS unknown_station
 FROM k GROUP BY topic
 """
+
+STATION_RELOCATIONS_SQL = f"""
+SELECT station_id, count(DISTINCT (latitude, longitude, elevation)) AS locations, count(*) AS lines,
+       min(latitude) AS min_latitude, min(longitude) AS min_longitude, min(elevation) AS min_elevation,
+       max(latitude) AS max_latitude, max(longitude) AS max_longitude, max(elevation) AS max_elevation
+FROM ({_STATIONS_SQL}) WHERE station_id IS NOT NULL
+GROUP BY station_id HAVING count(DISTINCT (latitude, longitude, elevation)) > 1
+"""
+
+RESENT_MESSAGES_SQL = """
+WITH copies AS (
+  SELECT topic, value, count(*) AS copies FROM weather_messages
+  WHERE topic IN ('CA', 'TZ') AND value IS NOT NULL GROUP BY topic, value
+), parsed AS (
+  SELECT topic, copies,
+         CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT' THEN CAST(txt AS JSON) END AS j
+  FROM (SELECT topic, copies, TRY(decode(value)) AS txt FROM copies)
+), flagged AS (
+  SELECT topic, copies,
+         coalesce(json_type(j, '$.Variable') = 'VARCHAR' AND (j ->> '$.Variable') = 'PRCP'
+                  AND coalesce(json_type(j, '$.Q_Flag'), 'NULL') = 'NULL', false) AS kept
+  FROM parsed
+)
+SELECT topic, count(*) AS payloads, count(*) FILTER (WHERE copies > 1) AS resent_payloads,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
+       CAST(sum(CASE WHEN kept THEN copies - 1 ELSE 0 END) AS BIGINT) AS extra_kept
+FROM flagged GROUP BY topic
+"""

@@ -20,6 +20,8 @@ CASES = [
     (W.country_precipitation_series, W.COUNTRY_SERIES_SQL),
     (W.unmatched_station_observations, W.UNMATCHED_STATIONS_SQL),
     (W.message_quality_summary, W.MESSAGE_QUALITY_SQL),
+    (W.station_relocations, W.STATION_RELOCATIONS_SQL),
+    (W.resent_messages, W.RESENT_MESSAGES_SQL),
 ]
 
 
