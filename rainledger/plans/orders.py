@@ -184,6 +184,15 @@ def process_order_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["order_outcomes"])
 
 
+def process_order_folder(spark: SparkSession, order_dir: str, base_dir: str) -> DataFrame:
+    """The order job over a directory of order files (every file, empty ones included),
+    with stock, ledger, holds and categories from ``base_dir``; returns each file's outcome."""
+    tables = load_order_tables(spark, base_dir)
+    tables.files = order_files.read_order_directory(spark, order_dir)
+    paths = OrderRun(tables).write(new_run_dir(spark, "orders"))
+    return spark.read.parquet(paths["order_outcomes"])
+
+
 def rerun_order_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the job, then run it again on the same files with the first run's ledger and
     stock snapshot as inputs; returns the second run's outcomes."""

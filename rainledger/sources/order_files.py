@@ -7,7 +7,7 @@ only well-formed files are exploded into lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.scalars import INTEGER_PATTERN, drop_last_chars
@@ -27,6 +27,25 @@ def transaction_id_of(file_name: Column) -> Column:
     return drop_last_chars(file_name, EXTENSION_LENGTH)
 
 
+def _file_name_and_bytes(pair):
+    path, data = pair
+    return path.rsplit("/", 1)[-1], bytes(data)
+
+
+def read_order_directory(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of an order directory (``path`` may be a glob): ``file_name`` and
+    ``content`` (UTF-8 text, invalid bytes replaced by U+FFFD).
+
+    Spark's file sources skip empty files and URL-encode names, so the directory is read
+    with ``binaryFiles``, which keeps every file, empty ones included, under its own name;
+    an empty or header-only file still gets an outcome. Files are split across tasks like
+    any file listing, and decoding runs in the JVM.
+    """
+    pairs = spark.sparkContext.binaryFiles(path).map(_file_name_and_bytes)
+    files = spark.createDataFrame(pairs, "file_name string, raw binary")
+    return files.select("file_name", F.make_valid_utf8(F.col("raw").cast("string")).alias("content"))
+
+
 def _field_ok(field: Column) -> Column:
     trimmed = F.trim(field)
     return trimmed.rlike(INTEGER_PATTERN) & trimmed.try_cast("bigint").isNotNull()

@@ -113,3 +113,16 @@ def test_model_job_on_tables(spark, sf001):
         assert sum(1 for r in cv if r.feature_set == name and r.chosen) == 1
     n_test = comparison[0].test_rows
     assert models.holdout_predictions(spark, sf001).count() == 6 * n_test
+
+
+def test_moment_cross_validation_equals_mllib_cross_validator(spark):
+    from pyspark.ml.feature import VectorAssembler
+    features = ["lat", "ele"]
+    split = R.split_train_test(synthetic_rows(spark, n=160, noise=4.0, seed=11))
+    train = split.where(F.col("split") == "train")
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(train).select("features", "label", "fold")
+    _, mllib_scores = R.cross_validate_mllib(assembled)
+    idx = [R.FEATURES.index(f) for f in features]
+    ours = R.cross_validate(R.collect_split_moments(split).select(idx))
+    for (lam_a, a), (lam_b, b) in zip(ours, mllib_scores):
+        assert lam_a == lam_b and math.isclose(a, b, rel_tol=1e-6)

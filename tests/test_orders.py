@@ -191,3 +191,18 @@ def test_restock_all_or_nothing(spark):
     snapshot = inventory.restocked_snapshot(stock, inventory.restock(sites, stock, holds))
     again = inventory.restock(sites, snapshot, holds).collect()
     assert not any(r.changed for r in again)
+
+
+def test_order_directory_lists_every_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "orders")
+    os.makedirs(folder)
+    # Made-up order files with awkward names, a byte-order mark, CRLF and an empty file.
+    contents = {"T5 (1).csv": HEADER + "1,2,3\n", "a+b.csv": "﻿" + HEADER.replace("\n", "\r\n") + "1,2,3\r\n",
+                "%41.csv": "", "é.CSV": "x"}
+    for name, text in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    files = order_files.read_order_directory(spark, folder)
+    assert {r.file_name: r.content for r in files.collect()} == contents
+    parsed = {r.file_name: r.problem for r in order_files.parse_order_files(files).collect()}
+    assert parsed == {"T5 (1).csv": None, "a+b.csv": None, "%41.csv": "empty", "é.CSV": "bad_header"}

@@ -190,3 +190,17 @@ def test_profile_orders_bands(spark, odd):
     for r in rows:
         if r.band_from is not None:
             assert r.elevation == f"{r.band_from}-{r.band_from + 200}"
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_quarantine_matches_plain_python(spark, which):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    raw = _load(base, "weather_messages")
+    raw = raw[raw.topic.isin(["CA", "TZ"])]
+    expected = set()
+    for row in raw.itertuples(index=False):
+        if all(v is None for v in brute.decode(row.value).values()):
+            payload = None if row.value is None else row.value.decode("utf-8", errors="replace")
+            expected.add((row.topic, row.partition, row.offset, row.value is None, payload))
+    got = {tuple(r) for r in W.quarantine_undecodable_messages(spark, base).collect()}
+    assert got == expected and expected
