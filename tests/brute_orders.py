@@ -45,6 +45,14 @@ def opening_stock(stock_rows):
 def run_orders(files, category_sites, stock_rows, ledger_rows, hold_rows):
     """files: [(file_name, content)]; returns (outcomes {order_key: (tid, status, reason)},
     accepted [(tid, order_key, site, pid, amount)], closing {(site, pid): inv})."""
+    d = run_orders_detailed(files, category_sites, stock_rows, ledger_rows, hold_rows)
+    return d["outcomes"], d["accepted"], d["closing"]
+
+
+def run_orders_detailed(files, category_sites, stock_rows, ledger_rows, hold_rows):
+    """As ``run_orders``, as a dict that also holds ``before`` {(order_key, site, pid): stock
+    before the order}, ``rejections`` {(site, pid): insufficient-stock orders exceeding it}
+    and ``line_counts`` {order_key: parsed data lines}."""
     sites = dict(category_sites)
     stock = opening_stock(stock_rows)
     left = dict(stock)
@@ -52,10 +60,11 @@ def run_orders(files, category_sites, stock_rows, ledger_rows, hold_rows):
     holds = {}
     for site, tid, pid, _ in hold_rows:
         holds.setdefault((site, pid), set()).add(tid)
-    outcomes, accepted = {}, []
+    outcomes, accepted, before, rejections, line_counts = {}, [], {}, {}, {}
     for name, content in sorted(files):
         tid = name[:-4]
         problem, _, lines = parse_file(content)
+        line_counts[name] = len(lines)
         reason = None
         if tid in applied:
             reason = "already_applied"
@@ -81,10 +90,15 @@ def run_orders(files, category_sites, stock_rows, ledger_rows, hold_rows):
                 reason = "held"
             elif any(left[k] is None or amt > left[k] for k, amt in demand.items()):
                 reason = "insufficient_stock"
+                for k, amt in demand.items():
+                    if left[k] is None or amt > left[k]:
+                        rejections[k] = rejections.get(k, 0) + 1
             else:
                 for k, amt in demand.items():
+                    before[(name, k[0], k[1])] = left[k]
                     left[k] -= amt
                     accepted.append((tid, name, k[0], k[1], amt))
         status = "succeeded" if reason in (None, "already_applied") else "failed"
         outcomes[name] = (tid, status, reason)
-    return outcomes, accepted, left
+    return {"outcomes": outcomes, "accepted": accepted, "closing": left, "before": before,
+            "rejections": rejections, "line_counts": line_counts, "opening": stock}
