@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.joins import broadcast_if_small
+
 # Primary keys of the stock, ledger, hold and audit tables (each table carries its site).
 PRIMARY_KEYS = {
     "stock_levels": ["site", "product_id"],
@@ -99,7 +101,7 @@ def _count_rule(df: DataFrame, name: str, rule: str, broken: F.Column) -> DataFr
 
 def delete_products(tables: dict[str, DataFrame], products: DataFrame) -> dict[str, DataFrame]:
     """Each table without rows naming a deleted (site, product_id), as cascading deletes do."""
-    doomed = products.select("site", "product_id").distinct()
+    doomed = broadcast_if_small(products.select("site", "product_id").distinct())
     return {name: df.join(doomed, ["site", "product_id"], "left_anti") for name, df in tables.items()}
 
 

@@ -1,9 +1,10 @@
 """Order lines: routing to sites, demand, stock and lock checks, and per-order eligibility.
 
 A product id means something only together with its site, so every product join uses both
-``site`` and ``product_id``. Small directories (categories) are broadcast behind a size
-check; stock, ledger and holds grow with the data and are joined by key, with AQE splitting
-partitions of hot products.
+``site`` and ``product_id``. Hot products (a few products can carry a large share of all
+order lines) sit on the order side of these joins, so the keyed side (categories, stock,
+holds) is broadcast whenever a size check allows, which leaves the order lines where they
+are; above the limit the join shuffles by key and AQE splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def check_stock(routed: DataFrame, stock: DataFrame) -> DataFrame:
     """Each routed line judged alone: does its product exist at its site with opening stock
     of at least the line's amount? ``stock`` is ``opening_stock`` output."""
     lines = routed.where(F.col("site").isNotNull())
-    joined = lines.join(stock, ["site", "product_id"], "left")
+    joined = lines.join(broadcast_if_small(stock), ["site", "product_id"], "left")
     in_stock = F.coalesce(F.col("inventory") >= F.col("amount"), F.lit(False))
     return joined.select("file_name", "line_no", "transaction_id", "site", "product_id", "amount",
                          in_stock.alias("in_stock"))
@@ -72,7 +73,7 @@ def hold_conflicts(demand_keys: DataFrame, holds: DataFrame) -> DataFrame:
     ``holder`` and ``lock_type`` of each conflicting hold, each combination once.
     """
     h = holds.select("site", "product_id", F.col("transaction_id").alias("holder"), "lock_type")
-    joined = demand_keys.join(h, ["site", "product_id"], "inner")
+    joined = demand_keys.join(broadcast_if_small(h), ["site", "product_id"], "inner")
     return (joined.where(F.col("holder") != F.col("transaction_id"))
             .select("transaction_id", "site", "product_id", "holder", "lock_type").distinct())
 
@@ -97,7 +98,7 @@ def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFra
            .groupBy("order_key").agg(F.max(F.col("n") > 1).alias("duplicate_line")))
     demand = site_demand(routed)
     known = stock.select("site", "product_id", F.lit(True).alias("known"))
-    unknown = (demand.join(known, ["site", "product_id"], "left")
+    unknown = (demand.join(broadcast_if_small(known), ["site", "product_id"], "left")
                .groupBy("order_key").agg(F.max(F.col("known").isNull()).alias("unknown_product")))
     held = _held_orders(demand, holds)
     return (per_line.join(dup, "order_key", "left").join(unknown, "order_key", "left")
@@ -107,7 +108,7 @@ def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFra
 
 def _held_orders(demand: DataFrame, holds: DataFrame) -> DataFrame:
     h = holds.select("site", "product_id", F.col("transaction_id").alias("holder"))
-    return (demand.join(h, ["site", "product_id"], "inner")
+    return (demand.join(broadcast_if_small(h), ["site", "product_id"], "inner")
             .where(F.col("holder") != F.col("transaction_id"))
             .select("order_key").distinct().withColumn("held", F.lit(True)))
 
