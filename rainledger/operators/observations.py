@@ -83,6 +83,16 @@ def kept_precipitation(messages: DataFrame, variable: str = PRECIPITATION) -> Da
     return derive_keys(obs).select("country", "station_id", "year", "value")
 
 
+def distinct_payloads(messages: DataFrame) -> DataFrame:
+    """One message per topic and payload bytes, for counting each resent payload once.
+
+    Rows of one group carry the same payload, so which copy is kept does not change any
+    decoded field. The distinct runs a partial aggregation before its shuffle, so a payload
+    sent many times is one row per task before it moves.
+    """
+    return messages.select("topic", "value").distinct()
+
+
 def partition_by_keys(obs: DataFrame, keys=("country", "station_id", "year")) -> DataFrame:
     """Co-locate rows by ``keys`` without changing them.
 

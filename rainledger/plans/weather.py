@@ -122,6 +122,13 @@ def station_relocations(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.station_relocations(load_station_rows(spark, base_dir))
 
 
+def deduplicated_station_year_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station-year rollup with each payload counted once per topic, however often the
+    broker delivered it (the plain rollup counts every copy)."""
+    messages = observations.distinct_payloads(read_messages(spark, base_dir))
+    return rollups.station_year_rollup(observations.kept_precipitation(messages), load_stations(spark, base_dir))
+
+
 def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per subscribed topic, payloads delivered more than once and their extra copies."""
     return analysis.resent_messages(read_messages(spark, base_dir))
@@ -174,12 +181,16 @@ SELECT topic, "partition", "offset", j,
 FROM (
   SELECT topic, "partition", "offset",
          CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT' THEN CAST(txt AS JSON) END AS j
-  FROM (SELECT topic, "partition", "offset", TRY(decode(value)) AS txt FROM weather_messages {where})
+  FROM (SELECT topic, "partition", "offset", TRY(decode(value)) AS txt FROM {source})
 )
 """
 
-_DECODED_SUBSCRIBED = _DECODED_SQL.format(where="WHERE topic IN ('CA', 'TZ')")
-_DECODED_ALL_TOPICS = _DECODED_SQL.format(where="")
+_DECODED_SUBSCRIBED = _DECODED_SQL.format(source="weather_messages WHERE topic IN ('CA', 'TZ')")
+_DECODED_ALL_TOPICS = _DECODED_SQL.format(source="weather_messages")
+# One message per distinct payload of a topic; broker coordinates are not needed after it.
+_DECODED_DISTINCT_PAYLOADS = _DECODED_SQL.format(
+    source="""(SELECT DISTINCT topic, 0 AS "partition", CAST(0 AS BIGINT) AS "offset", value
+              FROM weather_messages WHERE topic IN ('CA', 'TZ'))""")
 
 _YEAR_SQL = """CASE WHEN date BETWEEN 10000000 AND 99999999
      THEN year(TRY(make_date(date // 10000, date // 100 % 100, date % 100))) END"""
@@ -195,11 +206,15 @@ SELECT substring(line, 1, 11) AS station_id,
 FROM station_lines
 """
 
-_KEPT_SQL = f"""
+def _kept_sql(decoded: str) -> str:
+    return f"""
 SELECT substring(station_id, 1, 2) AS country, station_id, {_YEAR_SQL} AS year, value
-FROM ({_DECODED_SUBSCRIBED}) WHERE variable = 'PRCP' AND q_flag IS NULL
+FROM ({decoded}) WHERE variable = 'PRCP' AND q_flag IS NULL
 """
 
+
+_KEPT_SQL = _kept_sql(_DECODED_SUBSCRIBED)
+
 DECODED_MESSAGES_SQL = f"""
 SELECT topic, "partition", "offset", station_id, date, variable, value, m_flag, q_flag, s_flag, obs_time
 FROM ({_DECODED_SUBSCRIBED})
@@ -217,16 +232,22 @@ FROM ({DECODED_MESSAGES_SQL})
 
 PARSED_STATIONS_SQL = _STATIONS_SQL
 
-STATION_YEAR_FINAL_SQL = f"""
+def _station_year_sql(kept: str) -> str:
+    return f"""
 WITH agg AS (
   SELECT country, station_id, year, CAST(sum(value) AS BIGINT) AS total_sum, count(value) AS total_count
-  FROM ({_KEPT_SQL}) GROUP BY country, station_id, year
+  FROM ({kept}) GROUP BY country, station_id, year
 ), st AS (SELECT DISTINCT station_id, latitude, longitude, elevation FROM ({_STATIONS_SQL}))
 SELECT a.country, a.station_id, a.year, s.latitude, s.longitude, s.elevation, a.total_sum, a.total_count,
        CAST(a.total_sum AS DOUBLE) / NULLIF(a.total_count, 0) AS avg_value
 FROM agg a JOIN st s ON a.station_id = s.station_id
 """
 
+
+STATION_YEAR_FINAL_SQL = _station_year_sql(_KEPT_SQL)
+
+DEDUPLICATED_STATION_YEAR_SQL = _station_year_sql(_kept_sql(_DECODED_DISTINCT_PAYLOADS))
+
 COUNTRY_YEAR_FINAL_SQL = f"""
 SELECT country, year, CAST(sum(value) AS BIGINT) AS total_sum, count(value) AS total_count,
        CAST(sum(value) AS DOUBLE) / NULLIF(count(value), 0) AS avg_value

@@ -22,6 +22,7 @@ CASES = [
     (W.message_quality_summary, W.MESSAGE_QUALITY_SQL),
     (W.station_relocations, W.STATION_RELOCATIONS_SQL),
     (W.resent_messages, W.RESENT_MESSAGES_SQL),
+    (W.deduplicated_station_year_rollup, W.DEDUPLICATED_STATION_YEAR_SQL),
 ]
 
 
