@@ -167,7 +167,8 @@ class OrderRun:
         self.outcomes.write.mode("overwrite").parquet(paths["order_outcomes"])
         self.closing_inventory().write.mode("overwrite").parquet(paths["stock_levels"])
         self.ledger_after().write.mode("overwrite").parquet(paths["ordered_products"])
-        self.audit_rows().write.mode("overwrite").parquet(paths["audit_trail"])
+        # The audit table only grows: a rerun appends nothing, since applied orders log nothing.
+        self.audit_rows().write.mode("append").parquet(paths["audit_trail"])
         return paths
 
 
@@ -225,9 +226,9 @@ def ledger_after_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows of the run's applied changes, appended to an audit table."""
+    """Audit rows of the run's applied changes, appended to the run's audit table."""
     target = os.path.join(new_run_dir(spark, "orders"), "audit_trail")
-    return publish(_run(spark, base_dir).audit_rows(), target)
+    return publish(_run(spark, base_dir).audit_rows(), target, mode="append")
 
 
 def inventory_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,7 +324,7 @@ def replay_pending_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = global_rank(pending.select("order_key").distinct(), "order_key")
     before = inventory.stock_before(pending.join(ranked, "order_key"), stock)
     at = datetime.datetime.now().replace(microsecond=0)
-    inventory.audit_trail(before, at).write.mode("overwrite").parquet(os.path.join(run_dir, "audit_trail"))
+    inventory.audit_trail(before, at).write.mode("append").parquet(os.path.join(run_dir, "audit_trail"))
     return out
 
 
@@ -338,7 +339,7 @@ def restock_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     inventory.restocked_snapshot(stock_levels, restocked).write.mode("overwrite") \
         .parquet(os.path.join(run_dir, "stock_levels"))
     at = datetime.datetime.now().replace(microsecond=0)
-    inventory.restock_audit(restocked, inventory.DEFAULT_RESTOCKER, at).write.mode("overwrite") \
+    inventory.restock_audit(restocked, inventory.DEFAULT_RESTOCKER, at).write.mode("append") \
         .parquet(os.path.join(run_dir, "audit_trail"))
     return restocked.select("site", "product_id", "inventory", "changed")
 

@@ -26,13 +26,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table.
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as the table at ``path`` (replacing it, or appended with
+    ``mode="append"``) and return the written table.
 
     Returning the read-back table means callers reuse the materialised rows instead of
     recomputing the plan that produced them.
     """
-    write_parquet(df, path, "overwrite", partition_by)
+    write_parquet(df, path, mode, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
