@@ -155,6 +155,7 @@ def test_running_total_before_matches_prefix_sums(spark):
 
 
 def test_constraint_reports(spark):
+    # Made-up stock, ledger, hold and audit rows, each breaking one or more rules.
     stock = spark.createDataFrame([("s", 1, 5), ("s", 1, 6), ("s", None, -1), ("t", 2, 0)], "site string, product_id bigint, inventory int")
     ledger = spark.createDataFrame([("s", "T1", 1, 0), ("s", "T1", 9, 2), ("s", "X" * 31, 1, 1)],
                                    "site string, transaction_id string, product_id bigint, amount int")
@@ -180,6 +181,7 @@ def test_constraint_reports(spark):
 
 
 def test_restock_all_or_nothing(spark):
+    # Made-up sites, stock and a hold that blocks site s2.
     sites = spark.createDataFrame([(1, "s1"), (2, "s2")], "category_id bigint, site string")
     stock = spark.createDataFrame([("s1", 1, 10), ("s1", 1, 12), ("s2", 2, 9)], "site string, product_id bigint, inventory int")
     holds = spark.createDataFrame([("s2", "H1", 2, "write")], "site string, transaction_id string, product_id bigint, lock_type string")

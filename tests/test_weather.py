@@ -13,6 +13,7 @@ from rainledger.operators import analysis, observations, rollups
 from rainledger.plans import weather as W
 from rainledger.sources.stations import distinct_stations, parse_station_lines
 
+# Made-up stations and readings for the worked case.
 STATION_TEXT = [
     "CA000000001  48.8667 -123.2833    4.0",
     "CA000000002  50.1000  -97.2500  399.9",
