@@ -147,3 +147,16 @@ def test_rerun_keeps_ledger_and_stock(spark, case):
             assert outcomes[key] == ("succeeded", "already_applied")
         else:
             assert outcomes[key] == (status, reason)
+
+
+def test_ledger_append_and_replay_are_idempotent(spark, case):
+    from rainledger.operators import inventory
+    from rainledger.plans.orders import _candidate_demand
+    base, run, _ = case
+    once = run.ledger_after()
+    twice = inventory.append_ledger(once, run.accepted_demand)
+    assert collections.Counter(map(tuple, twice.collect())) == collections.Counter(map(tuple, once.collect()))
+    ledger = spark.read.parquet(os.path.join(base, "ordered_products.parquet"))
+    pending = inventory.pending_sites(_candidate_demand(spark, base), ledger)
+    replayed_ledger = inventory.append_ledger(ledger, pending)
+    assert inventory.pending_sites(_candidate_demand(spark, base), replayed_ledger).count() == 0
