@@ -161,17 +161,38 @@ class OrderRun:
                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("line_count").cast("bigint").alias("lines")))
 
     def write(self, run_dir: str) -> dict[str, str]:
-        """Write outcomes, the new inventory snapshot, the ledger and the audit trail."""
+        """Write outcomes, the new inventory snapshot, the ledger and the audit trail.
+
+        The site tables are partitioned by ``site``, so a later read of one site's stock or
+        ledger prunes the other folders; read them back with ``read_site_table``.
+        """
         paths = {name: os.path.join(run_dir, name)
                  for name in ("order_outcomes", "stock_levels", "ordered_products", "audit_trail")}
         self.outcomes.write.mode("overwrite").parquet(paths["order_outcomes"])
-        self.closing_inventory().write.mode("overwrite").parquet(paths["stock_levels"])
-        self.ledger_after().write.mode("overwrite").parquet(paths["ordered_products"])
+        self.closing_inventory().write.mode("overwrite").partitionBy("site").parquet(paths["stock_levels"])
+        self.ledger_after().write.mode("overwrite").partitionBy("site").parquet(paths["ordered_products"])
         # The audit table only grows: a rerun appends nothing, since applied orders log nothing.
-        self.audit_rows().write.mode("append").parquet(paths["audit_trail"])
+        self.audit_rows().write.mode("append").partitionBy("site").parquet(paths["audit_trail"])
         return paths
 
 
+# Schemas of the site tables an order run writes, for reading them back: a site name that
+# looks like a number must stay a string, which partition discovery alone would not ensure.
+SITE_TABLE_SCHEMAS = {
+    "stock_levels": "site string, product_id bigint, inventory int",
+    "ordered_products": "site string, transaction_id string, product_id bigint, amount int",
+    "audit_trail": ("site string, transaction_id string, product_id bigint, step int, relation string, "
+                    "action string, amount int, inventory_before int, inventory_after int, logged_at timestamp"),
+}
+
+
+def read_site_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A site table written by ``OrderRun.write``, with its declared column types and order."""
+    schema = SITE_TABLE_SCHEMAS[name]
+    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
 def _run(spark: SparkSession, base_dir: str) -> OrderRun:
     return OrderRun(load_order_tables(spark, base_dir))
 
@@ -200,8 +221,8 @@ def rerun_order_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     first = _run(spark, base_dir)
     paths = first.write(new_run_dir(spark, "orders"))
     tables = load_order_tables(spark, base_dir)
-    tables.ledger = spark.read.parquet(paths["ordered_products"])
-    tables.stock_levels = spark.read.parquet(paths["stock_levels"])
+    tables.ledger = read_site_table(spark, paths["ordered_products"], "ordered_products")
+    tables.stock_levels = read_site_table(spark, paths["stock_levels"], "stock_levels")
     second = OrderRun(tables, logged_at=first.logged_at)
     paths2 = second.write(new_run_dir(spark, "orders"))
     return spark.read.parquet(paths2["order_outcomes"])

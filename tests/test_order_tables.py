@@ -160,3 +160,17 @@ def test_ledger_append_and_replay_are_idempotent(spark, case):
     pending = inventory.pending_sites(_candidate_demand(spark, base), ledger)
     replayed_ledger = inventory.append_ledger(ledger, pending)
     assert inventory.pending_sites(_candidate_demand(spark, base), replayed_ledger).count() == 0
+
+
+def test_second_run_leaves_written_ledger_and_stock_unchanged(spark, case, scratch_dir):
+    base, run, _ = case
+    paths = run.write(os.path.join(scratch_dir, "first"))
+    tables = O.load_order_tables(spark, base)
+    tables.ledger = O.read_site_table(spark, paths["ordered_products"], "ordered_products")
+    tables.stock_levels = O.read_site_table(spark, paths["stock_levels"], "stock_levels")
+    second = OrderRun(tables, logged_at=AT)
+    assert (collections.Counter(map(tuple, second.ledger_after().collect()))
+            == collections.Counter(map(tuple, tables.ledger.collect())))
+    assert ({tuple(r) for r in second.closing_inventory().collect()}
+            == {tuple(r) for r in tables.stock_levels.collect()})
+    assert second.audit_rows().count() == 0
