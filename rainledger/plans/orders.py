@@ -39,6 +39,8 @@ class OrderTables:
 
 
 def load_order_tables(spark: SparkSession, base_dir: str) -> OrderTables:
+    """The inputs of an order run from a folder of tables; order files keep only their
+    name and text, so the scan reads nothing else."""
     return OrderTables(
         files=read_table(spark, base_dir, "order_files", ["file_name", "content"]),
         category_sites=read_table(spark, base_dir, "category_sites"),
@@ -49,6 +51,7 @@ def load_order_tables(spark: SparkSession, base_dir: str) -> OrderTables:
 
 
 def constraint_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The four site tables whose declared rules the constraint reports check."""
     return {name: read_table(spark, base_dir, name)
             for name in ("stock_levels", "ordered_products", "product_holds", "audit_log")}
 
@@ -366,14 +369,17 @@ def restock_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values held by more than one row, or with a null part, per site table."""
     return constraints.primary_key_violations(constraint_tables(spark, base_dir))
 
 
 def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger, hold and audit rows naming a product without a stock row at their site."""
     return constraints.foreign_key_violations(constraint_tables(spark, base_dir))
 
 
 def check_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking a declared value or length rule, counted per table, rule and site."""
     return constraints.check_violations(constraint_tables(spark, base_dir))
 
 
