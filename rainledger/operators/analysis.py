@@ -148,3 +148,26 @@ def resent_messages(messages: DataFrame, variable: str = PRECIPITATION) -> DataF
         F.count(F.when(F.col("copies") > 1, 1)).alias("resent_payloads"),
         F.sum(extra).cast("bigint").alias("extra_copies"),
         F.sum(F.when(kept, extra).otherwise(0)).cast("bigint").alias("extra_kept"))
+
+
+def rollup_reconciliation(kept: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per country and year: readings and value sums in total, from stations the station
+    file lists, and from the rest.
+
+    The country rollup counts every kept reading, while the station rollup keeps only
+    listed stations (once per listed location); this splits the country totals so the two
+    can be reconciled. Readings are summed per station id first, so only one row per id
+    and year meets the station list.
+    """
+    per_station = kept.groupBy("country", "station_id", "year").agg(
+        F.count("value").alias("n"), F.sum("value").cast("bigint").alias("s"))
+    known = stations.select("station_id").distinct().withColumn("listed", F.lit(True))
+    flagged = per_station.join(known, "station_id", "left")
+    listed = F.col("listed").isNotNull()
+    return flagged.groupBy("country", "year").agg(
+        F.sum("n").cast("bigint").alias("total_count"),
+        F.sum(F.when(listed, F.col("n")).otherwise(0)).cast("bigint").alias("listed_count"),
+        F.sum(F.when(~listed, F.col("n")).otherwise(0)).cast("bigint").alias("unlisted_count"),
+        F.sum("s").cast("bigint").alias("total_sum"),
+        F.sum(F.when(listed, F.col("s"))).cast("bigint").alias("listed_sum"),
+        F.sum(F.when(~listed, F.col("s"))).cast("bigint").alias("unlisted_sum"))

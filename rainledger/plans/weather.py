@@ -129,6 +129,11 @@ def deduplicated_station_year_rollup(spark: SparkSession, base_dir: str) -> Data
     return rollups.station_year_rollup(observations.kept_precipitation(messages), load_stations(spark, base_dir))
 
 
+def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country-year readings split into those of listed and of unlisted stations."""
+    return analysis.rollup_reconciliation(kept_readings(spark, base_dir), load_station_rows(spark, base_dir))
+
+
 def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per subscribed topic, payloads delivered more than once and their extra copies."""
     return analysis.resent_messages(read_messages(spark, base_dir))
@@ -330,3 +335,19 @@ SELECT topic, count(*) AS payloads, count(*) FILTER (WHERE copies > 1) AS resent
        CAST(sum(CASE WHEN kept THEN copies - 1 ELSE 0 END) AS BIGINT) AS extra_kept
 FROM flagged GROUP BY topic
 """
+
+ROLLUP_RECONCILIATION_SQL = f"""
+WITH per AS (
+  SELECT country, station_id, year, count(value) AS n, CAST(sum(value) AS BIGINT) AS s
+  FROM ({_KEPT_SQL}) GROUP BY country, station_id, year
+), flagged AS (
+  SELECT *, EXISTS (SELECT 1 FROM station_lines l WHERE substring(l.line, 1, 11) = per.station_id) AS listed FROM per
+)
+SELECT country, year, CAST(sum(n) AS BIGINT) AS total_count,
+       CAST(sum(CASE WHEN listed THEN n ELSE 0 END) AS BIGINT) AS listed_count,
+       CAST(sum(CASE WHEN NOT listed THEN n ELSE 0 END) AS BIGINT) AS unlisted_count,
+       CAST(sum(s) AS BIGINT) AS total_sum,
+       CAST(sum(CASE WHEN listed THEN s END) AS BIGINT) AS listed_sum,
+       CAST(sum(CASE WHEN NOT listed THEN s END) AS BIGINT) AS unlisted_sum
+FROM flagged GROUP BY country, year
+"""

@@ -205,3 +205,12 @@ def test_quarantine_matches_plain_python(spark, which):
             expected.add((row.topic, row.partition, row.offset, row.value is None, payload))
     got = {tuple(r) for r in W.quarantine_undecodable_messages(spark, base).collect()}
     assert got == expected and expected
+
+
+def test_rollup_reconciliation_adds_up_to_the_country_rollup(spark, odd):
+    country = {(r.country, r.year): (r.total_count, r.total_sum) for r in W.country_year_table(spark, odd).collect()}
+    rec = W.rollup_reconciliation(spark, odd).collect()
+    assert {(r.country, r.year) for r in rec} == set(country)
+    for r in rec:
+        assert (r.total_count, r.total_sum) == country[(r.country, r.year)]
+        assert r.listed_count + r.unlisted_count == r.total_count

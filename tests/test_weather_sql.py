@@ -23,6 +23,7 @@ CASES = [
     (W.station_relocations, W.STATION_RELOCATIONS_SQL),
     (W.resent_messages, W.RESENT_MESSAGES_SQL),
     (W.deduplicated_station_year_rollup, W.DEDUPLICATED_STATION_YEAR_SQL),
+    (W.rollup_reconciliation, W.ROLLUP_RECONCILIATION_SQL),
 ]
 
 
