@@ -142,6 +142,19 @@ class RollupStream:
             raise query.exception()
         return self.run_id
 
+    def run_until_limit(self, messages: DataFrame, processing_time: str = DEFAULT_TRIGGER,
+                        timeout_s: float | None = None) -> str:
+        """Run on a processing-time trigger until ``max_batches`` batches are rolled up (or
+        ``timeout_s`` passes), then stop from this thread. Returns the run id."""
+        query = self.start(messages, available_now=False, processing_time=processing_time)
+        finished = self.limit_reached.wait(timeout_s)
+        query.stop()
+        if query.exception() is not None:
+            raise query.exception()
+        if not finished:
+            raise TimeoutError(f"fewer than {self.max_batches} batches within {timeout_s} s")
+        return self.run_id
+
     # Finals --------------------------------------------------------------------------------
     def committed_partials(self, spark: SparkSession, run_id: str, table: str) -> DataFrame | None:
         """Partials of committed batches below ``max_batches``; None if no batch committed."""

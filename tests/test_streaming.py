@@ -84,3 +84,14 @@ def test_new_checkpoint_never_merges_a_stale_run(spark, landed, scratch_dir):
     assert run1 != run2
     station, country = second.finalize(spark, run2)
     assert sorted(map(tuple, country.collect()), key=repr) == _batch(spark, landed)[1]
+
+
+def test_processing_time_trigger_stops_at_the_batch_limit(spark, landed, scratch_dir):
+    job = RollupStream(_stations(spark), os.path.join(scratch_dir, "target"), os.path.join(scratch_dir, "ck"),
+                       max_batches=2)
+    run_id = job.run_until_limit(_stream(spark, landed), processing_time="200 milliseconds", timeout_s=120)
+    partials = job.batch_partials(spark, run_id)
+    assert {r.batch_id for r in partials.select("batch_id").distinct().collect()} == {0, 1}
+    _, country = job.finalize(spark, run_id)
+    first_two = sum(r.value_count for r in partials.where("level = 'country_year'").collect())
+    assert sum(r.total_count for r in country.collect()) == first_two
