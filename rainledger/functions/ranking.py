@@ -44,10 +44,17 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str = "position", parti
 
 
 def running_total_before(df: DataFrame, keys: list[str], rank_col: str, value_col: str,
-                         out_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+                         out_col: str, block: int = DEFAULT_BLOCK, max_rank: int | None = None) -> DataFrame:
     """Add ``out_col``: sum of ``value_col`` over rows of the same ``keys`` with a smaller
     ``rank_col`` (0 if none). ``rank_col`` is a positive integer unique within a key.
+
+    When the caller knows every rank is at most ``max_rank <= block``, a key never has more
+    than ``block`` rows, so one window per key already meets the bound and the block
+    decomposition is skipped.
     """
+    if max_rank is not None and max_rank <= block:
+        before = Window.partitionBy(*keys).orderBy(rank_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)).cast("bigint"))
     with_block = df.withColumn("_block", F.floor((F.col(rank_col) - 1) / F.lit(block)))
     block_totals = with_block.groupBy(*keys, "_block").agg(F.sum(value_col).alias("_block_total"))
     per_key = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -75,6 +75,11 @@ class OrderRun:
         """One row per order file with its processing position."""
         return global_rank(order_files.order_index(self.parsed), "order_key")
 
+    @cached_property
+    def max_position(self) -> int | None:
+        """The largest processing position, which bounds every running total's rank."""
+        return self.index.agg(F.max("position")).first()[0]
+
     @cached_property
     def lines(self) -> DataFrame:
         return order_files.order_lines(self.parsed)
@@ -131,7 +136,7 @@ class OrderRun:
         return inventory.append_ledger(self.tables.ledger, self.accepted_demand)
 
     def audit_rows(self) -> DataFrame:
-        before = inventory.stock_before(self.accepted_demand, self.stock)
+        before = inventory.stock_before(self.accepted_demand, self.stock, max_rank=self.max_position)
         return inventory.audit_trail(before, self.logged_at)
 
     def reconciliation(self) -> DataFrame:
@@ -142,7 +147,8 @@ class OrderRun:
         both = (self.accepted_demand.select("position", "site", "product_id", "amount", F.lit(True).alias("acc"))
                 .unionByName(rejected_demand.select("position", "site", "product_id", "amount", F.lit(False).alias("acc"))))
         both = both.withColumn("taken", F.when(F.col("acc"), F.col("amount")).otherwise(F.lit(0)))
-        ahead = running_total_before(both, ["site", "product_id"], "position", "taken", "ahead")
+        ahead = running_total_before(both, ["site", "product_id"], "position", "taken", "ahead",
+                                     max_rank=self.max_position)
         left = ahead.join(self.stock, ["site", "product_id"], "left")
         exceeded = ~F.col("acc") & (F.col("inventory").isNull() | (F.col("amount") > F.col("inventory") - F.col("ahead")))
         per_product = left.groupBy("site", "product_id").agg(

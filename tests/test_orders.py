@@ -208,3 +208,12 @@ def test_order_directory_lists_every_file(spark, scratch_dir):
     assert {r.file_name: r.content for r in files.collect()} == contents
     parsed = {r.file_name: r.problem for r in order_files.parse_order_files(files).collect()}
     assert parsed == {"T5 (1).csv": None, "a+b.csv": None, "%41.csv": "empty", "é.CSV": "bad_header"}
+
+
+def test_running_total_paths_agree(spark):
+    rows = [("hot", i, i % 5) for i in range(1, 120)] + [("cold", i, 3) for i in range(2, 30, 3)]
+    df = spark.createDataFrame(rows, "k string, pos bigint, v bigint")
+    blocked = {(r.k, r.pos): r.before for r in running_total_before(df, ["k"], "pos", "v", "before", block=8).collect()}
+    single = {(r.k, r.pos): r.before
+              for r in running_total_before(df, ["k"], "pos", "v", "before", block=200, max_rank=119).collect()}
+    assert blocked == single
