@@ -23,18 +23,35 @@ def _sum_and_count(obs: DataFrame, keys: list[str]) -> DataFrame:
                                   F.count("value").alias("value_count"))
 
 
-def station_year_partials(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Sum and non-null count of ``value`` per country, station and year, joined to stations.
+def station_year_sums(obs: DataFrame) -> DataFrame:
+    """Sum and non-null count of ``value`` per country, station id and year, before any
+    station lookup. Both rollups merge from these: the station one after the join, the
+    country one directly, so readings are decoded and aggregated once for both."""
+    return _sum_and_count(obs, STATION_YEAR_KEYS)
+
+
+def station_year_partials_from_sums(sums: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station-year partials from ``station_year_sums``, joined to the station rows.
 
     Inner join: readings of stations missing from ``stations`` drop out here (they still
     count per country). A station with several distinct rows matches each.
     ``stations`` should already be distinct and, if small, hinted for broadcast.
     """
-    partial = _sum_and_count(obs, STATION_YEAR_KEYS)
-    return (partial.join(stations, "station_id", "inner")
+    return (sums.join(stations, "station_id", "inner")
             .select("station_id", "country", "year", "value_sum", "value_count", *STATION_COLUMNS))
 
 
+def country_year_partials_from_sums(sums: DataFrame) -> DataFrame:
+    """Country-year partials merged from ``station_year_sums``, every station id included."""
+    return sums.groupBy(*COUNTRY_YEAR_KEYS).agg(F.sum("value_sum").cast("bigint").alias("value_sum"),
+                                                F.sum("value_count").cast("bigint").alias("value_count"))
+
+
+def station_year_partials(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Sum and non-null count of ``value`` per country, station and year, joined to stations."""
+    return station_year_partials_from_sums(station_year_sums(obs), stations)
+
+
 def country_year_partials(obs: DataFrame) -> DataFrame:
     """Sum and non-null count of ``value`` per country and year, stations not needed."""
     return _sum_and_count(obs, COUNTRY_YEAR_KEYS)
@@ -75,3 +92,9 @@ def country_year_rollup(obs: DataFrame) -> DataFrame:
                           F.col("value_sum").alias("total_sum"),
                           F.col("value_count").alias("total_count"),
                           mean_of(F.col("value_sum"), F.col("value_count")).alias("avg_value"))
+
+
+def rollups_from_sums(sums: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both final tables from one ``station_year_sums`` aggregate (a single batch)."""
+    return (station_year_final(station_year_partials_from_sums(sums, stations)),
+            country_year_final(country_year_partials_from_sums(sums)))

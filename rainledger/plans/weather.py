@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.functions.joins import broadcast_if_small
 from rainledger.operators import analysis, observations, rollups
-from rainledger.session import new_run_dir
+from rainledger.session import cut_lineage, new_run_dir
 from rainledger.sources.messages import read_messages
 from rainledger.sources.stations import distinct_stations, parse_station_lines as parse_lines
 from rainledger.sources.tables import publish, read_jdbc, read_table, write_jdbc
@@ -45,6 +45,16 @@ def country_year_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.country_year_rollup(kept_readings(spark, base_dir))
 
 
+def publish_batch_rollups(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish ``station_year_final`` and ``country_year_final`` from one decode of all
+    messages: the per-station sums are computed once and both tables merge from them."""
+    target_dir = target_dir or new_run_dir(spark, "weather-batch")
+    sums = cut_lineage(rollups.station_year_sums(kept_readings(spark, base_dir)))
+    station, country = rollups.rollups_from_sums(sums, load_stations(spark, base_dir))
+    return (publish(station, os.path.join(target_dir, "station_year_final")),
+            publish(country, os.path.join(target_dir, "country_year_final")))
+
+
 def decode_observation_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages of the subscribed topics decoded into the eight observation fields."""
     return observations.decode_observations(read_messages(spark, base_dir))
@@ -150,8 +160,10 @@ def publish_rollups_jdbc(spark: SparkSession, base_dir: str, url: str, propertie
     """
     options = dict(properties or {})
     bounds = {k: options.pop(k) for k in ("lowerBound", "upperBound", "numPartitions") if k in options}
-    write_jdbc(station_year_table(spark, base_dir), url, station_table, "overwrite", options)
-    write_jdbc(country_year_table(spark, base_dir), url, country_table, "overwrite", options)
+    sums = cut_lineage(rollups.station_year_sums(kept_readings(spark, base_dir)))
+    station, country = rollups.rollups_from_sums(sums, load_stations(spark, base_dir))
+    write_jdbc(station, url, station_table, "overwrite", options)
+    write_jdbc(country, url, country_table, "overwrite", options)
     split = {}
     if len(bounds) == 3:
         split = {"partition_column": "year", "lower_bound": int(bounds["lowerBound"]),

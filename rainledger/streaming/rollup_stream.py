@@ -88,28 +88,30 @@ class RollupStream:
             self.limit_reached.set()
             return
         run_id = self.run_id
-        kept = observations.kept_precipitation(batch).persist()
+        # Only the batch's per-station sums are cached: both partial tables merge from them.
+        sums = rollups.station_year_sums(observations.kept_precipitation(batch)).persist()
         try:
-            self.write_partials(kept, run_id, batch_id)
+            self.write_partials(sums, run_id, batch_id)
         finally:
-            kept.unpersist()
+            sums.unpersist()
         marker = batch.sparkSession.createDataFrame([(True,)], "done boolean")
         marker.write.mode("overwrite").parquet(self.partial_path(run_id, COMMITTED, batch_id))
         self.batches_done += 1
         if batch_id + 1 >= self.max_batches:
             self.limit_reached.set()
 
-    def write_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
-        """Write the batch's station-year and country-year partials, replacing a replay's."""
-        self.write_station_partials(kept, run_id, batch_id)
-        self.write_country_partials(kept, run_id, batch_id)
+    def write_partials(self, sums: DataFrame, run_id: str, batch_id: int) -> None:
+        """Write the batch's station-year and country-year partials from its per-station
+        sums (``rollups.station_year_sums``), replacing a replay's."""
+        self.write_station_partials(sums, run_id, batch_id)
+        self.write_country_partials(sums, run_id, batch_id)
 
-    def write_station_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
-        station = rollups.station_year_partials(kept, self.stations)
+    def write_station_partials(self, sums: DataFrame, run_id: str, batch_id: int) -> None:
+        station = rollups.station_year_partials_from_sums(sums, self.stations)
         station.write.mode("overwrite").parquet(self.partial_path(run_id, STATION_PARTIALS, batch_id))
 
-    def write_country_partials(self, kept: DataFrame, run_id: str, batch_id: int) -> None:
-        country = rollups.country_year_partials(kept)
+    def write_country_partials(self, sums: DataFrame, run_id: str, batch_id: int) -> None:
+        country = rollups.country_year_partials_from_sums(sums)
         country.write.mode("overwrite").parquet(self.partial_path(run_id, COUNTRY_PARTIALS, batch_id))
 
     # Running -------------------------------------------------------------------------------

@@ -57,11 +57,11 @@ def test_stream_equals_batch(spark, landed, scratch_dir):
 
 
 class _FailsOnce(RollupStream):
-    def write_partials(self, kept, run_id, batch_id):
-        self.write_station_partials(kept, run_id, batch_id)
+    def write_partials(self, sums, run_id, batch_id):
+        self.write_station_partials(sums, run_id, batch_id)
         if batch_id == 1:
             raise RuntimeError("made-up failure between the two writes")
-        self.write_country_partials(kept, run_id, batch_id)
+        self.write_country_partials(sums, run_id, batch_id)
 
 
 def test_restart_after_a_cut_batch_counts_every_message_once(spark, landed, scratch_dir):

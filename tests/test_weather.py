@@ -214,3 +214,9 @@ def test_rollup_reconciliation_adds_up_to_the_country_rollup(spark, odd):
     for r in rec:
         assert (r.total_count, r.total_sum) == country[(r.country, r.year)]
         assert r.listed_count + r.unlisted_count == r.total_count
+
+
+def test_one_decode_publishes_both_rollups(spark, odd, scratch_dir):
+    station, country = W.publish_batch_rollups(spark, odd, scratch_dir)
+    assert sorted(map(tuple, station.collect()), key=repr) == sorted(map(tuple, W.station_year_table(spark, odd).collect()), key=repr)
+    assert sorted(map(tuple, country.collect()), key=repr) == sorted(map(tuple, W.country_year_table(spark, odd).collect()), key=repr)
