@@ -72,13 +72,13 @@ class RollupStream:
         """The run id kept in the checkpoint folder, created on the first start."""
         path = os.path.join(self.checkpoint_dir, "rainledger_run")
         try:
-            found = spark.read.text(path).first()
+            found = spark.read.parquet(path).first()
         except Exception:
             found = None
         if found is None:
-            spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-            found = spark.read.text(path).first()
-        self.run_id = found.value
+            spark.createDataFrame([(uuid.uuid4().hex,)], "run_id string").coalesce(1).write.mode("overwrite").parquet(path)
+            found = spark.read.parquet(path).first()
+        self.run_id = found.run_id
         return self.run_id
 
     # Batches -------------------------------------------------------------------------------
