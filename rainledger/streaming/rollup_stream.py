@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rainledger.operators import observations, rollups
 from rainledger.sources.tables import publish
 
-# The reference job's settings: at most this many batches are finalized, one per second.
+# Defaults: at most this many micro-batches are finalized, one trigger per second.
 DEFAULT_MAX_BATCHES = 100
 DEFAULT_TRIGGER = "1 second"
 
