@@ -163,6 +163,25 @@ class OrderRun:
             F.coalesce(F.col("accepted_orders"), F.lit(0)).cast("bigint").alias("accepted_orders"),
             F.coalesce(F.col("stock_rejections"), F.lit(0)).cast("bigint").alias("stock_rejections"))
 
+    def demand_pressure(self) -> DataFrame:
+        """Per stock product with eligible demand: opening stock, the demand of all eligible
+        orders, the part accepted, and the eligible orders and those turned away for stock."""
+        rejected = (self.outcomes.where(F.col("reason") == orders.REASON_INSUFFICIENT_STOCK)
+                    .select("order_key", F.lit(True).alias("turned_away")))
+        demand = self.eligible_demand.join(rejected, "order_key", "left")
+        accepted = self.accepted_demand.select("order_key", "site", "product_id", F.lit(True).alias("taken"))
+        marked = demand.join(accepted, ["order_key", "site", "product_id"], "left")
+        per_product = marked.groupBy("site", "product_id").agg(
+            F.sum("amount").cast("bigint").alias("eligible_amount"),
+            F.sum(F.when(F.col("taken").isNotNull(), F.col("amount")).otherwise(0)).cast("bigint").alias("accepted_amount"),
+            F.count(F.lit(1)).alias("eligible_orders"),
+            F.count(F.when(F.col("turned_away").isNotNull(), 1)).alias("turned_away_orders"))
+        return (per_product.join(self.stock, ["site", "product_id"], "inner")
+                .select("site", "product_id", F.col("inventory").alias("opening"), "eligible_amount",
+                        "accepted_amount", "eligible_orders", "turned_away_orders",
+                        F.try_divide(F.col("eligible_amount").cast("double"), F.col("inventory").cast("double"))
+                        .alias("demand_to_stock")))
+
     def failure_summary(self) -> DataFrame:
         counts = self.index.select("order_key", "line_count")
         return (self.outcomes.join(counts, "order_key")
@@ -266,6 +285,11 @@ def inventory_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).reconciliation()
 
 
+def product_demand_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site and product: eligible demand against opening stock, and how much was turned away."""
+    return _run(spark, base_dir).demand_pressure()
+
+
 def order_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and their lines per outcome status and reason."""
     return _run(spark, base_dir).failure_summary()

@@ -174,3 +174,30 @@ def test_second_run_leaves_written_ledger_and_stock_unchanged(spark, case, scrat
     assert ({tuple(r) for r in second.closing_inventory().collect()}
             == {tuple(r) for r in tables.stock_levels.collect()})
     assert second.audit_rows().count() == 0
+
+
+def test_demand_pressure_matches_the_serial_loop(case):
+    base, run, expected = case
+    inputs = _inputs(base)
+    sites = dict(inputs["category_sites"])
+    eligible = collections.Counter()
+    orders = collections.Counter()
+    accepted = collections.Counter()
+    turned_away = collections.Counter()
+    accepted_keys = {key for _, key, _, _, _ in expected["accepted"]}
+    for name, content in sorted(inputs["files"]):
+        _, _, reason = expected["outcomes"][name]
+        if reason not in (None, "insufficient_stock"):
+            continue
+        _, _, lines = brute_orders.parse_file(content)
+        demand = collections.Counter()
+        for l in lines:
+            demand[(sites[l["category_id"]], l["product_id"])] += l["amount"]
+        for k, amt in demand.items():
+            eligible[k] += amt
+            orders[k] += 1
+            accepted[k] += amt if name in accepted_keys else 0
+            turned_away[k] += 1 if reason == "insufficient_stock" else 0
+    got = {(r.site, r.product_id): (r.eligible_amount, r.accepted_amount, r.eligible_orders, r.turned_away_orders)
+           for r in run.demand_pressure().collect()}
+    assert got == {k: (eligible[k], accepted[k], orders[k], turned_away[k]) for k in eligible}
