@@ -67,13 +67,18 @@ class OrderRun:
 
     # Parsing and routing -------------------------------------------------------------
     @cached_property
-    def parsed(self) -> DataFrame:
-        return cut_lineage(order_files.parse_order_files(self.tables.files))
+    def parsed(self) -> order_files.ParsedOrders:
+        return order_files.parse_orders(self.tables.files)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        """One row per order file: id, first problem and data line count."""
+        return cut_lineage(self.parsed.status)
 
     @cached_property
     def index(self) -> DataFrame:
         """One row per order file with its processing position."""
-        return global_rank(order_files.order_index(self.parsed), "order_key")
+        return global_rank(order_files.order_index(self.status), "order_key")
 
     @cached_property
     def max_position(self) -> int | None:
@@ -82,7 +87,7 @@ class OrderRun:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return order_files.order_lines(self.parsed)
+        return self.parsed.lines
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -298,14 +303,14 @@ def order_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines of every well-formed file."""
     files = read_table(spark, base_dir, "order_files", ["file_name", "content"])
-    return order_files.order_lines(order_files.parse_order_files(files))
+    return order_files.parse_orders(files).lines
 
 
 def malformed_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write files that cannot be read as orders to a quarantine table and return them."""
     files = read_table(spark, base_dir, "order_files", ["file_name", "content"])
     target = os.path.join(new_run_dir(spark, "quarantine"), "malformed_order_files")
-    return publish(order_files.malformed_order_files(order_files.parse_order_files(files)), target)
+    return publish(order_files.malformed_order_files(order_files.parse_orders(files).status), target)
 
 
 def order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Order files: one headed CSV text per order, as found in the order directory.
 
-Each file is one row (``file_name``, ``content``). All parsing is per-row array expressions
-(split, filter, transform, exists), so files are validated in parallel with no shuffle, and
-only well-formed files are exploded into lines.
+Each file is one row (``file_name``, ``content``). An order file is normally small, so it is
+parsed with per-row array expressions (split, filter, transform, exists): files are
+validated in parallel with no shuffle, and only well-formed files are exploded into lines.
+A file longer than ``LARGE_FILE_CHARS`` would keep all its lines in one task that way, so
+such files are exploded first and their lines numbered, validated and aggregated across
+tasks (``parse_large_order_files``); ``parse_orders`` routes each file to one of the two.
 """
 
 from __future__ import annotations
@@ -10,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataclasses import dataclass
+
+from rainledger.functions.ranking import DEFAULT_BLOCK, running_total_before
 from rainledger.functions.scalars import INTEGER_PATTERN, drop_last_chars
 
 # Header names an order file must carry, each once, in any order (case and spacing count).
@@ -17,6 +23,9 @@ HEADER_FIELDS = ("categoryID", "productID", "amount")
 # Length of the extension dropped from a file name to give its transaction id (".csv").
 EXTENSION_LENGTH = 4
 
+# Files longer than this (in characters) are parsed line by line across tasks.
+LARGE_FILE_CHARS = 1_000_000
+
 PROBLEM_EMPTY = "empty"
 PROBLEM_BAD_HEADER = "bad_header"
 PROBLEM_BAD_LINE = "bad_line"
@@ -72,8 +81,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
         nonblank.alias("lines"),
     )
     header = F.split(F.try_element_at(F.col("lines"), F.lit(1)), ",", -1)
-    expected = F.array(*[F.lit(name) for name in sorted(HEADER_FIELDS)])
-    header_ok = (F.size(header) == len(HEADER_FIELDS)) & (F.array_sort(header) == expected)
+    header_ok, positions = _header_checks(header)
     data = F.slice(F.col("lines"), 2, F.greatest(F.size(F.col("lines")) - 1, F.lit(0)))
     first_bad = F.array_position(F.transform(data, _line_ok), False).cast("int")
     problem = (F.when(F.size(F.col("lines")) == 0, F.lit(PROBLEM_EMPTY))
@@ -83,7 +91,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
         "file_name", "transaction_id",
         problem.alias("problem"),
         F.when(problem == PROBLEM_BAD_LINE, first_bad).alias("bad_line_no"),
-        *[F.array_position(header, name).cast("int").alias(f"pos_{name}") for name in HEADER_FIELDS],
+        *positions,
         F.when(problem.isNull(), data).alias("data_lines"),
     )
 
@@ -97,17 +105,9 @@ def order_lines(parsed: DataFrame) -> DataFrame:
     good = parsed.where(F.col("problem").isNull())
     exploded = good.select("file_name", "transaction_id", "pos_categoryID", "pos_productID", "pos_amount",
                            F.posexplode("data_lines").alias("pos", "line"))
-    fields = F.split(F.col("line"), ",", -1)
-
-    def field(pos_col: str) -> Column:
-        return F.trim(F.try_element_at(fields, F.col(pos_col))).cast("bigint")
-
     return exploded.select(
         "file_name", "transaction_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-        field("pos_categoryID").alias("category_id"),
-        field("pos_productID").alias("product_id"),
-        field("pos_amount").alias("amount"),
-    )
+        *_fields_by_header(F.col("line")))
 
 
 def malformed_order_files(parsed: DataFrame) -> DataFrame:
@@ -116,11 +116,92 @@ def malformed_order_files(parsed: DataFrame) -> DataFrame:
             .select("file_name", "transaction_id", "problem", F.col("bad_line_no").alias("line_no")))
 
 
-def order_index(parsed: DataFrame) -> DataFrame:
+def file_status(parsed: DataFrame) -> DataFrame:
+    """Per file of ``parse_order_files`` output: id, problem, first bad line, and its number
+    of data lines (0 when malformed)."""
+    return parsed.select("file_name", "transaction_id", "problem", "bad_line_no",
+                         F.coalesce(F.size("data_lines"), F.lit(0)).cast("bigint").alias("line_count"))
+
+
+def order_index(status: DataFrame) -> DataFrame:
     """One row per file: id, ``order_key`` (the file name, which sets processing order),
     whether it is malformed, and its number of data lines (0 when malformed)."""
-    return parsed.select(
+    return status.select(
         "transaction_id", F.col("file_name").alias("order_key"),
-        F.col("problem").isNotNull().alias("malformed"),
-        F.coalesce(F.size("data_lines"), F.lit(0)).cast("bigint").alias("line_count"),
-    )
+        F.col("problem").isNotNull().alias("malformed"), "line_count")
+
+
+def _header_checks(header: Column):
+    expected = F.array(*[F.lit(name) for name in sorted(HEADER_FIELDS)])
+    ok = (F.size(header) == len(HEADER_FIELDS)) & (F.array_sort(header) == expected)
+    positions = [F.array_position(header, name).cast("int").alias(f"pos_{name}") for name in HEADER_FIELDS]
+    return ok, positions
+
+
+def _fields_by_header(line: Column) -> list[Column]:
+    fields = F.split(line, ",", -1)
+    return [F.trim(F.try_element_at(fields, F.col(f"pos_{name}"))).cast("bigint").alias(alias)
+            for name, alias in zip(HEADER_FIELDS, ("category_id", "product_id", "amount"))]
+
+
+def parse_large_order_files(files: DataFrame, block: int = DEFAULT_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Per-file status and order lines, like ``parse_order_files`` with ``order_lines``, for
+    files too long to parse as one array each.
+
+    Lines are exploded first; a line's position among non-blank lines is a running count
+    per file (cut into blocks, so one file's lines are numbered across many tasks); the
+    per-file results are aggregated with a map-side combine, and the per-file table (one
+    row per file) is joined back to the lines.
+    """
+    text = F.regexp_replace(F.col("content"), "^\ufeff", "")
+    raw = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    lines = raw.select("file_name", (F.col("pos") + 1).alias("rank"),
+                       F.regexp_replace(F.col("line"), "\r$", "").alias("line"))
+    lines = lines.withColumn("nonblank", (~F.col("line").rlike("^[ \t]*$")).cast("int"))
+    counted = running_total_before(lines, ["file_name"], "rank", "nonblank", "nonblank_before", block)
+    numbered = counted.where(F.col("nonblank") == 1).withColumn("index", F.col("nonblank_before") + 1)
+    header = numbered.where(F.col("index") == 1).select("file_name", F.split(F.col("line"), ",", -1).alias("header"))
+    data = numbered.where(F.col("index") >= 2).select(
+        "file_name", (F.col("index") - 1).cast("int").alias("line_no"), "line", _line_ok(F.col("line")).alias("ok"))
+    stats = data.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.min(F.when(~F.col("ok"), F.col("line_no"))).cast("int").alias("first_bad"))
+    per_file = (files.select("file_name", transaction_id_of(F.col("file_name")).alias("transaction_id"))
+                .join(header, "file_name", "left").join(stats, "file_name", "left"))
+    header_ok, positions = _header_checks(F.col("header"))
+    problem = (F.when(F.col("header").isNull(), F.lit(PROBLEM_EMPTY))
+               .when(~header_ok, F.lit(PROBLEM_BAD_HEADER))
+               .when(F.col("first_bad").isNotNull(), F.lit(PROBLEM_BAD_LINE)))
+    status = per_file.select(
+        "file_name", "transaction_id", problem.alias("problem"),
+        F.when(problem == PROBLEM_BAD_LINE, F.col("first_bad")).alias("bad_line_no"),
+        F.when(problem.isNull(), F.coalesce(F.col("data_lines"), F.lit(0))).otherwise(F.lit(0))
+        .cast("bigint").alias("line_count"),
+        *positions)
+    # One row per large well-formed file: AQE broadcasts it from its measured size, and
+    # splits the partitions of a huge file's lines if it cannot.
+    good = (status.where(F.col("problem").isNull())
+            .select("file_name", "transaction_id", *[f"pos_{n}" for n in HEADER_FIELDS]))
+    order_rows = data.join(good, "file_name", "inner").select(
+        "file_name", "transaction_id", "line_no", *_fields_by_header(F.col("line")))
+    return status.drop(*[f"pos_{n}" for n in HEADER_FIELDS]), order_rows
+
+
+@dataclass
+class ParsedOrders:
+    """``status``: one row per file (file_name, transaction_id, problem, bad_line_no,
+    line_count); ``lines``: one row per data line of a well-formed file."""
+
+    status: DataFrame
+    lines: DataFrame
+
+
+def parse_orders(files: DataFrame, large_file_chars: int = LARGE_FILE_CHARS,
+                 block: int = DEFAULT_BLOCK) -> ParsedOrders:
+    """Parse every order file: per-row arrays for ordinary files, line by line across
+    tasks for files longer than ``large_file_chars`` characters."""
+    length = F.char_length(F.col("content"))
+    small = parse_order_files(files.where(length <= large_file_chars))
+    large_status, large_lines = parse_large_order_files(files.where(length > large_file_chars), block)
+    return ParsedOrders(file_status(small).unionByName(large_status),
+                        order_lines(small).unionByName(large_lines))

@@ -217,3 +217,22 @@ def test_running_total_paths_agree(spark):
     single = {(r.k, r.pos): r.before
               for r in running_total_before(df, ["k"], "pos", "v", "before", block=200, max_rank=119).collect()}
     assert blocked == single
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_line_by_line_parse_equals_per_file_parse(spark, which):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    files = spark.read.parquet(os.path.join(base, "order_files.parquet")).select("file_name", "content")
+    per_file = order_files.parse_orders(files)
+    # Every file takes the line-by-line path, with small blocks so one file spans several.
+    by_line = order_files.parse_orders(files, large_file_chars=-1, block=3)
+    for a, b in ((per_file.status, by_line.status), (per_file.lines, by_line.lines)):
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_line_by_line_parse_of_the_worked_case(spark):
+    files = spark.createDataFrame(CASE_FILES, "file_name string, content string")
+    a = order_files.parse_orders(files)
+    b = order_files.parse_orders(files, large_file_chars=-1, block=2)
+    assert sorted(map(tuple, a.status.collect()), key=repr) == sorted(map(tuple, b.status.collect()), key=repr)
+    assert sorted(map(tuple, a.lines.collect()), key=repr) == sorted(map(tuple, b.lines.collect()), key=repr)
