@@ -171,3 +171,18 @@ def rollup_reconciliation(kept: DataFrame, stations: DataFrame) -> DataFrame:
         F.sum("s").cast("bigint").alias("total_sum"),
         F.sum(F.when(listed, F.col("s"))).cast("bigint").alias("listed_sum"),
         F.sum(F.when(~listed, F.col("s"))).cast("bigint").alias("unlisted_sum"))
+
+
+def observation_days(obs: DataFrame) -> DataFrame:
+    """Per country, station id and year of kept readings: readings, distinct observation
+    dates, and readings beyond one per date (resent or repeated observations).
+
+    ``obs`` has ``country``, ``station_id``, ``year``, ``date`` and ``value``. Dates are made
+    distinct per group first (a map-side partial distinct), so a hot station never brings
+    all its readings to one task.
+    """
+    per_date = obs.groupBy("country", "station_id", "year", "date").agg(F.count(F.lit(1)).alias("n"))
+    return per_date.groupBy("country", "station_id", "year").agg(
+        F.sum("n").cast("bigint").alias("readings"),
+        F.count("date").alias("observation_days"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("repeated_readings"))

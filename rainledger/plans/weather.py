@@ -144,6 +144,13 @@ def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.rollup_reconciliation(kept_readings(spark, base_dir), load_station_rows(spark, base_dir))
 
 
+def station_year_observation_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station id and year: readings, distinct observation dates and repeated readings."""
+    obs = observations.decode_observations(read_messages(spark, base_dir), keep=())
+    kept = observations.derive_keys(observations.filter_quality(observations.filter_variable(obs)))
+    return analysis.observation_days(kept.select("country", "station_id", "year", "date", "value"))
+
+
 def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per subscribed topic, payloads delivered more than once and their extra copies."""
     return analysis.resent_messages(read_messages(spark, base_dir))
@@ -363,3 +370,15 @@ SELECT country, year, CAST(sum(n) AS BIGINT) AS total_count,
        CAST(sum(CASE WHEN NOT listed THEN s END) AS BIGINT) AS unlisted_sum
 FROM flagged GROUP BY country, year
 """
+
+OBSERVATION_DAYS_SQL = f"""
+WITH d AS (
+  SELECT substring(station_id, 1, 2) AS country, station_id, {_YEAR_SQL} AS year, date
+  FROM ({_DECODED_SUBSCRIBED}) WHERE variable = 'PRCP' AND q_flag IS NULL
+), per_date AS (
+  SELECT country, station_id, year, date, count(*) AS n FROM d GROUP BY country, station_id, year, date
+)
+SELECT country, station_id, year, CAST(sum(n) AS BIGINT) AS readings, count(date) AS observation_days,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_readings
+FROM per_date GROUP BY country, station_id, year
+"""

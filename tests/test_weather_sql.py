@@ -24,6 +24,7 @@ CASES = [
     (W.resent_messages, W.RESENT_MESSAGES_SQL),
     (W.deduplicated_station_year_rollup, W.DEDUPLICATED_STATION_YEAR_SQL),
     (W.rollup_reconciliation, W.ROLLUP_RECONCILIATION_SQL),
+    (W.station_year_observation_days, W.OBSERVATION_DAYS_SQL),
 ]
 
 
