@@ -48,14 +48,18 @@ def build_session(app_name: str = "rainledger", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from the session's ``spark.checkpoint.dir``. A local-mode session without it gets
-    one scratch folder per application; any other session must name a shared folder.
+    Read from the session's ``spark.checkpoint.dir``, else from the folder given to
+    ``SparkContext.setCheckpointDir``. A local-mode session with neither gets one scratch
+    folder per application; any other session must name a shared folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     app_id = sc.applicationId
+    if app_id not in _LOCAL_DIRS and sc.getCheckpointDir():
+        # Set with SparkContext.setCheckpointDir: already a folder the executors share.
+        return sc.getCheckpointDir().rstrip("/")
     if app_id in _LOCAL_DIRS:
         return _LOCAL_DIRS[app_id]
     if not sc.master.startswith("local"):
