@@ -20,7 +20,7 @@ MOST_EPOCHS = 3
 # Quality weights by label; unlabelled documents weigh 1.
 GOOD, BAD = 2.0, 0.5
 # Documents of a source that are ordered in one task, about.
-STRETCH = 50_000
+STRETCH = 5_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
