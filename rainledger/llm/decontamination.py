@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
+from rainledger.llm.tables import bitmap
 
 SEED_WORDS = 5
 COVERAGE = 0.8
@@ -47,10 +48,10 @@ def _item_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["item_id", "words", "seeds"])
 
 
-def _shared_words(bitmap):
+def _shared_words(known_seeds):
     """Per document with a known seed: its words under such seeds, 0 between separate runs."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(bitmap.value, dtype=np.uint8)
+        bits = np.frombuffer(known_seeds.value, dtype=np.uint8)
         for block in blocks.blocks(batches):
             codes, firsts, seeds, whole = _words_and_seeds(block.column("text"))
             slots = seeds >> np.uint64(64 - BITMAP_BITS)
@@ -142,8 +143,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
              .mapInArrow(_item_seeds, f"item_id {item_kind}, words array<long>, seeds array<long>"))
     # A seed that an item repeats stays repeated here: each place covers five words at most.
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
+    known = bitmap(seeds.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("slot")), BITMAP_BITS)
     found = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-             .mapInArrow(_shared_words(_bitmap(seeds)), f"doc_id {doc_kind}, shared array<long>, seeds array<long>"))
+             .mapInArrow(_shared_words(known), f"doc_id {doc_kind}, shared array<long>, seeds array<long>"))
     pairs = (found.select("doc_id", "shared", F.explode("seeds").alias("seed")).join(seeds, "seed")
              .groupBy("doc_id", "item_id", "shared").agg(F.count("*").alias("seeds")))
     tiled = (pairs.join(items.select("item_id", "words").distinct(), "item_id")
@@ -155,13 +157,3 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
                  F.max_by("covered_words", F.col("covered_words") / F.col("item_words")).alias("covered_words"))
             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
             .where(F.col("coverage") >= coverage))
-
-
-def _bitmap(seeds: DataFrame):
-    """All seeds as a bitmap of ``2**BITMAP_BITS`` bits, packed on the executors, then broadcast."""
-    slot = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    packed = (seeds.select((slot / 32).cast("long").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - BITMAP_BITS}) % 32 as int))").alias("bit"))
-              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (BITMAP_BITS - 5), dtype="<u4")
-    bits[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
-    return seeds.sparkSession.sparkContext.broadcast(bits.tobytes())

@@ -7,9 +7,9 @@ threshold falls below ``MISS`` (Satuluri and Parthasarathy's BayesLSH); pairs th
 decided exactly on their full shingle sets.
 
 Exact copies are compared once, through one representative. Within a band's bucket no list of all
-pairs is made: members stand in a circle, and each is compared with ever more of its neighbours
-until it shares a component with the bucket's largest one or has met every other member. Members
-of a large group of copies join after a few comparisons, so work stays in proportion to the group.
+pairs is made. First each member is compared with its two neighbours in a fixed order, which joins
+nearly all members of a large group of copies. Only members that are still outside their bucket's
+largest component are then held against the whole bucket, in blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
 from rainledger.llm.components import connected_components
-from rainledger.llm.tables import written
+from rainledger.llm.tables import bitmap, written
 
 # 48 bands of 8: a pair at similarity 0.8 misses every band with a chance of 0.00015, one at 0.85
 # with 0.0000002, and unrelated texts that share a passage rarely meet.
@@ -31,10 +31,10 @@ BANDS, ROWS = 48, 8
 # Chance at which a pair that reaches the threshold may be given up before the exact comparison.
 MISS = 1e-6
 BATCH = 32
-# Neighbours compared by the end of each round; the last step repeats with a factor of 8.
-FIRST_ROUND, GROWTH = 3, 8
-# Members of a bucket that are numbered in one task.
-STRETCH = 2000
+# Members of a bucket that are ordered, or held against others, in one piece, about.
+STRETCH = 1000
+# The set of candidates as a bitmap: 4 MB however many there are. A fuller one lets others pass too.
+BITMAP_BITS = 25
 
 _MULTIPLIERS = np.random.default_rng(77).integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * 2 + 1
 
@@ -83,11 +83,8 @@ def _sketches(words: int):
                 digests.append(np.array([own.sum(), blocks.mix(own).sum()], dtype=np.uint64).tobytes())
                 if len(own):
                     minima[i] = _minima(own)
-            groups = minima.reshape(len(block), BANDS, ROWS).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), groups.shape[:2]).copy()
-            for row in range(ROWS):
-                keys = blocks.mix(keys + groups[:, :, row])
             signatures = blocks.mix(minima.astype(np.uint64)).astype(np.uint8)
+            keys = blocks.mix(blocks.mix(signatures.view(np.uint64)) + np.arange(BANDS, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(digests, pa.binary()),
                 pa.array([s.tobytes() for s in signatures], pa.binary()),
@@ -96,15 +93,19 @@ def _sketches(words: int):
     return run
 
 
-def _shingle_sets(words: int):
+def _shingle_sets(words: int, chosen):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(chosen.value, dtype="<u4")
         for block in blocks.blocks(batches):
+            slots = block.column("slot").to_numpy()
+            block = block.filter(pa.array((bits[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 > 0))
             shingles, bounds = shingles_of(block.column("text"), words)
             sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").cast(pa.int64()), blocks.lists(np.concatenate(sets), ends)],
-                names=["doc_id", "shingles"])
+            if sets:
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id").cast(pa.int64()), blocks.lists(np.concatenate(sets), ends)],
+                    names=["doc_id", "shingles"])
     return run
 
 
@@ -126,23 +127,56 @@ def fewest_matches(similarity: float, miss: float = MISS) -> np.ndarray:
     return np.array(fewest)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Signatures, one to a row."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), BANDS * ROWS)
+
+
+def _survivors(left: np.ndarray, right: np.ndarray, fewest: np.ndarray) -> np.ndarray:
+    """Rows whose two signatures stay plausible to the last batch."""
+    alive, equal = np.arange(len(left)), np.zeros(len(left), dtype=np.int64)
+    for k, least in enumerate(fewest):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        equal[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
+        alive = alive[equal[alive] >= least]
+    return alive
+
+
 def _plausible(similarity: float):
     fewest = fewest_matches(similarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8)
-                .reshape(len(batch), BANDS * ROWS) for c in ("signature_a", "signature_b"))
-            alive, equal = np.arange(len(batch)), np.zeros(len(batch), dtype=np.int64)
-            for k, least in enumerate(fewest):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                equal[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-                alive = alive[equal[alive] >= least]
+            alive = _survivors(_matrix(batch.column("signature_a")), _matrix(batch.column("signature_b")), fewest)
             yield batch.select(["a", "b"]).take(pa.array(alive))
     return run
 
 
+def _plausible_in_block(similarity: float):
+    """Of one block of a bucket: plausible pairs of a member that asks and one of another component.
+
+    A pair that meets in several bands is reported in the first of them alone.
+    """
+    fewest = fewest_matches(similarity)
+
+    def run(block: pa.Table) -> pa.Table:
+        docs, roots = block.column("doc_id").to_numpy(), block.column("root").to_numpy()
+        signatures = _matrix(block.column("signature").combine_chunks())
+        asks = block.column("asks").to_numpy()
+        bands, band = signatures.view(np.uint64), block.column("band")[0].as_py()
+        members, found = np.flatnonzero(~asks), []
+        for one in np.flatnonzero(asks):
+            others = members[roots[members] != roots[one]]
+            earlier = (bands[others, :band] == bands[one, :band]).any(axis=1)
+            others = others[~earlier]
+            own = np.broadcast_to(signatures[one], (len(others), BANDS * ROWS))
+            others = docs[others[_survivors(signatures[others], own, fewest)]]
+            found.append(np.stack([np.maximum(others, docs[one]), np.minimum(others, docs[one])]))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+    return run
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Component of near-duplicates for each document: doc_id, n_shingles, component_id, kept.
 
@@ -161,9 +195,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     links = (usable.select("doc_id", "digest").join(copies, "digest").where("doc_id <> root")
              .select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     first = usable.join(copies.select(F.col("root").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-
-    members = written(_members(first.select("doc_id", F.explode("bands").alias("key"))), "members")
-    near = _links_in_buckets(rows, first, members, words, similarity)
+    near = _near_links(rows, first, words, similarity)
     roots = connected_components(links.unionByName(near))
     return (sketches.select("doc_id", "n_shingles")
             .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -171,78 +203,77 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
             .withColumn("kept", F.coalesce(F.expr("doc_id = component_id"), F.lit(True))))
 
 
+def _near_links(docs: DataFrame, sketches: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Verified links that connect whatever documents of a bucket verified pairs can connect."""
+    members = written(_members(sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))), "members")
+    sets = docs.select("doc_id", "text", _slot().alias("slot")).where("doc_id is not null").mapInArrow(
+        _shingle_sets(words, _bitmap(members)), "doc_id long, shingles array<long>")
+    sets, signatures = written(sets, "shingles"), sketches.select("doc_id", "signature")
+
+    order = Window.partitionBy("key", "stretch").orderBy(F.xxhash64("doc_id"), "doc_id")
+    lined_up = members.select(F.col("doc_id").alias("one"), F.array(*(F.lead("doc_id", k).over(order) for k in (1, 2))).alias("next"))
+    neighbours = _pairs(lined_up.select("one", F.explode("next").alias("other")).where("one <> other"))
+    plausible = _with_both(neighbours, signatures, "signature").mapInArrow(_plausible(similarity), "a long, b long")
+    links = written(_verified(plausible, sets, similarity), "links")
+
+    # In buckets of three, all pairs have met.
+    open_members = _asking(members.where("size > 3"), connected_components(links))
+    plausible = (open_members.join(signatures, "doc_id").groupBy("key", "stretch")
+                 .applyInArrow(_plausible_in_block(similarity), "a long, b long"))
+    return links.unionByName(written(_verified(plausible.distinct(), sets, similarity), "more_links"))
+
+
 def _members(banded: DataFrame) -> DataFrame:
-    """Members of the buckets with two or more: key, size, place in the circle, doc_id.
+    """Members of the buckets with two or more: band, key, size, stretch, doc_id.
 
-    Places follow a hash of the document. A large bucket is numbered stretch by stretch.
+    A hash deals the members of a large bucket over several stretches.
     """
     sizes = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    rows = banded.join(sizes, "key").withColumn(
-        "stretch", F.expr(f"pmod(xxhash64(doc_id), cast(ceil(size / {STRETCH}) as long))"))
-    counts = rows.where(f"size > {STRETCH}").groupBy("key", "stretch").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("key", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("key", "stretch").orderBy(F.xxhash64("doc_id", "key"), "doc_id"))
-    return (rows.withColumn("nth", place - 1).join(offsets, ["key", "stretch"], "left")
-            .select("key", "size", (F.col("nth") + F.coalesce("offset", F.lit(0))).alias("place"), "doc_id"))
-
-
-def _links_in_buckets(docs: DataFrame, sketches: DataFrame, members: DataFrame, words: int,
-                      similarity: float) -> DataFrame:
-    """Links that connect all members of a bucket that verified pairs can connect."""
-    spark = docs.sparkSession
-    candidates = members.select("doc_id").distinct()
-    sets = written(docs.join(candidates, "doc_id", "left_semi")
-                   .mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"), "shingles")
-    signatures = sketches.select("doc_id", "signature")
-    found = spark.createDataFrame([], "a long, b long")
-    roots, start, stop = None, 1, FIRST_ROUND
-    while True:
-        pairs = written(_next_pairs(members, roots, start, stop), "pairs")
-        if pairs.isEmpty() and members.where(F.col("size") > stop).isEmpty():
-            return found
-        links = written(_verified(pairs, signatures, sets, similarity), "verified")
-        found = found.unionByName(links)
-        if members.where(F.col("size") > stop).isEmpty():
-            return found
-        roots = written(connected_components(found), "roots")
-        start, stop = stop, stop * GROWTH
-
-
-def _next_pairs(members: DataFrame, roots: DataFrame | None, start: int, stop: int) -> DataFrame:
-    """Pairs at a distance from ``start`` up to ``stop`` (exclusive) in their bucket's circle.
-
-    Only members outside their bucket's largest component ask, and only those of another
-    component answer.
+    return banded.join(sizes, "key").select(
+        "band", "key", "size", F.expr(f"pmod(xxhash64(doc_id), cast(ceil(size / {STRETCH}) as long))").alias("stretch"), "doc_id")
+
+
+def _asking(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components.
+
+    Those outside the bucket's largest component ask: they are repeated, with ``asks`` set, in each
+    of its stretches.
     """
-    members = members.where(F.col("size") > start)
-    if roots is None:
-        asking = members = members.withColumn("root", F.col("doc_id"))
-    else:
-        members = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("root", F.coalesce("root", "doc_id")))
-        largest = (members.groupBy("key", "root").agg(F.count("*").alias("n"))
-                   .groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
-                   .where("roots > 1"))
-        asking = members.join(largest, "key").where("root <> main")
-    steps = F.sequence(F.lit(start), F.least(F.col("size") - 1, F.lit(stop - 1)))
-    asking = asking.select("key", "size", "place", F.col("doc_id").alias("one"), F.col("root").alias("own"),
-                           F.explode(steps).alias("step"))
-    asking = asking.select("key", F.expr("(place + step) % size").alias("place"), "one", "own")
-    return (asking.join(members, ["key", "place"]).where("root <> own")
-            .select(F.greatest("one", "doc_id").alias("a"), F.least("one", "doc_id").alias("b")).distinct())
-
-
-def _verified(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
-    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-        return pairs
+    members = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("root", F.coalesce("root", "doc_id")))
+    largest = (members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+               .where("roots > 1").select("key", "main"))
+    members = members.join(largest, "key").withColumn("asks", F.lit(False))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"cast(ceil(size / {STRETCH}) as long) - 1")))
+    asking = members.where("root <> main").withColumn("asks", F.lit(True)).withColumn("stretch", every)
+    return members.unionByName(asking).drop("main", "size")
+
+
+def _pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
+
 
-    plausible = both(pairs, signatures, "signature").mapInArrow(_plausible(similarity), "a long, b long")
-    shared = both(plausible, sets, "shingles").select(
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Pairs with the column of either document."""
+    for end in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose full shingle sets reach the similarity."""
+    shared = _with_both(pairs, sets, "shingles").select(
         "a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("shared"),
         (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
     percent = round(similarity * 100, 6)
     return shared.where(f"100 * shared >= {percent:g} * (total - shared)").select("a", "b").distinct()
+
+
+def _slot():
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BITMAP_BITS)
+
+
+def _bitmap(members: DataFrame):
+    """The members' slots as a broadcast bitmap of ``2**BITMAP_BITS`` bits."""
+    return bitmap(members.select(_slot().alias("slot")), BITMAP_BITS)

@@ -3,6 +3,7 @@ can pile into one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bitmap(slots: DataFrame, bits: int):
+    """The set of values in the column ``slot`` (0 to ``2**bits`` - 1) as a broadcast bitmap.
+
+    Executors pack 32 slots to a word, so at most ``2**(bits - 5)`` rows reach the driver.
+    """
+    packed = (slots.groupBy((F.col("slot") / 32).cast("int").alias("at"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("word")).toPandas())
+    words = np.zeros(1 << (bits - 5), dtype="<u4")
+    words[packed["at"].to_numpy(np.int64)] = packed["word"].to_numpy(np.int64)
+    return slots.sparkSession.sparkContext.broadcast(words.tobytes())
+
+
 def running_total(rows: DataFrame, group: list[str], part: Column, order: list[Column],
                   value: Column, name: str) -> DataFrame:
     """Add ``name``: the total of ``value`` up to and including each row, in its group.
