@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.llm.byte_windows import remove_repeated_bytes
 from rainledger.llm.decontamination import benchmark_leaks
 from rainledger.llm.language_id import identify_languages, learn_profiles
 from rainledger.llm.mixing import mix_sources, quality_weights
 from rainledger.llm.near_duplicates import near_duplicates
 from rainledger.llm.personal_data import base_spans, count_kinds, find_personal_data, span_list
+from rainledger.llm.word_windows import remove_repeated_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document, on four-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), words=4, similarity=0.8)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that 50-byte strings of earlier documents cover."""
+    return remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that 20-word windows found earlier cover."""
+    return remove_repeated_words(_table(spark, folder, "documents")).drop("kept_text")
