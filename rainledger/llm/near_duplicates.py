@@ -7,8 +7,8 @@ threshold falls below ``MISS`` (Satuluri and Parthasarathy's BayesLSH); pairs th
 decided exactly on their full shingle sets.
 
 Exact copies are compared once, through one representative. Within a band's bucket no list of all
-pairs is made. First each member is compared with its two neighbours in a fixed order, which joins
-nearly all members of a large group of copies. Only members that are still outside their bucket's
+pairs is made. First each member is compared with the next one in a fixed order, which joins nearly
+all members of a large group of copies. Only members that are still outside their bucket's
 largest component are then held against the whole bucket, in blocks.
 """
 
@@ -211,13 +211,13 @@ def _near_links(docs: DataFrame, sketches: DataFrame, words: int, similarity: fl
     sets, signatures = written(sets, "shingles"), sketches.select("doc_id", "signature")
 
     order = Window.partitionBy("key", "stretch").orderBy(F.xxhash64("doc_id"), "doc_id")
-    lined_up = members.select(F.col("doc_id").alias("one"), F.array(*(F.lead("doc_id", k).over(order) for k in (1, 2))).alias("next"))
-    neighbours = _pairs(lined_up.select("one", F.explode("next").alias("other")).where("one <> other"))
+    neighbours = _pairs(members.select(F.col("doc_id").alias("one"), F.lead("doc_id").over(order).alias("other"))
+                        .where("one <> other"))
     plausible = _with_both(neighbours, signatures, "signature").mapInArrow(_plausible(similarity), "a long, b long")
     links = written(_verified(plausible, sets, similarity), "links")
 
-    # In buckets of three, all pairs have met.
-    open_members = _asking(members.where("size > 3"), connected_components(links))
+    # In buckets of two, all pairs have met.
+    open_members = _asking(members.where("size > 2"), connected_components(links))
     plausible = (open_members.join(signatures, "doc_id").groupBy("key", "stretch")
                  .applyInArrow(_plausible_in_block(similarity), "a long, b long"))
     return links.unionByName(written(_verified(plausible.distinct(), sets, similarity), "more_links"))
