@@ -3,7 +3,8 @@
 The suffixes of a bucket's text are grouped by bucket-pointer refinement (Schuermann and Stoye):
 suffixes start in buckets by their first q bytes, and a bucket is split by sorting its suffixes on
 the bucket numbers that the positions q bytes further on have. Every pass uses the numbers that
-the pass before refined, so the compared depth doubles. Suffixes alone in a bucket are done.
+the pass before refined, so the compared depth doubles. Suffixes alone in a bucket are done, and
+most are after the first pass.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from rainledger.llm.repeats import Method, Units, covered, earlier_spans, groups
 
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 8
-FIRST_DEPTH = 16
+FIRST_DEPTH = 32
 
 
 def _units(data: np.ndarray, bounds: np.ndarray) -> Units:
@@ -39,38 +40,50 @@ def _anchors(units: Units) -> np.ndarray:
     return blocks.mix(_eight_bytes(units.data))
 
 
-def refine_buckets(data: np.ndarray, room: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose next ``length`` bytes occur more than once, and their bucket numbers.
+def _first_buckets(eight: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the positions, those whose next ``depth`` bytes occur more than once, and their numbers."""
+    codes = eight[at]
+    for k in range(8, depth, 8):
+        codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + eight[at + min(k, depth - 8)]
+    found, number = repeated_codes(blocks.mix(codes))
+    return at[found], number
 
-    ``room`` counts the bytes from each position to its text's end; no string crosses it.
-    """
-    depth = min(FIRST_DEPTH, length)
+
+def refine_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of ``starts``, those whose next ``length`` bytes occur more than once, and their bucket numbers."""
     eight = _eight_bytes(data)
-    live = np.flatnonzero(room[:max(0, len(data) - depth + 1)] >= depth)
-    first = eight[live]
-    if depth > 8:
-        first = blocks.mix(first) + eight[live + depth - 8]
-    at, number = repeated_codes(blocks.mix(first))
-    live = live[at]
-    bucket = np.zeros(len(data), dtype=np.int64)  # 0: alone in its bucket
-    bucket[live] = number
+    depth = min(FIRST_DEPTH, length)
+    live, number = _first_buckets(eight, starts, depth)
+    if depth == length or not len(live):
+        return live, number
+    # Later offsets that the passes below look at; positions there need a bucket too.
+    offsets, reach = {0}, depth
+    while reach < length:
+        step = min(reach, length - reach)
+        offsets |= {offset + step for offset in offsets}
+        reach += step
+    wanted = np.zeros(len(data), dtype=bool)
+    for offset in offsets:
+        wanted[live + offset] = True
+    asked = np.zeros(len(data), dtype=bool)
+    asked[live] = True
+    live, number = _first_buckets(eight, np.flatnonzero(wanted[:len(data) - depth + 1]), depth)
     while depth < length:
         step = min(depth, length - depth)
-        live = live[room[live] >= depth + step]
+        bucket = np.zeros(len(data) + step, dtype=np.int64)  # 0: alone in its bucket
+        bucket[live] = number
         live = live[bucket[live + step] > 0]
         own, further = bucket[live], bucket[live + step]
-        order = np.argsort(own * (int(bucket.max(initial=0)) + 1) + further, kind="stable")
+        order = np.argsort(own * (int(bucket.max()) + 1) + further, kind="stable")
         live, number = groups_of(live[order], own[order], further[order])
-        bucket = np.zeros(len(data), dtype=np.int64)
-        bucket[live] = number
         depth += step
-    return live, bucket[live]
+    return live[asked[live]], number[asked[live]]
 
 
 def _repeated(length: int):
     def find(units: Units) -> tuple[np.ndarray, np.ndarray]:
-        room = np.repeat(units.firsts[1:], np.diff(units.firsts)) - np.arange(len(units.data))
-        return refine_buckets(units.data, room, length)
+        windows = np.maximum(np.diff(units.firsts) - length + 1, 0)
+        return refine_buckets(units.data, blocks.ranges(units.firsts[:-1], windows), length)
     return find
 
 
@@ -93,7 +106,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     """Texts without the byte strings that earlier documents hold.
 
     ``docs`` has doc_id (integer) and text, read as UTF-8 bytes. A byte goes if a string of
-    ``window`` bytes (16 at least) that covers it also starts in a document with a smaller doc_id.
+    ``window`` bytes (8 at least) that covers it also starts in a document with a smaller doc_id.
     Strings are judged on the input and never cross documents. Returns doc_id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept_sha256 and kept, the remaining bytes, which need not be
     whole characters.
@@ -104,7 +117,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.col("text").cast("string").alias("text"))
     method = Method(window, ANCHOR_BYTES, lambda column: _units(*blocks.flat_bytes(column)),
-                    lambda data, lengths: _units(data, np.concatenate([[0], np.cumsum(lengths)])),
+                    lambda data, lengths: Units(data, data, data, np.concatenate([[0], np.cumsum(lengths)])),
                     _anchors, _repeated(window), other_document=True)
     kept = with_spans(rows, earlier_spans(rows, method)).mapInArrow(
         _kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

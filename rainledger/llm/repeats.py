@@ -25,7 +25,10 @@ _SPANS = "doc_id long, first long, units long"
 
 
 class Units(NamedTuple):
-    """Texts cut into units: byte ranges in ``data``, and each text's first unit."""
+    """Texts cut into units: byte ranges in ``data``, and each text's first unit.
+
+    Of packed strings, only methods whose ``repeated`` needs the ranges set them.
+    """
 
     data: np.ndarray
     starts: np.ndarray
@@ -111,7 +114,7 @@ def _span_batch(docs: np.ndarray, firsts: np.ndarray, windows: np.ndarray, lengt
 def _deal(method: Method, buckets: int):
     """Pack each block's windows by bucket; windows that occur earlier in the block go as spans."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=1)
+        codec = pa.Codec("zstd", compression_level=3)
         for block in blocks.blocks(batches):
             units = method.cut(block.column("text"))
             sizes = np.diff(units.firsts)
@@ -147,7 +150,8 @@ def _deal(method: Method, buckets: int):
 
 
 def _row(bucket: int, packed: np.ndarray | None, runs: dict, codec: pa.Codec) -> pa.RecordBatch:
-    numbers = np.concatenate([np.asarray(column, dtype=np.int64) for column in runs.values()])
+    ids, *others = (np.asarray(column, dtype=np.int64) for column in runs.values())
+    numbers = np.concatenate([np.diff(ids, prepend=0), *others])
     # Numbers by byte, highest bytes together, so that they compress.
     body = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + (b"" if packed is None else packed.tobytes())
     return pa.RecordBatch.from_arrays(
@@ -159,7 +163,9 @@ def _unpack(row: dict, codec: pa.Codec) -> tuple[np.ndarray, np.ndarray]:
     """The three numbers of every run, and the packed strings."""
     body = np.frombuffer(codec.decompress(row["body"], row["size"]), dtype=np.uint8)
     cut = row["runs"] * 3 * 8
-    return np.ascontiguousarray(body[:cut].reshape(8, -1).T).view(np.int64).reshape(3, -1), body[cut:]
+    numbers = np.ascontiguousarray(body[:cut].reshape(8, -1).T).view(np.int64).reshape(3, -1)
+    np.cumsum(numbers[0], out=numbers[0])
+    return numbers, body[cut:]
 
 
 def _compare(method: Method):
@@ -178,12 +184,14 @@ def _compare(method: Method):
         if runs:
             ids, first, lengths = np.concatenate(runs, axis=1)
             units = method.cut_packed(np.concatenate(strings), lengths)
-            owner = np.repeat(np.arange(len(ids)), np.diff(units.firsts))
-            place = first[owner] + np.arange(len(owner)) - units.firsts[owner]
             at, group = method.repeated(units)
-            at = np.sort(_later(at, group, ids[owner[at]], place[at], method.other_document))
-            start, count = _runs(at, owner[at])
-            spans.append(np.stack(list(_span_batch(ids[owner[at[start]]], place[at[start]], count, method.length).values())))
+            owner = np.searchsorted(units.firsts, at, "right") - 1
+            at = np.sort(_later(at, group, ids[owner], first[owner] + at - units.firsts[owner], method.other_document))
+            owner = np.searchsorted(units.firsts, at, "right") - 1
+            start, count = _runs(at, owner)
+            at, owner = at[start], owner[start]
+            place = first[owner] + at - units.firsts[owner]
+            spans.append(np.stack(list(_span_batch(ids[owner], place, count, method.length).values())))
         found = np.concatenate(spans, axis=1)
         return pa.table(dict(zip(("doc_id", "first", "units"), found)))
     return run
