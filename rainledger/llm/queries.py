@@ -10,6 +10,7 @@ from rainledger.llm.decontamination import benchmark_leaks
 from rainledger.llm.language_id import identify_languages, learn_profiles
 from rainledger.llm.mixing import mix_sources, quality_weights
 from rainledger.llm.near_duplicates import near_duplicates
+from rainledger.llm.nearest import highest_products, integer_vectors
 from rainledger.llm.personal_data import base_spans, count_kinds, find_personal_data, span_list
 from rainledger.llm.word_windows import remove_repeated_words
 
@@ -58,3 +59,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that 20-word windows found earlier cover."""
     return remove_repeated_words(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return highest_products(integer_vectors(_table(spark, folder, "embeddings")), F.expr("vec_id % 20 = 0"), 20)
