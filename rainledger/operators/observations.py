@@ -20,15 +20,20 @@ OBSERVATION_FIELDS = (
     ("ObsTime", T.StringType(), "obs_time"),
 )
 
-OBSERVATION_SCHEMA = T.StructType([T.StructField(key, dtype) for key, dtype, _ in OBSERVATION_FIELDS])
 OBSERVATION_COLUMNS = [name for _, _, name in OBSERVATION_FIELDS]
 BROKER_COLUMNS = ["topic", "partition", "offset"]
 
 # The measured variable that is rolled up.
 PRECIPITATION = "PRCP"
 
-# Parser options: keys must be double-quoted as JSON requires.
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Parser options: keys must be double-quoted as JSON requires, and NaN is not a number.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# A second object after the payload: it is read only if the payload is one whole JSON value.
+_END = "_end_of_payload"
+_TEXT_FIELDS = [key for key, dtype, _ in OBSERVATION_FIELDS if isinstance(dtype, T.StringType)]
+_PAYLOAD_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(key, T.VariantType() if key in _TEXT_FIELDS else dtype) for key, dtype, _ in OBSERVATION_FIELDS]
+    + [T.StructField(_END, T.IntegerType())]))
 
 
 def payload_text(value: F.Column) -> F.Column:
@@ -39,15 +44,25 @@ def payload_text(value: F.Column) -> F.Column:
 def decode_observations(messages: DataFrame, keep=tuple(BROKER_COLUMNS)) -> DataFrame:
     """One row per message: the ``keep`` columns and the eight observation fields.
 
-    Integers must be JSON integers in 32-bit range (a quoted number or JSON null gives null);
-    strings stay as given. A tombstone, malformed JSON or a non-object gives all eight fields
-    null. Keys are matched exactly; unknown keys are ignored.
+    Integers must be JSON integers in 32-bit range and strings JSON strings; anything else in a
+    field, JSON null included, gives null. A tombstone, bytes that are not UTF-8, malformed JSON,
+    text after the object or a non-object gives all eight fields null. Keys are matched exactly;
+    unknown keys are ignored.
     """
-    parsed = F.from_json(payload_text(F.col("value")), OBSERVATION_SCHEMA, _JSON_OPTIONS)
+    text = F.col("value").cast("string")
+    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')))
     # Exploding a one-element array parses each payload once: filters on the fields cannot
     # be pushed below the generator, so the parser is not repeated per referenced field.
-    exploded = messages.select(*keep, F.inline(F.array(parsed)))
-    return exploded.select(*keep, *[F.col(key).alias(name) for key, _, name in OBSERVATION_FIELDS])
+    parsed = messages.select(*keep, F.explode(F.array(F.from_json(framed, _PAYLOAD_SCHEMA, _JSON_OPTIONS))).alias("_parsed"))
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == 1)
+    payload = F.when(whole, F.get("_parsed", F.lit(0)))
+
+    def field(key: str) -> F.Column:
+        if key not in _TEXT_FIELDS:
+            return payload[key]
+        return F.when(F.schema_of_variant(payload[key]) == "STRING", F.try_variant_get(payload[key], "$", "string"))
+
+    return parsed.select(*keep, *[field(key).alias(name) for key, _, name in OBSERVATION_FIELDS])
 
 
 def is_undecodable() -> F.Column:

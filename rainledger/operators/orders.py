@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.joins import broadcast_if_small
 
 # Reasons an order fails, in the order they are checked; the first that applies is reported.
 REASON_ALREADY_APPLIED = "already_applied"
@@ -27,13 +26,15 @@ REASON_INSUFFICIENT_STOCK = "insufficient_stock"
 ELIGIBILITY_REASONS = (REASON_ALREADY_APPLIED, REASON_MALFORMED, REASON_UNKNOWN_CATEGORY,
                        REASON_INVALID_AMOUNT, REASON_DUPLICATE_LINE, REASON_UNKNOWN_PRODUCT, REASON_HELD)
 
+_LARGEST = 2**63 - 1
+
 STATUS_SUCCEEDED = "succeeded"
 STATUS_FAILED = "failed"
 
 
 def route_order_lines(lines: DataFrame, category_sites: DataFrame) -> DataFrame:
     """Add ``site``: the site owning the line's category, null for an unknown category."""
-    directory = broadcast_if_small(category_sites.select("category_id", "site"))
+    directory = category_sites.select("category_id", "site")
     return lines.join(directory, "category_id", "left").select(*lines.columns, "site")
 
 
@@ -60,7 +61,7 @@ def check_stock(routed: DataFrame, stock: DataFrame) -> DataFrame:
     """Each routed line judged alone: does its product exist at its site with opening stock
     of at least the line's amount? ``stock`` is ``opening_stock`` output."""
     lines = routed.where(F.col("site").isNotNull())
-    joined = lines.join(broadcast_if_small(stock), ["site", "product_id"], "left")
+    joined = lines.join(stock, ["site", "product_id"], "left")
     in_stock = F.coalesce(F.col("inventory") >= F.col("amount"), F.lit(False))
     return joined.select("file_name", "line_no", "transaction_id", "site", "product_id", "amount",
                          in_stock.alias("in_stock"))
@@ -73,16 +74,19 @@ def hold_conflicts(demand_keys: DataFrame, holds: DataFrame) -> DataFrame:
     ``holder`` and ``lock_type`` of each conflicting hold, each combination once.
     """
     h = holds.select("site", "product_id", F.col("transaction_id").alias("holder"), "lock_type")
-    joined = demand_keys.join(broadcast_if_small(h), ["site", "product_id"], "inner")
+    joined = demand_keys.join(h, ["site", "product_id"], "inner")
     return (joined.where(F.col("holder") != F.col("transaction_id"))
             .select("transaction_id", "site", "product_id", "holder", "lock_type").distinct())
 
 
 def site_demand(routed: DataFrame) -> DataFrame:
-    """An order's demand per site and product: amounts of its routed lines summed."""
+    """An order's demand per site and product: amounts of its routed lines summed.
+
+    A sum beyond 64 bits counts as the largest 64-bit number, which no stock can meet either.
+    """
     return (routed.where(F.col("site").isNotNull())
             .groupBy("order_key", "transaction_id", "site", "product_id")
-            .agg(F.sum("amount").cast("bigint").alias("amount")))
+            .agg(F.least(F.sum(F.col("amount").cast("decimal(38,0)")), F.lit(_LARGEST)).cast("bigint").alias("amount")))
 
 
 def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFra
            .groupBy("order_key").agg(F.max(F.col("n") > 1).alias("duplicate_line")))
     demand = site_demand(routed)
     known = stock.select("site", "product_id", F.lit(True).alias("known"))
-    unknown = (demand.join(broadcast_if_small(known), ["site", "product_id"], "left")
+    unknown = (demand.join(known, ["site", "product_id"], "left")
                .groupBy("order_key").agg(F.max(F.col("known").isNull()).alias("unknown_product")))
     held = _held_orders(demand, holds)
     return (per_line.join(dup, "order_key", "left").join(unknown, "order_key", "left")
@@ -107,10 +111,11 @@ def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFra
 
 
 def _held_orders(demand: DataFrame, holds: DataFrame) -> DataFrame:
-    h = holds.select("site", "product_id", F.col("transaction_id").alias("holder"))
-    return (demand.join(broadcast_if_small(h), ["site", "product_id"], "inner")
-            .where(F.col("holder") != F.col("transaction_id"))
-            .select("order_key").distinct().withColumn("held", F.lit(True)))
+    # Another order holds the product if the smallest or the largest holder is not this order.
+    h = holds.groupBy("site", "product_id").agg(F.min("transaction_id").alias("first_holder"),
+                                                F.max("transaction_id").alias("last_holder"))
+    other = (F.col("first_holder") != F.col("transaction_id")) | (F.col("last_holder") != F.col("transaction_id"))
+    return demand.join(h, ["site", "product_id"]).where(other).select("order_key").distinct().withColumn("held", F.lit(True))
 
 
 def first_reason(index: DataFrame, flags: DataFrame, ledger: DataFrame) -> DataFrame:

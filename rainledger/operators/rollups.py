@@ -35,7 +35,7 @@ def station_year_partials_from_sums(sums: DataFrame, stations: DataFrame) -> Dat
 
     Inner join: readings of stations missing from ``stations`` drop out here (they still
     count per country). A station with several distinct rows matches each.
-    ``stations`` should already be distinct and, if small, hinted for broadcast.
+    ``stations`` should already be distinct.
     """
     return (sums.join(stations, "station_id", "inner")
             .select("station_id", "country", "year", "value_sum", "value_count", *STATION_COLUMNS))

@@ -138,7 +138,8 @@ class OrderRun:
         return inventory.closing_stock(self.stock, self.accepted_demand)
 
     def ledger_after(self) -> DataFrame:
-        return inventory.append_ledger(self.tables.ledger, self.accepted_demand)
+        ledger = inventory.append_ledger(self.tables.ledger, self.accepted_demand)
+        return ledger.withColumn("amount", F.col("amount").cast("int"))  # no accepted amount exceeds its 32-bit stock
 
     def audit_rows(self) -> DataFrame:
         before = inventory.stock_before(self.accepted_demand, self.stock, max_rank=self.max_position)

@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.functions.joins import broadcast_if_small
 from rainledger.operators import analysis, observations, rollups
 from rainledger.session import cut_lineage, new_run_dir
 from rainledger.sources.messages import read_messages
@@ -26,8 +25,8 @@ def load_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_stations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct parsed stations, hinted for broadcast when their count is within bounds."""
-    return broadcast_if_small(distinct_stations(load_station_rows(spark, base_dir)))
+    """Distinct parsed stations."""
+    return distinct_stations(load_station_rows(spark, base_dir))
 
 
 def kept_readings(spark: SparkSession, base_dir: str) -> DataFrame:

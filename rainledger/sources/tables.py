@@ -37,6 +37,20 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, mod
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [entry.getPath().getName() for entry in where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)]
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

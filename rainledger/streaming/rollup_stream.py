@@ -23,15 +23,14 @@ import os
 import threading
 import uuid
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.operators import observations, rollups
-from rainledger.sources.tables import publish
+from rainledger.sources.tables import listed, path_exists, publish
 
-# Defaults: at most this many micro-batches are finalized, one trigger per second.
-DEFAULT_MAX_BATCHES = 100
 DEFAULT_TRIGGER = "1 second"
 
 STATION_PARTIALS = "station_year"
@@ -42,16 +41,20 @@ STATION_PARTIAL_SCHEMA = ("station_id string, country string, year int, value_su
 COUNTRY_PARTIAL_SCHEMA = "country string, year int, value_sum bigint, value_count bigint"
 
 
+class BatchLimitReached(RuntimeError):
+    """Ends a stream at its batch limit, so that the batch beyond it is not committed."""
+
+
 class RollupStream:
     """Streaming station-year and country-year rollups with restart-safe partials.
 
-    ``stations`` is the distinct station table (hinted for broadcast when small);
-    ``target_dir`` receives partials and finals; ``checkpoint_dir`` is the stream's
-    checkpoint. Batches with id ``max_batches`` or above are not rolled up.
+    ``stations`` is the distinct station table; ``target_dir`` receives partials and finals;
+    ``checkpoint_dir`` is the stream's checkpoint. The stream runs to the end of its input, or
+    with ``max_batches`` stops after so many batches; a later run continues from there.
     """
 
     def __init__(self, stations: DataFrame, target_dir: str, checkpoint_dir: str,
-                 max_batches: int = DEFAULT_MAX_BATCHES):
+                 max_batches: int | None = None):
         self.stations = stations
         self.target_dir = target_dir.rstrip("/")
         self.checkpoint_dir = checkpoint_dir
@@ -71,10 +74,7 @@ class RollupStream:
     def resolve_run_id(self, spark: SparkSession) -> str:
         """The run id kept in the checkpoint folder, created on the first start."""
         path = os.path.join(self.checkpoint_dir, "rainledger_run")
-        try:
-            found = spark.read.parquet(path).first()
-        except Exception:
-            found = None
+        found = spark.read.parquet(path).first() if path_exists(spark, path) else None
         if found is None:
             spark.createDataFrame([(uuid.uuid4().hex,)], "run_id string").coalesce(1).write.mode("overwrite").parquet(path)
             found = spark.read.parquet(path).first()
@@ -84,9 +84,9 @@ class RollupStream:
     # Batches -------------------------------------------------------------------------------
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Roll up one micro-batch and record it as committed."""
-        if batch_id >= self.max_batches:
+        if self.max_batches is not None and batch_id >= self.max_batches:
             self.limit_reached.set()
-            return
+            raise BatchLimitReached(f"stopped before batch {batch_id}")
         run_id = self.run_id
         # Only the batch's per-station sums are cached: both partial tables merge from them.
         sums = rollups.station_year_sums(observations.kept_precipitation(batch)).persist()
@@ -97,7 +97,7 @@ class RollupStream:
         marker = batch.sparkSession.createDataFrame([(True,)], "done boolean")
         marker.write.mode("overwrite").parquet(self.partial_path(run_id, COMMITTED, batch_id))
         self.batches_done += 1
-        if batch_id + 1 >= self.max_batches:
+        if self.max_batches is not None and batch_id + 1 >= self.max_batches:
             self.limit_reached.set()
 
     def write_partials(self, sums: DataFrame, run_id: str, batch_id: int) -> None:
@@ -139,11 +139,18 @@ class RollupStream:
             if self.limit_reached.wait(0.2):
                 query.stop()
                 break
-        query.awaitTermination(timeout_s)
-        if query.exception() is not None:
+        try:
+            query.awaitTermination(timeout_s)
+        except StreamingQueryException:
+            if not self._ended_at_limit(query):
+                raise
+        if query.exception() is not None and not self._ended_at_limit(query):
             raise query.exception()
         return self.run_id
 
+    def _ended_at_limit(self, query: StreamingQuery) -> bool:
+        return self.limit_reached.is_set() and BatchLimitReached.__name__ in str(query.exception())
+
     def run_until_limit(self, messages: DataFrame, processing_time: str = DEFAULT_TRIGGER,
                         timeout_s: float | None = None) -> str:
         """Run on a processing-time trigger until ``max_batches`` batches are rolled up (or
@@ -151,7 +158,7 @@ class RollupStream:
         query = self.start(messages, available_now=False, processing_time=processing_time)
         finished = self.limit_reached.wait(timeout_s)
         query.stop()
-        if query.exception() is not None:
+        if query.exception() is not None and not self._ended_at_limit(query):
             raise query.exception()
         if not finished:
             raise TimeoutError(f"fewer than {self.max_batches} batches within {timeout_s} s")
@@ -159,13 +166,18 @@ class RollupStream:
 
     # Finals --------------------------------------------------------------------------------
     def committed_partials(self, spark: SparkSession, run_id: str, table: str) -> DataFrame | None:
-        """Partials of committed batches below ``max_batches``; None if no batch committed."""
+        """Partials of committed batches; None if no batch committed.
+
+        Raises if the stream's checkpoint counts a batch as done whose marker is missing.
+        """
         base = self.run_dir(run_id)
-        try:
-            committed = spark.read.parquet(os.path.join(base, COMMITTED))
-        except Exception:
+        marked = set(listed(spark, os.path.join(base, COMMITTED)))
+        done = {int(name) for name in listed(spark, os.path.join(self.checkpoint_dir, "commits")) if name.isdigit()}
+        if missing := sorted(batch for batch in done if f"batch_id={batch}" not in marked):
+            raise FileNotFoundError(f"partials of committed batches are missing below {base}: {missing[:10]}")
+        if not marked:
             return None
-        ids = committed.where(F.col("batch_id") < self.max_batches).select("batch_id").distinct()
+        ids = spark.read.parquet(os.path.join(base, COMMITTED)).select("batch_id").distinct()
         parts = spark.read.parquet(os.path.join(base, table))
         return parts.join(F.broadcast(ids), "batch_id", "left_semi")
 
@@ -201,7 +213,7 @@ class RollupStream:
 
 
 def stream_rollups(messages: DataFrame, stations: DataFrame, target_dir: str, checkpoint_dir: str,
-                   max_batches: int = DEFAULT_MAX_BATCHES) -> tuple[DataFrame, DataFrame]:
+                   max_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the streaming rollup to end of input (or ``max_batches``) and publish both finals.
 
     ``messages`` is a streaming DataFrame of broker rows (Kafka or a file source). Returns

@@ -12,13 +12,16 @@ KEYS = [("StationId", "station_id", str), ("Date", "date", int), ("Variable", "v
         ("S_Flag", "s_flag", str), ("ObsTime", "obs_time", str)]
 
 
+def _reject(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def decode(payload: bytes | None) -> dict:
     out = {name: None for _, name, _ in KEYS}
     if payload is None:
         return out
-    text = payload.decode("utf-8", errors="replace")
     try:
-        obj = json.loads(text)
+        obj = json.loads(payload.decode("utf-8"), parse_constant=_reject)
     except ValueError:
         return out
     if not isinstance(obj, dict):
