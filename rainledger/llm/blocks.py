@@ -62,6 +62,11 @@ def flat_bytes(column: pa.Array, after: bytes = b"") -> tuple[np.ndarray, np.nda
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
 def words_of(column: pa.Array, lower: bool = False) -> Words:
     """Words of every text: runs of bytes other than space, tab and the line ends."""
     data, bounds = flat_bytes(column, after=b" ")
