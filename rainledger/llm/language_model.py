@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from rainledger.llm import blocks
 from rainledger.llm.tables import written
 
-DEPTH = 4
-MODEL_STRINGS = 250_000
+DEPTH = 5
+MODEL_STRINGS = 400_000
 # Bytes that UTF-8 never has: the end of a text, and what stands before its start.
 _END, _BEFORE = 0xFF, 0xFE
 _MERGE_AT = 3_000_000
