@@ -37,11 +37,15 @@ class Message(NamedTuple):
 
 def escape(text: str) -> str:
     """The text without any control string."""
+    if "<" not in text and "[" not in text:  # every control string starts with one of them
+        return text
     return _CONTROL.sub(lambda found: found[0] + _JOINER, text)
 
 
 def unescape(text: str) -> str:
     """The text that ``escape`` was given."""
+    if _JOINER not in text:
+        return text
     return _CONTROL.sub(lambda found: found[0][1:], text)
 
 
