@@ -2,9 +2,9 @@
 
 A product id means something only together with its site, so every product join uses both
 ``site`` and ``product_id``. Hot products (a few products can carry a large share of all
-order lines) sit on the order side of these joins, so the keyed side (categories, stock,
-holds) is broadcast whenever a size check allows, which leaves the order lines where they
-are; above the limit the join shuffles by key and AQE splits the partitions of hot keys.
+order lines) sit on the order side of these joins. Spark broadcasts the keyed side (categories,
+stock, holds) if its measured size allows, which leaves the order lines where they are; otherwise
+the join shuffles by key and AQE splits the partitions of hot keys.
 """
 
 from __future__ import annotations
