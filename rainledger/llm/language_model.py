@@ -5,17 +5,20 @@ Each byte is coded as eight binary decisions. For every decision, each context o
 weighs all depths: a context either predicts by itself or leaves it to the longer contexts below
 it, in proportion to how well each would have coded the training texts.
 
-Byte counts come from all training texts and are added up across the cluster. The most frequent
-strings, up to ``MODEL_STRINGS``, form the tree, so the model that tasks receive has a fixed size.
+The tree holds every string of the training texts and is never in one place. Texts are dealt into
+blocks of a few megabytes. Each block asks once for each distinct string in it. Strings that share
+their nearest three bytes of context form a subtree, which one task weighs; only the top of the
+tree, with contexts of up to two bytes, is weighed in one piece. The answers go back to the blocks,
+where each text adds up its own. The word counts of the unigram baseline travel the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +26,20 @@ from rainledger.llm import blocks
 from rainledger.llm.tables import written
 
 DEPTH = 5
-MODEL_STRINGS = 400_000
+# Deepest contexts of the tree's top. It has at most 2**24 strings, however long the texts.
+TOP = 2
 # Bytes that UTF-8 never has: the end of a text, and what stands before its start.
 _END, _BEFORE = 0xFF, 0xFE
-_MERGE_AT = 3_000_000
-# Bytes of text for each bucket of words, about.
-_BUCKET_BYTES = 16_000_000
+# Bytes of text in a block, and strings weighed together, about.
+_BLOCK_BYTES = 16_000_000
+_BUCKET_STRINGS = 100_000
 
 
 class Level(NamedTuple):
-    """Decisions at one depth, sorted by key: chance of a 1, and weight of this depth alone."""
+    """Decisions at one depth, sorted by key: chances of a 0 and a 1, and weight of this depth alone."""
 
     keys: np.ndarray
+    zero: np.ndarray
     one: np.ndarray
     own: np.ndarray
 
@@ -57,21 +62,10 @@ def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return all_codes[order][heads], np.add.reduceat(all_counts[order], heads)
 
 
-def _count_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = [], []
-    for block in blocks.blocks(batches):
-        code, count = np.unique(_strings(block.column("text"))[0], return_counts=True)
-        codes.append(code)
-        counts.append(count)
-        if sum(map(len, codes)) > _MERGE_AT:
-            code, count = _merged(codes, counts)
-            codes, counts = [code], [count]
-            if len(code) > _MERGE_AT // 2:
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(count)], names=["code", "n"])
-                codes, counts = [], []
-    if codes:
-        code, count = _merged(codes, counts)
-        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(count)], names=["code", "n"])
+def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of all lists, and the sums of their counts."""
+    merged, at = np.unique(np.concatenate(codes), return_inverse=True)
+    return merged, np.bincount(at, weights=np.concatenate(counts), minlength=len(merged)).astype(np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -89,149 +83,170 @@ def _decisions(codes: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.
     return (context << np.uint64(8)) | (one << np.uint64(bit)) | (byte >> np.uint64(8 - bit)), decided
 
 
-def fit_tree(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The weighted context tree of the counted strings, one level for each depth."""
+def fit_levels(codes: np.ndarray, counts: np.ndarray, depths: range,
+               below: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[list[Level], tuple[np.ndarray, np.ndarray]]:
+    """The weighted context tree of the counted strings, one level for each of ``depths``.
+
+    ``below`` has, by key of the deepest level, the log probabilities of the subtrees under it. The
+    same is returned for the level above the first.
+    """
     levels: list[Level] = []
-    below: tuple[np.ndarray, np.ndarray] | None = None
-    for depth in range(DEPTH, -1, -1):
+    for depth in reversed(depths):
         parts = [_decisions(codes, depth, bit) for bit in range(8)]
         keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
         decided, weight = np.concatenate([d for _, d in parts]).astype(bool), np.tile(counts, 8).astype(float)
         ones = np.bincount(at, weights=weight * decided, minlength=len(keys))
         zeros = np.bincount(at, weights=weight * ~decided, minlength=len(keys))
         alone = _log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - np.log(np.pi) - _log_gamma(ones + zeros + 1)
-        weighted = alone
+        weighted, own = alone, np.ones(len(keys))
         if below is not None:
-            # A child's key has one more byte of context between its context and the decision.
-            child, child_log = below
-            parent = ((child >> np.uint64(16)) << np.uint64(8)) | (child & np.uint64(0xFF))
-            split = np.bincount(np.searchsorted(keys, parent), weights=child_log, minlength=len(keys))
+            split = np.bincount(np.searchsorted(keys, below[0]), weights=below[1], minlength=len(keys))
             weighted = np.logaddexp(alone, split) - np.log(2)
-        own = np.ones(len(keys)) if below is None else np.exp(alone - np.log(2) - weighted)
-        levels.append(Level(keys, ((ones + 0.5) / (ones + zeros + 1)).astype(np.float32), own.astype(np.float32)))
-        below = keys, weighted
-    return levels[::-1]
+            own = np.exp(alone - np.log(2) - weighted)
+        levels.append(Level(keys, (zeros + 0.5) / (ones + zeros + 1), (ones + 0.5) / (ones + zeros + 1), own))
+        # A key has its farthest byte of context just before the decision.
+        below = ((keys >> np.uint64(16)) << np.uint64(8)) | (keys & np.uint64(0xFF)), weighted
+    return levels[::-1], below
 
 
-def string_scores(levels: list[Level], codes: np.ndarray) -> np.ndarray:
-    """log10 of the chance of each string's last byte after its context.
+def decision_chances(levels: list[Level], depths: range, codes: np.ndarray, longer: np.ndarray | None = None) -> np.ndarray:
+    """Chance of each of the eight decisions of every string, by the contexts of ``depths``.
 
-    Where the tree has no longer context, the longest that it has predicts alone.
+    ``longer`` has what still longer contexts predict. Where there is none (NaN), the longest context
+    that the tree has predicts alone; where the tree has no context at all, the result is NaN.
     """
-    total = np.zeros(len(codes))
+    chances = np.full((len(codes), 8), np.nan)
     for bit in range(8):
-        chance, rest = np.zeros(len(codes)), np.ones(len(codes))
-        known, last = np.arange(len(codes)), np.full(len(codes), 0.5)
-        for depth, level in enumerate(levels):
+        chance, rest, last = np.zeros(len(codes)), np.ones(len(codes)), np.full(len(codes), np.nan)
+        known = np.arange(len(codes))
+        for depth, level in zip(depths, levels):
             keys, decided = _decisions(codes[known], depth, bit)
-            at = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
-            found = level.keys[at] == keys
+            at = np.searchsorted(level.keys, keys)
+            found = np.append(level.keys, ~np.uint64(0))[at] == keys
             known, at, decided = known[found], at[found], decided[found]
-            last[known] = np.where(decided == 1, level.one[at], 1 - level.one[at])
+            last[known] = np.where(decided == 1, level.one[at], level.zero[at])
             chance[known] += rest[known] * level.own[at] * last[known]
             rest[known] *= 1 - level.own[at]
-        total += np.log10(chance + rest * last)
-    return total
-
-
-def learn_tree(texts: DataFrame, strings: int = MODEL_STRINGS) -> list[Level]:
-    """The context tree of all texts, from their ``strings`` most frequent strings at most."""
-    counts = written(texts.select("text").mapInArrow(_count_strings, "code long, n long")
-                     .groupBy("code").agg(F.sum("n").alias("n")), "strings")
-    often = counts.groupBy("n").agg(F.count("*").alias("strings")).where(F.col("n") > 0).toPandas().sort_values("n", ascending=False)
-    enough = often[often["strings"].cumsum() <= strings]["n"]
-    least = int(enough.min()) if len(enough) else int(often["n"].max()) + 1 if len(often) else 1
-    kept = counts.where(F.col("n") >= least).toPandas()
-    return fit_tree(kept["code"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy())
-
-
-def _score(model):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = [Level(*level) for level in model.value]
-        for block in blocks.blocks(batches):
-            codes, owner = _strings(block.column("text"))
-            distinct, at = np.unique(codes, return_inverse=True)
-            scores = np.bincount(owner, weights=string_scores(levels, distinct)[at], minlength=len(block))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(np.bincount(owner, minlength=len(block)) - 1), pa.array(scores)],
-                names=["doc_id", "n_bytes", "score"])
+        if longer is not None:
+            last = np.where(np.isnan(longer[:, bit]), last, longer[:, bit])
+        chances[:, bit] = chance + rest * last
+    return chances
+
+
+def _questions(block: pa.Table) -> pa.Table:
+    """Distinct strings and words of one block of texts, with their counts in its training texts."""
+    codes, counts = {False: [], True: []}, {False: [], True: []}
+    for part in blocks.blocks(block.to_batches()):
+        for training in (True, False):
+            column = part.filter(pc.equal(part.column("training"), training)).column("text")
+            if len(column):
+                text = blocks.words_of(column, lower=True)
+                for word, found in ((False, _strings(column)[0]), (True, blocks.fingerprints(text.data, text.starts, text.ends))):
+                    code, count = np.unique(found, return_counts=True)
+                    codes[word].append(code)
+                    counts[word].append(count * training)
+    merged = {word: _merged(codes[word], counts[word]) for word in codes}
+    sizes = [len(merged[word][0]) for word in (False, True)]
+    return pa.table({
+        "block": np.full(sum(sizes), block.column("block")[0].as_py()), "word": np.repeat([False, True], sizes),
+        "code": np.concatenate([merged[False][0], merged[True][0]]).view(np.int64),
+        "n": np.concatenate([merged[False][1], merged[True][1]])})
+
+
+def _weigh_subtrees(bucket: pa.Table) -> pa.Table:
+    """Decision chances of all strings in whole subtrees, and the log probabilities of the subtrees."""
+    codes, counts = bucket.column("code").to_numpy().view(np.uint64), bucket.column("n").to_numpy()
+    depths = range(TOP + 1, DEPTH + 1)
+    levels, (parents, logs) = fit_levels(codes[counts > 0], counts[counts > 0], depths)
+    chances = decision_chances(levels, depths, codes)
+    return pa.table({"codes": pa.array([codes.view(np.int64)]), "chances": pa.array([chances.tobytes()], pa.binary()),
+                     "parents": pa.array([parents.view(np.int64)], pa.list_(pa.int64())), "logs": pa.array([logs], pa.list_(pa.float64()))})
+
+
+def _string_scores(top):
+    def run(batches):
+        levels = [Level(*level) for level in top.value]
+        for batch in batches:
+            for codes, longer in zip(batch.column("codes"), batch.column("chances")):
+                codes = codes.values.to_numpy()
+                chances = decision_chances(levels, range(TOP + 1), codes.view(np.uint64), np.frombuffer(longer.as_py()).reshape(-1, 8))
+                scores = np.log10(np.where(np.isnan(chances), 0.5, chances)).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(scores)], names=["code", "value"])
     return run
 
 
-def score_texts(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Score of every whole text: doc_id, n_bytes, score, bits_per_byte.
+def weigh_strings(strings: DataFrame) -> DataFrame:
+    """log10 of the chance of each string's last byte after its context: code, value.
 
-    The score is the model's log10 chance of the lower-cased (A-Z) text and its end. A null text is
-    empty: it scores its end alone. Repeated rows give repeated results. Without training texts
-    every decision has a chance of one half.
+    ``strings`` has code, one row each, and n: its count in the training texts, which may be 0.
     """
-    kind = dict(docs.dtypes)["doc_id"]
-    if not len(levels[0].keys):
-        levels = [Level(np.zeros(1, np.uint64), np.full(1, 0.5, np.float32), np.ones(1, np.float32))]
-    model = docs.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
-    scored = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        _score(model), f"doc_id {kind}, n_bytes long, score double")
-    return scored.withColumn("bits_per_byte", -F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1))
-
-
-def _deal_words(buckets: int):
-    """Each block's words by bucket: their codes, training counts, and the texts they stand in."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks.blocks(batches):
-            text = blocks.words_of(block.column("text"), lower=True)
-            codes = blocks.fingerprints(text.data, text.starts, text.ends)
-            owner = np.repeat(np.arange(len(block)), np.diff(text.firsts))
-            trained = block.column("training").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
-            bucket = (codes % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((owner, codes, bucket))
-            codes, owner, trained, bucket = codes[order], owner[order], trained[order], bucket[order]
-            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.zeros(1, int)
-            ids = block.column("doc_id").cast(pa.int64())
-            for a, b in zip(edges, edges[1:]):
-                fresh = np.flatnonzero(np.diff(codes[a:b], prepend=~codes[a:a + 1]))
-                texts, place = np.unique(owner[a:b], return_inverse=True)
-                columns = [codes[a:b][fresh].view(np.int64), np.add.reduceat(trained[a:b], fresh), np.diff(fresh, append=b - a).astype(np.int32),
-                           ids.take(pa.array(texts)).to_numpy(), place.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array([int(bucket[a])]), *(pa.array([c]) for c in columns)],
-                                                 names=["bucket", "codes", "trained", "places", "texts", "place"])
-    return run
-
-
-def _look_up(bucket: pa.Table) -> pa.Table:
-    """For each text: its words of this bucket, those known from training, and their log counts."""
-    def flat(name: str) -> np.ndarray:
-        return bucket.column(name).combine_chunks().flatten().to_numpy()
-
-    words, at = np.unique(flat("codes"), return_inverse=True)
-    count = np.bincount(at, weights=flat("trained"), minlength=len(words))
-    of_place = np.repeat(count[at], flat("places"))
-    shift = np.concatenate([[0], np.cumsum(bucket.column("texts").combine_chunks().value_lengths().to_numpy())[:-1]])
-    place = flat("place") + np.repeat(shift, bucket.column("place").combine_chunks().value_lengths().to_numpy())
-    texts = flat("texts")
-    sums = [np.bincount(place, weights=w, minlength=len(texts)) for w in (None, of_place > 0, np.log10(of_place + 1))]
-    return pa.table({"doc_id": np.append(texts, 0), "words": np.append(sums[0], 0), "known": np.append(sums[1], 0).astype(np.int64),
-                     "logs": np.append(sums[2], 0.0), "vocabulary": np.append(np.zeros(len(texts), np.int64), (count > 0).sum())})
-
-
-def word_baseline(docs: DataFrame) -> DataFrame:
-    """Unigram score of every document with a smoothed count of each word.
-
-    ``docs`` has doc_id (integer, one row each), text and training (boolean). Each text's end counts
-    as a word. Returns doc_id, n_tokens, n_known, train_tokens and base_score: the sum over words of
-    log10((c + 1) / (N + V + 1)), for c training occurrences, N in all and V distinct ones.
+    buckets = strings.count() // _BUCKET_STRINGS + 1
+    nearest = F.shiftright("code", 8 * (DEPTH - TOP))
+    subtrees = written(
+        strings.withColumn("bucket", F.pmod(F.xxhash64(nearest), F.lit(buckets))).groupBy("bucket").applyInArrow(
+            _weigh_subtrees, "codes array<long>, chances binary, parents array<long>, logs array<double>"), "subtrees")
+    below = (subtrees.select(F.explode(F.arrays_zip("parents", "logs")).alias("s"))
+             .groupBy(F.col("s.parents").alias("key")).agg(F.sum("s.logs").alias("log")).toPandas())
+    far = (1 << 8 * (DEPTH + 1 - TOP)) - (1 << 8)
+    short = (strings.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(~far)).alias("code"))
+             .agg(F.sum("n").alias("n")).toPandas())
+    levels, _ = fit_levels(short["code"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(np.int64), range(TOP + 1),
+                           (below["key"].to_numpy(np.int64).view(np.uint64), below["log"].to_numpy(float)))
+    top = strings.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
+    return subtrees.select("codes", "chances").mapInArrow(_string_scores(top), "code long, value double")
+
+
+def _add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sums over the strings and words of each text of one block."""
+    word = answers.column("word")
+    known = {w: (rows.column("code").combine_chunks(), rows.column("value").to_numpy())
+             for w in (False, True) for rows in [answers.filter(pc.equal(word, w))]}
+
+    def values(w: bool, codes: np.ndarray) -> np.ndarray:
+        return known[w][1][pc.index_in(pa.array(codes.view(np.int64)), value_set=known[w][0]).to_numpy()]
+
+    found = []
+    for part in blocks.blocks(texts.to_batches()):
+        codes, owner = _strings(part.column("text"))
+        text = blocks.words_of(part.column("text"), lower=True)
+        counts = values(True, blocks.fingerprints(text.data, text.starts, text.ends)) if len(text.starts) else np.zeros(0)
+        of_word = np.repeat(np.arange(len(part)), np.diff(text.firsts))
+        sums = [np.bincount(of_word, weights=w, minlength=len(part)) for w in (counts > 0, np.log10(counts + 1))]
+        found.append(pa.table({
+            "doc_id": part.column("doc_id"), "n_bytes": np.bincount(owner, minlength=len(part)) - 1, "words": np.diff(text.firsts),
+            "known": sums[0].astype(np.int64), "logs": sums[1].astype(float),
+            "score": np.bincount(owner, weights=values(False, codes), minlength=len(part)).astype(float)}))
+    return pa.concat_tables(found)
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
+    """Scores of every whole text by a context tree and by a unigram baseline.
+
+    ``docs`` has doc_id, text and training (boolean): whether to learn from the text. A-Z count as
+    a-z. A null text is empty and scores its end alone. Repeated rows give repeated results, and an
+    empty table none. Returns, for each row:
+
+    * doc_id, n_bytes, score (the tree's log10 chance of the text and its end) and bits_per_byte.
+      Without training texts every decision has a chance of one half.
+    * n_tokens, n_known, train_tokens and base_score: words and one end, those seen in training, all
+      N training tokens, and the sum of log10((c + 1) / (N + V + 1)) for tokens that occur c times
+      among them, V being the number of distinct ones.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = docs.select("doc_id", "text", "training").mapInArrow(
-        _deal_words(total // _BUCKET_BYTES + 1),
-        "bucket long, codes array<long>, trained array<long>, places array<int>, texts array<long>, place array<int>")
-    found = written(dealt.groupBy("bucket").applyInArrow(
-        _look_up, "doc_id long, words long, known long, logs double, vocabulary long"), "words")
-    words = found.where("vocabulary = 0 and words > 0").groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("words", "known", "logs")))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "training").join(words, "doc_id", "left").fillna(0, ["words", "known", "logs"])
-    ends, trained = rows.where("training").agg(F.count("*"), F.sum("words")).first()
-    vocabulary = (found.agg(F.sum("vocabulary")).first()[0] or 0) + (ends > 0)
-    everything = ends + (trained or 0)
-    return rows.select(
-        "doc_id", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
-        F.lit(everything).cast("long").alias("train_tokens"),
-        (F.col("logs") + float(np.log10(ends + 1)) - (F.col("words") + 1) * float(np.log10(everything + vocabulary + 1))).alias("base_score"))
+    kind = dict(docs.dtypes)["doc_id"]
+    size, ends = docs.agg(F.sum(F.octet_length("text") + 1), F.count_if("training")).first()
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit((size or 0) // _BLOCK_BYTES + 1)).alias("block")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("training", F.lit(False)).alias("training"), block)
+    asked = written(texts.groupBy("block").applyInArrow(_questions, "block long, word boolean, code long, n long"), "questions")
+    counts = written(asked.groupBy("word", "code").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("word").select("code", F.col("n").cast("double").alias("value"), F.lit(True).alias("word"))
+    answers = words.unionByName(weigh_strings(counts.where("not word").select("code", "n")).withColumn("word", F.lit(False)))
+    answers = asked.select("block", "word", "code").join(answers, ["word", "code"])
+    sums = texts.drop("training").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _add_up, f"doc_id {kind}, n_bytes long, words long, known long, logs double, score double")
+    trained, vocabulary = counts.where("word and n > 0").agg(F.sum("n"), F.count("*")).first()
+    trained, vocabulary = (trained or 0) + ends, vocabulary + (ends > 0)
+    return sums.select(
+        "doc_id", "n_bytes", "score", (-F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
+        F.lit(trained).cast("long").alias("train_tokens"),
+        (F.col("logs") + float(np.log10(ends + 1)) - (F.col("words") + 1) * float(np.log10(trained + vocabulary + 1))).alias("base_score"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.llm.byte_windows import remove_repeated_bytes
 from rainledger.llm.decontamination import benchmark_leaks
 from rainledger.llm.language_id import identify_languages, learn_profiles
-from rainledger.llm.language_model import learn_tree, score_texts, word_baseline
+from rainledger.llm.language_model import score_texts
 from rainledger.llm.mixing import mix_sources, quality_weights
 from rainledger.llm.near_duplicates import near_duplicates
 from rainledger.llm.nearest import highest_products, integer_vectors
@@ -71,6 +71,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model and unigram scores of every document, learnt from six sevenths of them."""
     held_out = F.expr("coalesce(pmod(crc32(cast(doc_id as string)), 7) = 2, false)")
     docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
-    scores = score_texts(docs, learn_tree(docs.where("training")))
-    return word_baseline(docs).join(scores, "doc_id").select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return score_texts(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                    "base_score", "score", "bits_per_byte")

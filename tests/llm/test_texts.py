@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpus import SCHEMA, documents, words
 from rainledger.llm.decontamination import benchmark_leaks, tile
 from rainledger.llm.language_id import identify_languages, learn_profiles
-from rainledger.llm.language_model import fit_tree, learn_tree, score_texts, string_scores, word_baseline
+from rainledger.llm.language_model import DEPTH, decision_chances, fit_levels, score_texts
 from rainledger.llm.mixing import mix_sources
 from rainledger.llm.personal_data import find_personal_data, redacted, span_list
 
@@ -56,29 +56,51 @@ def test_benchmark_leaks_in_any_order_and_no_others(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 7, 1.0), (2, 7, 1.0), (6, 7, 1.0)]
 
 
-def test_chances_of_all_next_bytes_add_up_to_one(spark):
-    levels = learn_tree(spark.createDataFrame(documents(), SCHEMA).select("text"))
-    context = int.from_bytes(b"nibal", "big")
-    every = np.array([(context << 8) | byte for byte in range(256)], dtype=np.uint64)
-    assert math.isclose((10 ** string_scores(levels, every)).sum(), 1, rel_tol=1e-6)
+def context_strings(text):
+    """Every byte of a text and its end, each below its five bytes of context, nearest first."""
+    data = b"\xfe" * DEPTH + (text or "").lower().encode() + b"\xff"
+    return [int.from_bytes(data[i - DEPTH:i][::-1] + data[i:i + 1], "big") for i in range(DEPTH, len(data))]
 
 
-def test_trained_texts_score_higher_and_odd_rows_get_a_score(spark):
-    docs = spark.createDataFrame(documents(), SCHEMA)
-    rows = score_texts(docs, learn_tree(docs.where("doc_id < 13"))).collect()
-    assert len(rows) == len(documents())
-    assert all(r.score < 0 for r in rows)
+def whole_tree(texts):
+    codes, counts = np.unique(np.array([c for t in texts for c in context_strings(t)], dtype=np.uint64), return_counts=True)
+    return fit_levels(codes, counts, range(DEPTH + 1))[0]
+
+
+def test_chances_of_all_next_bytes_add_up_to_one():
+    levels = whole_tree(row[1] for row in documents())
+    for context in (b"nibal", b"\xfe" * 5, b"zzzzz"):
+        every = np.array([int.from_bytes(context + bytes([byte]), "big") for byte in range(256)], dtype=np.uint64)
+        chances = decision_chances(levels, range(DEPTH + 1), every)
+        assert math.isclose(np.where(np.isnan(chances), 0.5, chances).prod(axis=1).sum(), 1, rel_tol=1e-9)
+
+
+def test_scores_equal_those_of_one_whole_tree(spark, monkeypatch):
+    monkeypatch.setattr("rainledger.llm.language_model._BUCKET_STRINGS", 500)
+    monkeypatch.setattr("rainledger.llm.language_model._BLOCK_BYTES", 2000)
+    docs = spark.createDataFrame(documents(), SCHEMA).withColumn("training", F.expr("doc_id < 13"))
+    levels = whole_tree(row[1] for row in documents() if row[0] is not None and row[0] < 13)
+
+    def score(text):
+        chances = decision_chances(levels, range(DEPTH + 1), np.array(context_strings(text), dtype=np.uint64))
+        return round(float(np.log10(np.where(np.isnan(chances), 0.5, chances)).sum()), 6)
+
+    rows = score_texts(docs).collect()
+    assert sorted((str(r.doc_id), round(r.score, 6)) for r in rows) == sorted((str(row[0]), score(row[1])) for row in documents())
     bits = {r.doc_id: r.bits_per_byte for r in rows}
     assert bits[10] < 2 < bits[19]
-    none = learn_tree(docs.where("false"))
-    assert {r.n_bytes: round(r.bits_per_byte, 6) for r in score_texts(docs.where("doc_id = 16"), none).collect()} == {3: 8.0}
-    assert len(fit_tree(np.zeros(0, np.uint64), np.zeros(0, np.int64))[0].keys) == 0
 
 
-def test_word_baseline_counts(spark):
+def test_scores_without_training_texts_or_rows(spark):
+    docs = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string").withColumn("training", F.lit(False))
+    assert {r.n_bytes: round(r.bits_per_byte, 6) for r in score_texts(docs).collect()} == {3: 8.0, 0: 8.0}
+    assert score_texts(docs.where("false")).collect() == []
+
+
+def test_unigram_baseline_counts(spark):
     rows = [(1, "A b a", True), (2, "a c", False), (3, None, True)]
-    found = {r.doc_id: r for r in word_baseline(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
-    # Training words: a twice, b once and two ends, so N = 5 and V = 3.
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    # Training tokens: a twice, b once and two ends, so N = 5 and V = 3.
     assert (found[2].n_tokens, found[2].n_known, found[2].train_tokens) == (3, 2, 5)
     assert math.isclose(found[2].base_score, sum(math.log10((c + 1) / 9) for c in (2, 0, 2)))
 
