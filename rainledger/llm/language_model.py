@@ -6,7 +6,7 @@ weighs all depths: a context either predicts by itself or leaves it to the longe
 it, in proportion to how well each would have coded the training texts.
 
 The tree holds every string of the training texts and is never in one place. Texts are dealt into
-blocks of a few megabytes. Each block asks once for each distinct string in it. Strings that share
+blocks of some megabytes. Each block asks once for each distinct string in it. Strings that share
 their nearest three bytes of context form a subtree, which one task weighs; only the top of the
 tree, with contexts of up to two bytes, is weighed in one piece. The answers go back to the blocks,
 where each text adds up its own. The word counts of the unigram baseline travel the same way.
@@ -28,11 +28,16 @@ from rainledger.llm.tables import written
 DEPTH = 5
 # Deepest contexts of the tree's top. It has at most 2**24 strings, however long the texts.
 TOP = 2
+_BELOW = range(TOP + 1, DEPTH + 1)
 # Bytes that UTF-8 never has: the end of a text, and what stands before its start.
 _END, _BEFORE = 0xFF, 0xFE
 # Bytes of text in a block, and strings weighed together, about.
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 32_000_000
 _BUCKET_STRINGS = 100_000
+# Codes of a block that are held before equal ones are merged.
+_MERGE_AT = 2_000_000
+# Marks the code of a word; strings have 48 bits.
+_WORD = np.uint64(1 << 63)
 
 
 class Level(NamedTuple):
@@ -133,45 +138,51 @@ def decision_chances(levels: list[Level], depths: range, codes: np.ndarray, long
     return chances
 
 
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all strings and of all words, each with the texts they stand in."""
+    strings, owner = _strings(column)
+    text = blocks.words_of(column, lower=True)
+    words = blocks.fingerprints(text.data, text.starts, text.ends) | _WORD
+    return strings, owner, words, np.repeat(np.arange(len(column)), np.diff(text.firsts))
+
+
 def _questions(block: pa.Table) -> pa.Table:
     """Distinct strings and words of one block of texts, with their counts in its training texts."""
-    codes, counts = {False: [], True: []}, {False: [], True: []}
+    codes, counts = [], []
     for part in blocks.blocks(block.to_batches()):
         for training in (True, False):
             column = part.filter(pc.equal(part.column("training"), training)).column("text")
             if len(column):
-                text = blocks.words_of(column, lower=True)
-                for word, found in ((False, _strings(column)[0]), (True, blocks.fingerprints(text.data, text.starts, text.ends))):
+                strings, _, words, _ = _codes(column)
+                for found in (strings, words):
                     code, count = np.unique(found, return_counts=True)
-                    codes[word].append(code)
-                    counts[word].append(count * training)
-    merged = {word: _merged(codes[word], counts[word]) for word in codes}
-    sizes = [len(merged[word][0]) for word in (False, True)]
-    return pa.table({
-        "block": np.full(sum(sizes), block.column("block")[0].as_py()), "word": np.repeat([False, True], sizes),
-        "code": np.concatenate([merged[False][0], merged[True][0]]).view(np.int64),
-        "n": np.concatenate([merged[False][1], merged[True][1]])})
-
-
-def _weigh_subtrees(bucket: pa.Table) -> pa.Table:
-    """Decision chances of all strings in whole subtrees, and the log probabilities of the subtrees."""
+                    codes.append(code)
+                    counts.append(count * training)
+        if sum(map(len, codes)) > _MERGE_AT:
+            code, count = _merged(codes, counts)
+            codes, counts = [code], [count]
+    code, count = _merged(codes, counts)
+    return pa.table({"block": np.full(len(code), block.column("block")[0].as_py()), "code": code.view(np.int64), "n": count})
+
+
+def _subtrees(bucket: pa.Table) -> tuple[np.ndarray, list[Level], tuple[np.ndarray, np.ndarray]]:
     codes, counts = bucket.column("code").to_numpy().view(np.uint64), bucket.column("n").to_numpy()
-    depths = range(TOP + 1, DEPTH + 1)
-    levels, (parents, logs) = fit_levels(codes[counts > 0], counts[counts > 0], depths)
-    chances = decision_chances(levels, depths, codes)
-    return pa.table({"codes": pa.array([codes.view(np.int64)]), "chances": pa.array([chances.tobytes()], pa.binary()),
-                     "parents": pa.array([parents.view(np.int64)], pa.list_(pa.int64())), "logs": pa.array([logs], pa.list_(pa.float64()))})
+    return codes, *fit_levels(codes[counts > 0], counts[counts > 0], _BELOW)
+
+
+def _subtree_logs(bucket: pa.Table) -> pa.Table:
+    """Log probabilities of the subtrees, by key of the level above them."""
+    _, _, (keys, logs) = _subtrees(bucket)
+    return pa.table({"key": keys.view(np.int64), "log": logs.astype(float)})
 
 
 def _string_scores(top):
-    def run(batches):
-        levels = [Level(*level) for level in top.value]
-        for batch in batches:
-            for codes, longer in zip(batch.column("codes"), batch.column("chances")):
-                codes = codes.values.to_numpy()
-                chances = decision_chances(levels, range(TOP + 1), codes.view(np.uint64), np.frombuffer(longer.as_py()).reshape(-1, 8))
-                scores = np.log10(np.where(np.isnan(chances), 0.5, chances)).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(scores)], names=["code", "value"])
+    def run(bucket: pa.Table) -> pa.Table:
+        codes, levels, _ = _subtrees(bucket)
+        longer = decision_chances(levels, _BELOW, codes)
+        chances = decision_chances([Level(*level) for level in top.value], range(TOP + 1), codes, longer)
+        scores = np.log10(np.where(np.isnan(chances), 0.5, chances)).sum(axis=1)
+        return pa.table({"code": codes.view(np.int64), "value": scores})
     return run
 
 
@@ -180,42 +191,34 @@ def weigh_strings(strings: DataFrame) -> DataFrame:
 
     ``strings`` has code, one row each, and n: its count in the training texts, which may be 0.
     """
-    buckets = strings.count() // _BUCKET_STRINGS + 1
     nearest = F.shiftright("code", 8 * (DEPTH - TOP))
-    subtrees = written(
-        strings.withColumn("bucket", F.pmod(F.xxhash64(nearest), F.lit(buckets))).groupBy("bucket").applyInArrow(
-            _weigh_subtrees, "codes array<long>, chances binary, parents array<long>, logs array<double>"), "subtrees")
-    below = (subtrees.select(F.explode(F.arrays_zip("parents", "logs")).alias("s"))
-             .groupBy(F.col("s.parents").alias("key")).agg(F.sum("s.logs").alias("log")).toPandas())
+    buckets = strings.withColumn("bucket", F.pmod(F.xxhash64(nearest), F.lit(strings.count() // _BUCKET_STRINGS + 1))).groupBy("bucket")
+    below = buckets.applyInArrow(_subtree_logs, "key long, log double").groupBy("key").agg(F.sum("log").alias("log")).toPandas()
     far = (1 << 8 * (DEPTH + 1 - TOP)) - (1 << 8)
     short = (strings.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(~far)).alias("code"))
              .agg(F.sum("n").alias("n")).toPandas())
     levels, _ = fit_levels(short["code"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(np.int64), range(TOP + 1),
                            (below["key"].to_numpy(np.int64).view(np.uint64), below["log"].to_numpy(float)))
     top = strings.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
-    return subtrees.select("codes", "chances").mapInArrow(_string_scores(top), "code long, value double")
+    return buckets.applyInArrow(_string_scores(top), "code long, value double")
 
 
 def _add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Sums over the strings and words of each text of one block."""
-    word = answers.column("word")
-    known = {w: (rows.column("code").combine_chunks(), rows.column("value").to_numpy())
-             for w in (False, True) for rows in [answers.filter(pc.equal(word, w))]}
-
-    def values(w: bool, codes: np.ndarray) -> np.ndarray:
-        return known[w][1][pc.index_in(pa.array(codes.view(np.int64)), value_set=known[w][0]).to_numpy()]
-
+    asked, values = answers.column("code").combine_chunks(), answers.column("value").to_numpy()
     found = []
     for part in blocks.blocks(texts.to_batches()):
-        codes, owner = _strings(part.column("text"))
-        text = blocks.words_of(part.column("text"), lower=True)
-        counts = values(True, blocks.fingerprints(text.data, text.starts, text.ends)) if len(text.starts) else np.zeros(0)
-        of_word = np.repeat(np.arange(len(part)), np.diff(text.firsts))
-        sums = [np.bincount(of_word, weights=w, minlength=len(part)) for w in (counts > 0, np.log10(counts + 1))]
+        strings, owner, words, of_word = _codes(part.column("text"))
+        at = pc.index_in(pa.array(np.concatenate([strings, words]).view(np.int64)), value_set=asked).to_numpy()
+        scores, counts = values[at[:len(strings)]], values[at[len(strings):]]
+
+        def total(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(owners, weights=weights, minlength=len(part))
+
         found.append(pa.table({
-            "doc_id": part.column("doc_id"), "n_bytes": np.bincount(owner, minlength=len(part)) - 1, "words": np.diff(text.firsts),
-            "known": sums[0].astype(np.int64), "logs": sums[1].astype(float),
-            "score": np.bincount(owner, weights=values(False, codes), minlength=len(part)).astype(float)}))
+            "doc_id": part.column("doc_id"), "n_bytes": total(owner) - 1, "words": total(of_word),
+            "known": total(of_word[counts > 0]), "logs": total(of_word, np.log10(counts + 1)).astype(float),
+            "score": total(owner, scores).astype(float)}))
     return pa.concat_tables(found)
 
 
@@ -236,14 +239,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size, ends = docs.agg(F.sum(F.octet_length("text") + 1), F.count_if("training")).first()
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit((size or 0) // _BLOCK_BYTES + 1)).alias("block")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("training", F.lit(False)).alias("training"), block)
-    asked = written(texts.groupBy("block").applyInArrow(_questions, "block long, word boolean, code long, n long"), "questions")
-    counts = written(asked.groupBy("word", "code").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("word").select("code", F.col("n").cast("double").alias("value"), F.lit(True).alias("word"))
-    answers = words.unionByName(weigh_strings(counts.where("not word").select("code", "n")).withColumn("word", F.lit(False)))
-    answers = asked.select("block", "word", "code").join(answers, ["word", "code"])
+    asked = written(texts.groupBy("block").applyInArrow(_questions, "block long, code long, n long"), "questions")
+    counts = written(asked.groupBy("code").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("code < 0")
+    answers = asked.select("block", "code").join(
+        weigh_strings(counts.where("code >= 0")).unionByName(words.select("code", F.col("n").cast("double").alias("value"))), "code")
     sums = texts.drop("training").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _add_up, f"doc_id {kind}, n_bytes long, words long, known long, logs double, score double")
-    trained, vocabulary = counts.where("word and n > 0").agg(F.sum("n"), F.count("*")).first()
+    trained, vocabulary = words.where("n > 0").agg(F.sum("n"), F.count("*")).first()
     trained, vocabulary = (trained or 0) + ends, vocabulary + (ends > 0)
     return sums.select(
         "doc_id", "n_bytes", "score", (-F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
