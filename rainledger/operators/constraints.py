@@ -79,25 +79,27 @@ def foreign_key_violations(tables: dict[str, DataFrame], referencing=PRODUCT_REF
 
 
 def check_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking a value or length rule, counted per table, rule and site."""
-    parts = []
+    """Rows breaking a value or length rule, counted per table, rule and site.
+
+    All rules of a table are counted in one pass. A null comparison is not a violation, as a SQL
+    CHECK treats it.
+    """
+    rules: dict[str, dict[str, F.Column]] = {}
     for name, rule, column, allowed in ALLOWED_VALUES:
-        bad = ~F.lower(F.col(column)).isin([a.lower() for a in allowed])
-        parts.append(_count_rule(tables[name], name, rule, bad))
+        rules.setdefault(name, {})[rule] = ~F.lower(F.col(column)).isin([a.lower() for a in allowed])
     for name, rule, column, limit in MAX_LENGTHS:
-        parts.append(_count_rule(tables[name], name, rule, F.char_length(F.col(column)) > limit))
+        rules.setdefault(name, {})[rule] = F.char_length(F.col(column)) > limit
     for name, rule, column, minimum in MINIMUMS:
-        parts.append(_count_rule(tables[name], name, rule, F.col(column) < minimum))
+        rules.setdefault(name, {})[rule] = F.col(column) < minimum
+    parts = []
+    for name, broken in rules.items():
+        counts = [F.struct(F.lit(rule).alias("rule"), F.count_if(bad).alias("violations")) for rule, bad in broken.items()]
+        parts.append(tables[name].groupBy("site").agg(F.array(*counts).alias("counts"))
+                     .select("site", F.inline("counts")).where("violations > 0")
+                     .select(F.lit(name).alias("table_name"), "rule", "site", "violations"))
     return _union_all(parts)
 
 
-def _count_rule(df: DataFrame, name: str, rule: str, broken: F.Column) -> DataFrame:
-    # A null comparison is not a violation, as a SQL CHECK treats it.
-    return (df.where(F.coalesce(broken, F.lit(False)))
-            .groupBy("site").agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "site", "violations"))
-
-
 def delete_products(tables: dict[str, DataFrame], products: DataFrame) -> dict[str, DataFrame]:
     """Each table without rows naming a deleted (site, product_id), as cascading deletes do."""
     doomed = products.select("site", "product_id").distinct()

@@ -89,6 +89,20 @@ def site_demand(routed: DataFrame) -> DataFrame:
             .agg(F.least(F.sum(F.col("amount").cast("decimal(38,0)")), F.lit(_LARGEST)).cast("bigint").alias("amount")))
 
 
+def id_claims(demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let one order at most of those that share a transaction id be accepted.
+
+    A shared id acts as one more product, in stock once, that each of its orders demands. Returns
+    those rows of demand and of stock; their site name starts with a character that no site has.
+    """
+    claims = demand.select("order_key", "position", "transaction_id").distinct()
+    shared = claims.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("transaction_id")
+    product = [F.concat(F.lit("\0"), F.col("transaction_id")).alias("site"), F.lit(0).cast("bigint").alias("product_id")]
+    return (claims.join(shared, "transaction_id", "left_semi").select(
+                "order_key", "position", *product, F.lit(1).cast("bigint").alias("amount")),
+            shared.select(*product, F.lit(1).alias("inventory")))
+
+
 def line_flags(routed: DataFrame, stock: DataFrame, holds: DataFrame) -> DataFrame:
     """Per order (``order_key``): which line-level failure reasons apply.
 

@@ -113,14 +113,22 @@ class OrderRun:
 
     @cached_property
     def admission(self) -> admission.AdmissionResult:
-        return admission.admit_in_rounds(self.eligible_demand, self.stock, self.max_rounds)
+        claims, single = orders.id_claims(self.eligible_demand)
+        columns = ["order_key", "position", "site", "product_id", "amount"]
+        return admission.admit_in_rounds(self.eligible_demand.select(*columns).unionByName(claims.select(*columns)),
+                                         self.stock.unionByName(single), self.max_rounds)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """transaction_id, order_key, status, reason: one row per order file."""
         decisions = self.admission.decisions
-        joined = self.reasons.join(decisions, "order_key", "left")
-        reason = F.when(F.col("reason").isNotNull(), F.col("reason")) \
+        positions = self.index.select("order_key", "position")
+        joined = self.reasons.join(positions, "order_key").join(decisions, "order_key", "left")
+        applied = (joined.where("accepted").groupBy("transaction_id").agg(F.min("position").alias("applied_at")))
+        joined = joined.join(applied, "transaction_id", "left")
+        # Once an order is applied, every later file with its id is, whatever else is wrong with it.
+        reason = F.when(F.col("position") > F.col("applied_at"), F.lit(orders.REASON_ALREADY_APPLIED)) \
+            .when(F.col("reason").isNotNull(), F.col("reason")) \
             .when(F.col("accepted") == F.lit(False), F.lit(orders.REASON_INSUFFICIENT_STOCK))
         ok = reason.isNull() | (reason == F.lit(orders.REASON_ALREADY_APPLIED))
         status = F.when(ok, F.lit(orders.STATUS_SUCCEEDED)).otherwise(F.lit(orders.STATUS_FAILED))
@@ -174,7 +182,8 @@ class OrderRun:
         orders, the part accepted, and the eligible orders and those turned away for stock."""
         rejected = (self.outcomes.where(F.col("reason") == orders.REASON_INSUFFICIENT_STOCK)
                     .select("order_key", F.lit(True).alias("turned_away")))
-        demand = self.eligible_demand.join(rejected, "order_key", "left")
+        applied = self.outcomes.where(F.col("reason") == orders.REASON_ALREADY_APPLIED).select("order_key")
+        demand = self.eligible_demand.join(applied, "order_key", "left_anti").join(rejected, "order_key", "left")
         accepted = self.accepted_demand.select("order_key", "site", "product_id", F.lit(True).alias("taken"))
         marked = demand.join(accepted, ["order_key", "site", "product_id"], "left")
         per_product = marked.groupBy("site", "product_id").agg(

@@ -98,6 +98,7 @@ def run_orders_detailed(files, category_sites, stock_rows, ledger_rows, hold_row
                     before[(name, k[0], k[1])] = left[k]
                     left[k] -= amt
                     accepted.append((tid, name, k[0], k[1], amt))
+                    applied.add(tid)
         status = "succeeded" if reason in (None, "already_applied") else "failed"
         outcomes[name] = (tid, status, reason)
     return {"outcomes": outcomes, "accepted": accepted, "closing": left, "before": before,

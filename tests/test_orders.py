@@ -79,6 +79,26 @@ def test_worked_case_outcomes(spark):
     assert audit[("T11", "s2", 1, 2)] == (1, 0)
 
 
+def test_files_that_share_a_transaction_id_are_applied_once(spark):
+    # Names differ in their extensions alone. Sorted, .CSV comes before .Csv and .csv.
+    order, too_much, broken = HEADER + "1,1,1\n", HEADER + "1,1,99\n", HEADER + "x\n"
+    contents = {"A1": (order, order, order), "A2": (too_much, order, broken), "A3": (broken, order, too_much),
+                "A4": (HEADER, order, HEADER), "A5": (order, HEADER + "2,1,1\n", HEADER + "9,1,1\n"), "A6": (too_much, too_much, HEADER)}
+    files = [(name + ending, text) for name, texts in contents.items() for ending, text in zip((".CSV", ".Csv", ".csv"), texts)]
+    run = OrderRun(case_tables(spark, files))
+    tables = [[tuple(r) for r in t.collect()] for t in (run.tables.category_sites, run.tables.stock_levels,
+                                                        run.tables.ledger, run.tables.holds)]
+    outcomes, accepted, closing = brute_orders.run_orders(files, *tables)
+    got = {r.order_key: (r.transaction_id, r.status, r.reason) for r in run.outcomes.collect()}
+    assert got == outcomes
+    assert {k: r for k, (_, _, r) in got.items() if k.startswith("A1")} == {
+        "A1.CSV": None, "A1.Csv": "already_applied", "A1.csv": "already_applied"}
+    assert {(r.site, r.product_id): r.inventory for r in run.closing_inventory().collect()} == closing
+    ledger = [(r.transaction_id, r.site, r.product_id) for r in run.ledger_after().collect()]
+    assert sorted(ledger) == sorted((tid, site, product) for tid, _, site, product, _ in accepted)
+    assert len(set(ledger)) == len(ledger)
+
+
 def test_rerun_applies_nothing_twice(spark):
     first = OrderRun(case_tables(spark))
     ledger = [tuple(r) for r in first.ledger_after().collect()]
