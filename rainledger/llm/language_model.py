@@ -34,6 +34,8 @@ _END, _BEFORE = 0xFF, 0xFE
 # Bytes of text in a block, and strings weighed together, about.
 _BLOCK_BYTES = 32_000_000
 _BUCKET_STRINGS = 100_000
+# Bytes of text that are coded at a time.
+_PART_BYTES = 1 << 20
 # Codes of a block that are held before equal ones are merged.
 _MERGE_AT = 2_000_000
 # Marks the code of a word; strings have 48 bits.
@@ -149,7 +151,7 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def _questions(block: pa.Table) -> pa.Table:
     """Distinct strings and words of one block of texts, with their counts in its training texts."""
     codes, counts = [], []
-    for part in blocks.blocks(block.to_batches()):
+    for part in blocks.blocks(block.to_batches(), size=_PART_BYTES):
         for training in (True, False):
             column = part.filter(pc.equal(part.column("training"), training)).column("text")
             if len(column):
@@ -207,7 +209,7 @@ def _add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Sums over the strings and words of each text of one block."""
     asked, values = answers.column("code").combine_chunks(), answers.column("value").to_numpy()
     found = []
-    for part in blocks.blocks(texts.to_batches()):
+    for part in blocks.blocks(texts.to_batches(), size=_PART_BYTES):
         strings, owner, words, of_word = _codes(part.column("text"))
         at = pc.index_in(pa.array(np.concatenate([strings, words]).view(np.int64)), value_set=asked).to_numpy()
         scores, counts = values[at[:len(strings)]], values[at[len(strings):]]
