@@ -62,13 +62,6 @@ def _strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[coded], np.repeat(np.arange(len(column)), np.diff(bounds) - DEPTH)
 
 
-def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    all_codes, all_counts = np.concatenate(codes), np.concatenate(counts)
-    order = np.argsort(all_codes)
-    heads = np.flatnonzero(np.diff(all_codes[order], prepend=~all_codes[order[:1]]))
-    return all_codes[order][heads], np.add.reduceat(all_counts[order], heads)
-
-
 def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes of all lists, and the sums of their counts."""
     merged, at = np.unique(np.concatenate(codes), return_inverse=True)
