@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
-from rainledger.llm.repeats import Method, Units, covered, earlier_spans, groups_of, repeated_codes, with_spans
+from rainledger.llm.repeats import Method, Units, covered, earlier_spans, groups_of, minimisers, repeated_codes, with_spans
 
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 8
@@ -80,10 +80,40 @@ def refine_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     return live[asked[live]], number[asked[live]]
 
 
+def _may_repeat(data: np.ndarray, starts: np.ndarray, smallest: np.ndarray, length: int) -> np.ndarray:
+    """Of the windows at ``starts``, all that repeat and few others.
+
+    A window reaches far beyond its minimiser on one side at least. Equal windows agree there, so
+    comparing that side of each minimiser rules out most windows, many at a time.
+    """
+    eight, half = _eight_bytes(data), (length - ANCHOR_BYTES) // 2
+    smallest = smallest[starts]
+    heads = np.flatnonzero(np.diff(smallest, prepend=~smallest[:1]))
+    first, count = starts[heads], np.diff(heads, append=len(starts))
+    places = (smallest[heads] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    # Of the windows of one minimiser, the first reach far before it and the others far behind it.
+    early = np.clip(places - half - first + 1, 0, count)
+    firsts, counts = np.stack([first, first + early], axis=1), np.stack([early, count - early], axis=1)
+    for k, side in enumerate((-half, 0)):
+        codes = np.zeros(len(places), dtype=np.uint64)
+        for offset in [*range(0, half, 8), half]:
+            at = np.clip(places + side + offset, 0, len(eight) - 1)
+            codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + eight[at]
+        shared = np.zeros(len(codes), dtype=bool)
+        shared[repeated_codes(blocks.mix(codes))[0]] = True
+        counts[~shared, k] = 0
+    return blocks.ranges(firsts.ravel(), counts.ravel())
+
+
 def _repeated(length: int):
-    def find(units: Units) -> tuple[np.ndarray, np.ndarray]:
+    def find(units: Units, smallest: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         windows = np.maximum(np.diff(units.firsts) - length + 1, 0)
-        return refine_buckets(units.data, blocks.ranges(units.firsts[:-1], windows), length)
+        starts = blocks.ranges(units.firsts[:-1], windows)
+        if not len(starts):
+            return starts, starts
+        if smallest is None:
+            smallest = minimisers(_anchors(units), length - ANCHOR_BYTES + 1)
+        return refine_buckets(units.data, _may_repeat(units.data, starts, smallest, length), length)
     return find
 
 

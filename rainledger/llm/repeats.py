@@ -41,8 +41,8 @@ class Method(NamedTuple):
 
     ``cut`` turns a text column into units; ``cut_packed`` does so for packed strings. ``anchors``
     gives a code for the ``anchor`` units from each unit on. ``repeated`` gives the windows that
-    occur more than once and a group number for each. A window may only follow one of another
-    document if ``other_document`` is set.
+    occur more than once and a group number for each; it is told the ``minimisers`` where they are
+    known. A window may only follow one of another document if ``other_document`` is set.
     """
 
     length: int
@@ -50,7 +50,7 @@ class Method(NamedTuple):
     cut: Callable[[pa.Array], Units]
     cut_packed: Callable[[np.ndarray, np.ndarray], Units]
     anchors: Callable[[Units], np.ndarray]
-    repeated: Callable[[Units], tuple[np.ndarray, np.ndarray]]
+    repeated: Callable[[Units, np.ndarray | None], tuple[np.ndarray, np.ndarray]]
     other_document: bool
 
 
@@ -98,6 +98,15 @@ def _window_minima(anchors: np.ndarray, width: int) -> np.ndarray:
     return anchors
 
 
+def minimisers(anchors: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` anchors from each unit on: half its code, then its place.
+
+    Of equal ones the first counts, so equal windows have theirs at the same distance.
+    """
+    high = np.uint64(0xFFFFFFFF << 32)
+    return _window_minima((anchors & high) | np.arange(len(anchors), dtype=np.uint64), width)
+
+
 def _runs(windows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each run of consecutive ones with equal keys."""
     breaks = np.diff(windows, prepend=-2) != 1
@@ -123,7 +132,8 @@ def _deal(method: Method, buckets: int):
             ids = block.column("doc_id").to_numpy()
             owner = np.repeat(np.arange(len(block)), sizes)
             place = np.arange(len(owner)) - units.firsts[owner]
-            at, group = method.repeated(units)
+            smallest = minimisers(method.anchors(units), method.length - method.anchor + 1)
+            at, group = method.repeated(units, smallest)
             at = np.sort(_later(at, group, ids[owner[at]], place[at], method.other_document))
             first, count = _runs(at, owner[at])
             spans = _span_batch(ids[owner[at[first]]], place[at[first]], count, method.length)
@@ -134,7 +144,7 @@ def _deal(method: Method, buckets: int):
             windows = np.flatnonzero(fresh)
             if not len(windows):
                 continue
-            minima = _window_minima(method.anchors(units), method.length - method.anchor + 1)[windows]
+            minima = smallest[windows] >> np.uint64(32)
             first, count = _runs(windows, owner[windows], minima)
             bucket = (blocks.mix(minima[first]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -184,7 +194,7 @@ def _compare(method: Method):
         if runs:
             ids, first, lengths = np.concatenate(runs, axis=1)
             units = method.cut_packed(np.concatenate(strings), lengths)
-            at, group = method.repeated(units)
+            at, group = method.repeated(units, None)
             owner = np.searchsorted(units.firsts, at, "right") - 1
             at = np.sort(_later(at, group, ids[owner], first[owner] + at - units.firsts[owner], method.other_document))
             owner = np.searchsorted(units.firsts, at, "right") - 1

@@ -45,7 +45,7 @@ def _anchors(units: Units) -> np.ndarray:
 
 
 def _repeated(length: int):
-    def find(units: Units) -> tuple[np.ndarray, np.ndarray]:
+    def find(units: Units, _: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Windows that occur more than once. Two independent 64-bit codes must agree."""
         words = _word_codes(units)
         codes = blocks.sequence_codes(words, length)
