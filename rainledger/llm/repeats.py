@@ -123,7 +123,7 @@ def _span_batch(docs: np.ndarray, firsts: np.ndarray, windows: np.ndarray, lengt
 def _deal(method: Method, buckets: int):
     """Pack each block's windows by bucket; windows that occur earlier in the block go as spans."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=3)
+        codec = pa.Codec("zstd", compression_level=7)
         for block in blocks.blocks(batches):
             units = method.cut(block.column("text"))
             sizes = np.diff(units.firsts)
