@@ -21,6 +21,8 @@ from rainledger.llm import blocks
 
 # Bytes of text whose windows meet in one bucket, about.
 BUCKET_BYTES = 1_500_000
+# Packed strings that a task holds back, so that those of one bucket are compressed together.
+_HELD_BYTES = 32_000_000
 _SPANS = "doc_id long, first long, units long"
 
 
@@ -123,7 +125,9 @@ def _span_batch(docs: np.ndarray, firsts: np.ndarray, windows: np.ndarray, lengt
 def _deal(method: Method, buckets: int):
     """Pack each block's windows by bucket; windows that occur earlier in the block go as spans."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=7)
+        codec = pa.Codec("zstd", compression_level=3)
+        held: dict[int, list[tuple]] = {}
+        size = 0
         for block in blocks.blocks(batches):
             units = method.cut(block.column("text"))
             sizes = np.diff(units.firsts)
@@ -154,11 +158,23 @@ def _deal(method: Method, buckets: int):
             packed = units.data[blocks.ranges(units.starts[first], lengths)]
             edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
             for a, b in zip(edges, edges[1:]):
-                runs = {"doc_id": ids[owner[first[a:b]]], "first": place[first[a:b]], "bytes": lengths[a:b]}
-                yield _row(int(bucket[a]), packed[ends[a]:ends[b]], runs, codec)
+                held.setdefault(int(bucket[a]), []).append(
+                    (ids[owner[first[a:b]]], place[first[a:b]], lengths[a:b], packed[ends[a]:ends[b]]))
+            size += len(packed)
+            if size > _HELD_BYTES:
+                yield from _rows(held, codec)
+                held, size = {}, 0
+        yield from _rows(held, codec)
     return run
 
 
+def _rows(held: dict[int, list[tuple]], codec: pa.Codec) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with all runs that are held for it."""
+    for bucket, pieces in held.items():
+        ids, firsts, lengths, packed = (np.concatenate(column) for column in zip(*pieces))
+        yield _row(bucket, packed, {"doc_id": ids, "first": firsts, "bytes": lengths}, codec)
+
+
 def _row(bucket: int, packed: np.ndarray | None, runs: dict, codec: pa.Codec) -> pa.RecordBatch:
     ids, *others = (np.asarray(column, dtype=np.int64) for column in runs.values())
     numbers = np.concatenate([np.diff(ids, prepend=0), *others])
