@@ -108,15 +108,6 @@ def distinct_payloads(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "value").distinct()
 
 
-def partition_by_keys(obs: DataFrame, keys=("country", "station_id", "year")) -> DataFrame:
-    """Co-locate rows by ``keys`` without changing them.
-
-    Not used by the rollups: aggregating first lets the map-side combine shrink the data
-    before any shuffle, which a raw-row repartition would defeat.
-    """
-    return obs.repartition(*keys)
-
-
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose eight decoded fields are all null, with the payload kept as text."""
     with_text = messages.withColumn("payload", payload_text(F.col("value")))
