@@ -37,7 +37,9 @@ BASE_KINDS = [
 ]
 # Matches of these kinds count if their score, raised by context, reaches ``LEAST_SCORE``.
 MORE_KINDS = [
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b", "", 0.7,
+    # Only the first four characters are matched. The group looks ahead over all that can belong to the
+    # number and one character more; ``_account`` finds where in it the number ends.
+    Kind("iban", r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?s:.)?))[A-Z0-9]{4}", "", 0.7,
          "iban|bank|account|transfer"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, "ssn|social|security|id"),
 ]
@@ -45,6 +47,14 @@ LEAST_SCORE = 0.5
 CONTEXT_BONUS = 0.25
 CONTEXT_CHARS = 40
 
+# Characters of an account number by country (ISO 13616).
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+LEAST_IBAN, MOST_IBAN = 15, 34
+
 
 def luhn(digits: Column) -> Column:
     """Whether a string of digits passes the Luhn check."""
@@ -61,6 +71,25 @@ def mod97(account: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97) == 1
 
 
+def _account(ahead: Column) -> Column:
+    """The account number that ``ahead`` starts with, blanks included, or null.
+
+    It ends with a word, has its country's length and passes its check. For a country that
+    ``IBAN_LENGTHS`` lacks, the longest such start counts.
+    """
+    lengths = F.create_map(*(F.lit(x) for pair in IBAN_LENGTHS.items() for x in pair))
+    wanted = F.try_element_at(lengths, F.substring(ahead, 1, 2))
+    ends = F.filter(F.sequence(F.lit(LEAST_IBAN), F.greatest(F.length(ahead), F.lit(LEAST_IBAN))),
+                    lambda end: F.substring(ahead, end, F.lit(2)).rlike(r"^[A-Z0-9]\b"))
+
+    def fits(start: Column) -> Column:
+        account = F.regexp_replace(start, " ", "")
+        right = F.length(account).between(F.coalesce(wanted, F.lit(LEAST_IBAN)), F.coalesce(wanted, F.lit(MOST_IBAN)))
+        return F.when(right, mod97(account)).otherwise(False)
+
+    return F.try_element_at(F.filter(F.transform(ends, lambda end: F.substring(ahead, F.lit(1), end)), fits), F.lit(-1))
+
+
 def _valid(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     if kind == "ip":
@@ -69,25 +98,29 @@ def _valid(kind: str, match: Column) -> Column:
         return F.when(F.length(digits).between(12, 19), luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(9, 15)
-    if kind == "iban":
-        account = F.regexp_replace(match, " ", "")
-        return F.when(F.length(account).between(15, 34), mod97(account)).otherwise(False)
     return F.lit(True)
 
 
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed matches of one kind: start, rank, end, kind, score; start and end count characters."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    values = matches
+    if kind.name == "iban":
+        values = F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)), _account)
     # The text between matches gives their places: one more piece than there are matches.
-    steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
+    steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
+    first = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"),
+                     F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
 
     def step(done: Column, now: Column) -> Column:
         start = done["at"] + F.length(now["gap"])
-        end = start + F.coalesce(F.length(now["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), now["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(_confirmed(now["match"]), F.concat(done["found"], F.array(span)))
-                        .otherwise(done["found"]).alias("found"))
+        end = start + F.length(now["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), now["value"].alias("match"))
+        # A value may reach over later matches, which then don't count.
+        counts = _confirmed(now["value"]) & (start >= done["free"])
+        return F.struct((start + F.coalesce(F.length(now["match"]), F.lit(0))).alias("at"),
+                        F.when(counts, end).otherwise(done["free"]).alias("free"),
+                        F.when(counts, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
 
     def _confirmed(match: Column) -> Column:
         return match.isNotNull() & _valid(kind.name, match)

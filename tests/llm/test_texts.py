@@ -39,6 +39,21 @@ def test_personal_data_is_found_checked_and_redacted(spark):
     assert (rows[3].clean, rows[4].clean) == (None, "")
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up and sample account numbers that merely pass their checksums.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947",
+                "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00"]
+    accounts += [account.replace(" ", "") for account in accounts]
+    after = ["", " Please pay", " I paid", " 2024", " BIC", " 2024 ABCD 1234 EFGH", ", thanks", " DE89 3704 0044 0532 0130 00"]
+    texts = [f"é AB12 3456 {account}{end}" for account in accounts for end in after]
+    # No number: a letter more, a digit changed, and a country's number at another country's length.
+    texts += ["BE68539007547034x", "BE68539007547034_", "BE68 5390 0754 7035 Please", "BE68539007547034A", "AB12 " * 20_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in find_personal_data(rows).collect()}
+    wanted = [[account, *([end[1:]] if end.startswith(" DE") else [])] for account in accounts for end in after]
+    assert [found[i] for i in range(len(texts))] == [*wanted, [], [], [], [], []]
+
+
 def test_tiles_cover_reordered_passages():
     item = np.arange(1, 31)
     text = np.concatenate([item[15:], [99, 98], item[:15]])
