@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
+from rainledger.llm.tables import written
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 1000
 # Labelled documents that profiles are learnt from, about, for each language.
 SAMPLE_PER_LANGUAGE = 4000
-# Languages that get a profile at most: the most frequent ones.
-MOST_LANGUAGES = 500
 
 _CODE_BITS, _COUNT_BITS = 24, 20
 # A to Z lower-cased; bytes of letters beyond ASCII stand for themselves; all others separate words.
@@ -67,12 +66,12 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> di
     """Profile of each language: its ``PROFILE_LENGTH`` most frequent n-grams, by rank.
 
     ``labelled`` has doc_id, text and lang. About ``sample`` documents of each language are used,
-    chosen by a hash of doc_id, so reruns agree. Rows without text or lang are ignored, and so are
-    languages beyond the ``MOST_LANGUAGES`` most frequent.
+    chosen by a hash of doc_id, so reruns agree. Rows without text or lang are ignored.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    totals = labelled.groupBy("lang").agg(F.count("*").alias("total")).orderBy(F.desc("total"), "lang")
-    chosen = (labelled.join(F.broadcast(totals.limit(MOST_LANGUAGES)), "lang")
+    # Once written, the totals have a known size, so Spark shuffles the texts only if they are many.
+    totals = written(labelled.groupBy("lang").agg(F.count("*").alias("total")), "language_totals")
+    chosen = (labelled.join(totals, "lang")
               .where(f"pmod(xxhash64(doc_id), 1000000) * total < {sample} * 1000000L")
               .select("lang", "text"))
     counts = (chosen.mapInArrow(_labelled_counts, "lang string, code long, n long")

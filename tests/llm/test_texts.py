@@ -26,6 +26,16 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(spark.createDataFrame(documents(), SCHEMA), {}).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_every_language_gets_a_profile(spark):
+    # Made-up languages: each has words of its own.
+    rows = [(i, " ".join(words(i, 8)), f"x{i}") for i in range(700)]
+    docs = spark.createDataFrame([*rows, *((i + 1000, *row[1:]) for i, row in enumerate(rows[:600]))], "doc_id long, text string, lang string")
+    profiles = learn_profiles(docs)
+    assert set(profiles) == {lang for _, _, lang in rows}
+    found = identify_languages(docs.where("doc_id between 600 and 699"), profiles).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: f"x{i}" for i in range(600, 700)}
+
+
 def test_personal_data_is_found_checked_and_redacted(spark):
     # All of these are made up: addresses, and numbers that merely pass their checksums.
     text = "é write to a.b@c.example.org, pay by card 4111 1111 1111 1111 or DE89 3704 0044 0532 0130 00, call +49 30 1234567 at 10.0.0.1"
