@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.llm.decontamination import benchmark_leaks
-from rainledger.llm.language_id import UNDETERMINED, identify_languages, learn_profiles
+from rainledger.llm.language_id import UNDETERMINED, identify_languages, learn_profiles, lettered
 from rainledger.llm.mixing import mix_sources, quality_weights
 from rainledger.llm.near_duplicates import near_duplicates
 from rainledger.llm.personal_data import find_personal_data, redacted
@@ -28,25 +28,43 @@ LEAST_LANGUAGE_SCORE = 0.3
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key``: the doc_id or, for those without one, a code of the text above all usual ids."""
+    code = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("key", F.coalesce("doc_id", code))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keyed documents with the key as their doc_id."""
+    return docs.drop("doc_id").withColumnRenamed("key", "doc_id")
+
+
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language. Those without a lang get the predicted one."""
-    found = identify_languages(docs, learn_profiles(docs))
-    found = found.groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("lang_pred"), F.max("score").alias("score"))
+    """Documents in a known language. Those without a lang get the predicted one.
+
+    If no document has a lang, no language is known, and all texts with a letter stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(lettered(F.col("text"))).select(*COLUMNS)
+    found = identify_languages(docs, profiles, COLUMNS)
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return (docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    docs = _keyed(docs)
+    dropped = near_duplicates(_by_key(docs)).where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(dropped, "key", "left_anti").select(*COLUMNS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    docs = _keyed(docs)
+    leaks = benchmark_leaks(_by_key(docs), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(leaks, "key", "left_anti").select(*COLUMNS)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,9 +77,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of the training mix, with ``taken``: how many of their words it uses."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    taken = (mix_sources(docs, quality_weights(labels)).where("taken > 0")
-             .groupBy("doc_id").agg(F.max("taken").alias("taken")))
-    return docs.join(taken, "doc_id").select(*COLUMNS, "taken")
+    docs = _keyed(docs)
+    taken = (mix_sources(_by_key(docs), quality_weights(labels)).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("key")).agg(F.max("taken").alias("taken")))
+    return docs.join(taken, "key").select(*COLUMNS, "taken")
 
 
 STAGES = [

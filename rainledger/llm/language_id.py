@@ -7,11 +7,11 @@ profile lacks adds the profile's length. The language at the smallest total dist
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
@@ -84,7 +84,12 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> di
     return profiles
 
 
-def _identify(profiles: dict[str, list[int]]):
+def lettered(text: Column) -> Column:
+    """Whether a text has a letter; a null one has none."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
+def _identify(profiles: dict[str, list[int]], keep: Sequence[str]):
     names = np.array(list(profiles), dtype=object)
     tables = []
     for codes in profiles.values():
@@ -110,25 +115,26 @@ def _identify(profiles: dict[str, list[int]]):
             best = distances.argmin(axis=0)
             worst = np.maximum(np.bincount(texts, minlength=len(block)), 1) * PROFILE_LENGTH
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in block.schema.names if c != "text"),
-                 pa.array(names[best], pa.string()), pa.array(1 - distances.min(axis=0) / worst)],
-                names=[*(c for c in block.schema.names if c != "text"), "lang_pred", "score"])
+                [*(block.column(c) for c in keep), pa.array(names[best], pa.string()),
+                 pa.array(1 - distances.min(axis=0) / worst)],
+                names=[*keep, "lang_pred", "score"])
     return run
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """Predicted language of every document: doc_id, lang_pred, score.
+def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Predicted language of every document: the columns ``keep`` of ``docs``, lang_pred, score.
 
     Only the whole text is looked at. The score is 1 for n-grams ranked exactly as in the profile
     and 0 if the profile has none of them. A null text, one without a letter, or any text if there
     are no profiles gives ``und`` and 0. Ties go to the first language by name. Repeated rows give
     repeated results.
     """
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"),
-                       F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("worded"))
     if not profiles:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    kind = dict(rows.dtypes)["doc_id"]
-    found = rows.mapInArrow(_identify(profiles), f"doc_id {kind}, worded boolean, lang_pred string, score double")
-    return found.select("doc_id", F.when(F.col("worded"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    rows = docs.select(*(c for c in keep if c != "text"), F.col("text").cast("string").alias("text"),
+                       lettered(F.col("text")).alias("worded"))
+    kinds = dict(rows.dtypes)
+    found = rows.mapInArrow(_identify(profiles, [*keep, "worded"]), ", ".join(
+        [*(f"{c} {kinds[c]}" for c in keep), "worded boolean, lang_pred string, score double"]))
+    return found.select(*keep, F.when(F.col("worded"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(F.col("worded"), F.col("score")).otherwise(0.0).alias("score"))
