@@ -53,10 +53,14 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
+    """One document of each near-duplicate group: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays: the last in the order of ``COLUMNS``, nulls first.
+    """
     docs = _keyed(docs)
     dropped = near_duplicates(_by_key(docs)).where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
-    return docs.join(dropped, "key", "left_anti").select(*COLUMNS)
+    single = docs.groupBy("key").agg(F.max(F.struct(*COLUMNS)).alias("row"))
+    return single.join(dropped, "key", "left_anti").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_documents_without_id_get_a_language(spark):
     text = " ".join(words(200, 40))
     docs = spark.createDataFrame([(1, text, "en", "a", 0), (None, text, None, "a", 0)], SCHEMA)
     assert [(r.text, r.lang) for r in corpus_pipeline.language(spark, docs, "").collect()] == [(text, "en")] * 2
+
+
+def test_repeated_documents_reach_the_mix_once(spark, scratch_dir):
+    first, second, third = (" ".join(words(300 + i, 40)) for i in range(3))
+    docs = [(1, first, "en", "a", 0), (1, first, "en", "a", 0), (1, first, "en", "b", 0), (2, second, "en", "a", 0),
+            (3, first, "en", "a", 0), (None, third, "en", "a", 0), (None, third, "en", "a", 0)]
+    rows = mixed(spark, scratch_dir, docs)
+    assert sorted((str(r.doc_id), r.text, r.source) for r in rows) == [("1", first, "b"), ("2", second, "a"), ("None", third, "a")]
