@@ -23,7 +23,8 @@ from rainledger.llm.personal_data import find_personal_data, redacted
 from rainledger.llm.tables import written
 
 # A text whose n-grams match its best profile less than this is in none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.3
+# Texts in known languages hardly ever score less, most in unknown ones do.
+LEAST_LANGUAGE_SCORE = 0.4
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 

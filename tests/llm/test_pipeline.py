@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from corpus import words
+from rainledger.llm.language_id import identify_languages, learn_profiles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +35,15 @@ def test_repeated_documents_reach_the_mix_once(spark, scratch_dir):
             (3, first, "en", "a", 0), (None, third, "en", "a", 0), (None, third, "en", "a", 0)]
     rows = mixed(spark, scratch_dir, docs)
     assert sorted((str(r.doc_id), r.text, r.source) for r in rows) == [("1", first, "b"), ("2", second, "a"), ("None", third, "a")]
+
+
+def test_the_score_limit_parts_known_from_unknown_languages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    profiles = learn_profiles(docs)
+    passing = f"score >= {corpus_pipeline.LEAST_LANGUAGE_SCORE}"
+    worded = identify_languages(docs, profiles).where("lang_pred <> 'und'")
+    assert worded.where(passing).count() == worded.count()
+    for left_out in profiles:
+        others = {lang: profile for lang, profile in profiles.items() if lang != left_out}
+        texts = docs.where(docs.lang == left_out)
+        assert identify_languages(texts, others).where(passing).count() < 0.1 * texts.count()
