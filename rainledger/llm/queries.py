@@ -12,7 +12,9 @@ from rainledger.llm.language_model import score_texts
 from rainledger.llm.mixing import mix_sources, quality_weights
 from rainledger.llm.near_duplicates import near_duplicates
 from rainledger.llm.nearest import highest_products, integer_vectors
+from rainledger.llm.overlap_join import jaccard_components
 from rainledger.llm.personal_data import base_spans, count_kinds, find_personal_data, span_list
+from rainledger.llm.resampling import resample
 from rainledger.llm.word_windows import remove_repeated_words
 
 
@@ -73,3 +75,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     return score_texts(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                                     "base_score", "score", "bits_per_byte")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document towards the benchmark's word use, and a draw of 5 in 100."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by a Jaccard similarity of 0.85 or more of their four-word shingles."""
+    return jaccard_components(_table(spark, folder, "documents"), words=4, percent=85)
