@@ -229,30 +229,18 @@ def predict(rows: DataFrame, features, model) -> F.Column:
     return expr
 
 
-def fit_glm_mllib(assembled: DataFrame, reg_param: float):
-    """The same model fitted with MLlib's GeneralizedLinearRegression (Gaussian, identity)."""
-    from pyspark.ml.regression import GeneralizedLinearRegression
-    glr = GeneralizedLinearRegression(family="gaussian", link="identity", regParam=reg_param,
-                                      featuresCol="features", labelCol="label")
-    return glr.fit(assembled)
+def station_year_gaps(rows: DataFrame, stations: DataFrame, station_year: DataFrame) -> DataFrame:
+    """Station-years without a training row, for every located station and every year of ``rows``.
 
-
-def cross_validate_mllib(assembled_train: DataFrame, reg_params=REG_PARAMS, folds: int = NUM_FOLDS,
-                         fold_col: str = "fold", parallelism: int = 3):
-    """MLlib's own cross-validation of the same model, on rows with ``features``, ``label``
-    and a ``fold`` column (0 to k-1): returns the refit model and the mean RMSE per penalty.
-
-    Each fit scans the training rows, so this costs one pass per fold, penalty and refit;
-    ``cross_validate`` gets the same scores from one aggregation.
+    ``rows`` has training rows, ``stations`` distinct parsed stations, ``station_year`` the rollup.
+    Returns the key columns, ``yea`` and ``total_count``, 0 where nothing was observed. The years
+    are the only thing collected: there are no more of them than calendar years.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.regression import GeneralizedLinearRegression
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    glr = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol="features", labelCol="label")
-    grid = ParamGridBuilder().addGrid(glr.regParam, [float(r) for r in reg_params]).build()
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
-    cv = CrossValidator(estimator=glr, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism)
-    model = cv.fit(assembled_train.withColumn(fold_col, F.col(fold_col).cast("int")))
-    return model, list(zip([float(r) for r in reg_params], model.avgMetrics))
+    years = [row.year for row in rows.select("year").distinct().orderBy("year").collect()]
+    located = stations.dropna(subset=["station_id", "latitude", "longitude", "elevation"]).select(
+        "station_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("elevation").alias("ele"))
+    grid = located.distinct().withColumn("year", F.explode(F.array(*map(F.lit, years)).cast("array<int>")))
+    counts = station_year.select("station_id", "year", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                                 F.col("elevation").alias("ele"), "total_count")
+    return (grid.join(rows.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").join(counts, KEY_COLUMNS, "left")
+            .select(*KEY_COLUMNS, F.col("year").cast("double").alias("yea"), F.coalesce("total_count", F.lit(0)).cast("bigint").alias("total_count")))

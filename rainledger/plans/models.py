@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainledger.operators import regression as R
-from rainledger.plans.weather import station_year_table
+from rainledger.plans.weather import load_stations, station_year_table
 from rainledger.session import cut_lineage
 
 
@@ -100,6 +100,28 @@ def feature_set_rmse_comparison(spark: SparkSession, base_dir: str) -> DataFrame
     return spark.createDataFrame(out, "feature_set string, reg_param double, test_rmse double, train_rows bigint, test_rows bigint")
 
 
+def fill_station_year_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated mean precipitation of station-years with too few observations to train on.
+
+    The model is the feature set with the lowest held-out error at its chosen penalty, refit on all
+    training rows. Without training rows that determine a model there are no estimates.
+    """
+    station_year = cut_lineage(station_year_table(spark, base_dir))
+    rows = R.training_rows(station_year)
+    sm = R.collect_split_moments(cut_lineage(R.split_train_test(rows)))
+    tuned = [(R.rmse(sub.test, model), name, features, lam) for name, features, _, lam, model, sub in _tuned(sm) if model is not None]
+    # With too few rows to test on, the first feature set that can be fitted serves.
+    tuned.sort(key=lambda found: float("inf") if found[0] is None else found[0])
+    for _, name, features, lam in tuned[:1]:
+        total = R.moments_from_row(R.moment_table(rows, []).first(), len(R.FEATURES))
+        model = R.fit(total.select([R.FEATURES.index(f) for f in features]), lam)
+        gaps = R.station_year_gaps(rows, load_stations(spark, base_dir), station_year)
+        return gaps.select(*R.KEY_COLUMNS, "total_count", R.predict(gaps, features, model).alias("estimate"),
+                           F.lit(name).alias("feature_set"), F.lit(float(lam)).alias("reg_param"))
+    return spark.createDataFrame([], "station_id string, year int, lat double, lon double, ele double, total_count bigint, "
+                                     "estimate double, feature_set string, reg_param double")
+
+
 # SQL statement of the training rows, for DuckDB over the station-year statement.
 def _training_rows_sql() -> str:
     from rainledger.plans.weather import STATION_YEAR_FINAL_SQL

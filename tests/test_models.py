@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mllib_models import cross_validate_mllib, fit_glm_mllib
 from rainledger.operators import regression as R
 from rainledger.plans import models
 
@@ -46,7 +47,7 @@ def test_closed_form_matches_mllib(spark, lam):
     idx = [R.FEATURES.index(f) for f in features]
     m = R.moments_from_row(R.moment_table(rows, []).collect()[0], 4).select(idx)
     intercept, beta = R.fit(m, lam)
-    model = R.fit_glm_mllib(R.assemble_features(rows, features), lam)
+    model = fit_glm_mllib(R.assemble_features(rows, features), lam)
     assert math.isclose(intercept, model.intercept, rel_tol=1e-6, abs_tol=1e-6)
     assert np.allclose(beta, model.coefficients.toArray(), rtol=1e-6, atol=1e-8)
 
@@ -121,8 +122,34 @@ def test_moment_cross_validation_equals_mllib_cross_validator(spark):
     split = R.split_train_test(synthetic_rows(spark, n=160, noise=4.0, seed=11))
     train = split.where(F.col("split") == "train")
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(train).select("features", "label", "fold")
-    _, mllib_scores = R.cross_validate_mllib(assembled)
+    _, mllib_scores = cross_validate_mllib(assembled)
     idx = [R.FEATURES.index(f) for f in features]
     ours = R.cross_validate(R.collect_split_moments(split).select(idx))
     for (lam_a, a), (lam_b, b) in zip(ours, mllib_scores):
         assert lam_a == lam_b and math.isclose(a, b, rel_tol=1e-6)
+
+
+def test_gaps_are_filled_with_the_published_coefficients(spark, sf001):
+    rows = models.training_rows(spark, sf001).collect()
+    terms = {(r.feature_set, r.reg_param, r.term): r.coefficient for r in models.fit_glm_coefficients(spark, sf001).collect()}
+    errors = {r.feature_set: (r.test_rmse, r.reg_param) for r in models.feature_set_rmse_comparison(spark, sf001).collect()}
+    best = min(errors, key=lambda name: errors[name][0])
+    keys = {tuple(r[c] for c in R.KEY_COLUMNS) for r in rows}
+    places = {tuple(r) for r in models.load_stations(spark, sf001).collect() if None not in tuple(r)}
+    counts = {(r.station_id, r.year, r.latitude, r.longitude, r.elevation): r.total_count
+              for r in models.station_year_table(spark, sf001).collect()}
+    found = models.fill_station_year_gaps(spark, sf001).collect()
+    expected = {(s, y, *where) for s, *where in places for y in {r.year for r in rows}} - keys
+    assert {tuple(r[c] for c in R.KEY_COLUMNS) for r in found} == expected and len(found) == len(expected)
+    for r in found:
+        assert (r.feature_set, r.reg_param) == (best, errors[best][1])
+        assert r.total_count == counts.get(tuple(r[c] for c in R.KEY_COLUMNS), 0)
+        at = {"lat": r.lat, "lon": r.lon, "ele": r.ele, "yea": float(r.year)}
+        estimate = sum(c * at.get(term, 1.0) for (name, lam, term), c in terms.items() if (name, lam) == (best, r.reg_param))
+        assert math.isclose(r.estimate, estimate, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_no_training_rows_leave_no_estimates(spark, scratch_dir, sf0001):
+    spark.read.parquet(f"{sf0001}/weather_messages.parquet").limit(0).write.parquet(f"{scratch_dir}/weather_messages.parquet")
+    spark.read.parquet(f"{sf0001}/station_lines.parquet").write.parquet(f"{scratch_dir}/station_lines.parquet")
+    assert models.fill_station_year_gaps(spark, scratch_dir).collect() == []
