@@ -29,6 +29,11 @@ def year_of_yyyymmdd(date: Column) -> Column:
     return F.when(in_range, F.year(parsed))
 
 
+def utc_date(timestamp: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def country_of(station_id: Column) -> Column:
     """Country code: the first two characters of the station id, exactly as given."""
     return F.substring(station_id, 1, 2)

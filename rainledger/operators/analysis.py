@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.scalars import band_from, band_label, country_of, year_of_yyyymmdd
-from rainledger.operators.observations import PRECIPITATION, decode_observations, is_undecodable
+from rainledger.functions.scalars import band_from, band_label, country_of, utc_date, year_of_yyyymmdd
+from rainledger.operators.observations import PRECIPITATION, decode_observations, is_undecodable, payload_digest
 
 # Countries and first year of the per-country series.
 SERIES_COUNTRIES = ("CA", "TZ")
@@ -134,16 +134,15 @@ def station_relocations(stations: DataFrame) -> DataFrame:
 def resent_messages(messages: DataFrame, variable: str = PRECIPITATION) -> DataFrame:
     """Per topic: payloads delivered more than once, and the extra copies the rollups count.
 
-    Messages are grouped by their payload bytes first (a map-side combine, so a payload sent
-    many times is one row per task), and only distinct payloads are decoded. Tombstones are
-    left out. ``extra_kept`` counts extra copies of unflagged readings of ``variable``.
+    Messages are decoded where they are read and grouped by a SHA-256 of their payload, so no
+    payload is shuffled. Tombstones are left out. ``extra_kept`` counts extra copies of unflagged readings of ``variable``.
     """
-    copies = (messages.where(F.col("value").isNotNull())
-              .groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies")))
-    decoded = decode_observations(copies, keep=("topic", "copies"))
-    kept = F.coalesce((F.col("variable") == F.lit(variable)) & F.col("q_flag").isNull(), F.lit(False))
-    extra = F.col("copies") - 1
-    return decoded.groupBy("topic").agg(
+    digests = messages.where(F.col("value").isNotNull()).withColumn("digest", payload_digest())
+    reading = F.coalesce((F.col("variable") == F.lit(variable)) & F.col("q_flag").isNull(), F.lit(False))
+    copies = (decode_observations(digests, keep=("topic", "digest")).select("topic", "digest", reading.alias("kept"))
+              .groupBy("topic", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("kept").alias("kept")))
+    kept, extra = F.col("kept"), F.col("copies") - 1
+    return copies.groupBy("topic").agg(
         F.count(F.lit(1)).alias("payloads"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("resent_payloads"),
         F.sum(extra).cast("bigint").alias("extra_copies"),
@@ -186,3 +185,28 @@ def observation_days(obs: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("readings"),
         F.count("date").alias("observation_days"),
         F.sum(F.col("n") - 1).cast("bigint").alias("repeated_readings"))
+
+
+def late_observations(kept: DataFrame, days: int = 1) -> DataFrame:
+    """Per batch of broker time: kept readings, and those whose country and year an earlier
+    batch already held, so that a final published after that batch has missed them.
+
+    ``kept`` has ``timestamp``, ``country``, ``year`` and ``value``. A batch is ``days`` UTC days
+    long, counted from 1970, and named by its first day. Readings are summed per batch, country
+    and year before anything is compared; null countries and years are groups like others.
+    """
+    day = F.unix_date(utc_date(F.col("timestamp")))
+    batch = F.date_from_unix_date(day - F.pmod(day, F.lit(days)))
+    groups = kept.groupBy(batch.alias("batch_date"), "country", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("n_values"), F.sum("value").alias("total"))
+    first = F.min("batch_date").over(Window.partitionBy("country", "year"))
+    groups = groups.withColumn("late", F.col("batch_date") > first)
+
+    def late(column: str) -> F.Column:
+        return F.sum(F.when(F.col("late"), F.col(column)))
+
+    return groups.groupBy("batch_date").agg(
+        F.sum("n").cast("bigint").alias("observations"),
+        F.coalesce(late("n"), F.lit(0)).cast("bigint").alias("late_observations"),
+        F.coalesce(late("n_values"), F.lit(0)).cast("bigint").alias("late_count"),
+        late("total").cast("bigint").alias("late_sum"))

@@ -88,24 +88,30 @@ def derive_keys(obs: DataFrame) -> DataFrame:
     return obs.withColumns({"year": year_of_yyyymmdd(F.col("date")), "country": country_of(F.col("station_id"))})
 
 
-def kept_precipitation(messages: DataFrame, variable: str = PRECIPITATION) -> DataFrame:
+def payload_digest() -> F.Column:
+    """SHA-256 of the payload bytes: 32 bytes that stand for the payload in a shuffle."""
+    return F.unhex(F.sha2("value", 256))
+
+
+def kept_precipitation(messages: DataFrame, variable: str = PRECIPITATION, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded, unflagged readings of ``variable`` with their year and country.
 
-    Only the fields the rollups need are kept, so the decode projects early.
+    Only the fields the rollups need and the ``keep`` columns of the messages are kept, so the
+    decode projects early.
     """
-    obs = decode_observations(messages, keep=())
+    obs = decode_observations(messages, keep=keep)
     obs = filter_quality(filter_variable(obs, variable))
-    return derive_keys(obs).select("country", "station_id", "year", "value")
+    return derive_keys(obs).select(*keep, "country", "station_id", "year", "value")
 
 
-def distinct_payloads(messages: DataFrame) -> DataFrame:
-    """One message per topic and payload bytes, for counting each resent payload once.
+def distinct_precipitation(messages: DataFrame, variable: str = PRECIPITATION) -> DataFrame:
+    """``kept_precipitation`` with each payload of a topic counted once, however often it was sent.
 
-    Rows of one group carry the same payload, so which copy is kept does not change any
-    decoded field. The distinct runs a partial aggregation before its shuffle, so a payload
-    sent many times is one row per task before it moves.
+    Rows with one digest are equal in every field, so copies are told apart by the digest and the
+    few decoded fields alone; a partial distinct leaves one copy per task before the shuffle.
     """
-    return messages.select("topic", "value").distinct()
+    digests = messages.where(F.col("value").isNotNull()).withColumn("digest", payload_digest())
+    return kept_precipitation(digests, variable, keep=("topic", "digest")).distinct().drop("topic", "digest")
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import analysis, observations, rollups
+from rainledger.operators import analysis, neighbours, observations, rollups
 from rainledger.session import cut_lineage, new_run_dir
 from rainledger.sources.messages import read_messages
 from rainledger.sources.stations import distinct_stations, parse_station_lines as parse_lines
@@ -108,6 +108,23 @@ def country_precipitation_series(spark: SparkSession, base_dir: str) -> DataFram
     return analysis.country_series(country_year_table(spark, base_dir))
 
 
+def select_country(spark: SparkSession, base_dir: str, country: str = "CA", since: int = analysis.SERIES_SINCE) -> DataFrame:
+    """One country's annual series since a year, in year order and without the country column."""
+    series = analysis.select_country(country_year_table(spark, base_dir), country)
+    return analysis.filter_since(series, since).orderBy("year")
+
+
+def neighbour_station_check(spark: SparkSession, base_dir: str, kilometres: float = neighbours.NEIGHBOUR_KM) -> DataFrame:
+    """Each station-year's mean precipitation beside that of stations nearby, to find faulty stations."""
+    return neighbours.compare_with_neighbours(cut_lineage(station_year_table(spark, base_dir)), kilometres)
+
+
+def late_observation_report(spark: SparkSession, base_dir: str, days: int = 1) -> DataFrame:
+    """Per batch of broker time, kept readings that an earlier final of their country and year missed."""
+    kept = observations.kept_precipitation(read_messages(spark, base_dir), keep=("timestamp",))
+    return analysis.late_observations(kept, days)
+
+
 def unmatched_station_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept readings per station id that the station file does not list."""
     return analysis.unmatched_station_observations(kept_readings(spark, base_dir),
@@ -134,8 +151,8 @@ def station_relocations(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduplicated_station_year_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The station-year rollup with each payload counted once per topic, however often the
     broker delivered it (the plain rollup counts every copy)."""
-    messages = observations.distinct_payloads(read_messages(spark, base_dir))
-    return rollups.station_year_rollup(observations.kept_precipitation(messages), load_stations(spark, base_dir))
+    readings = observations.distinct_precipitation(read_messages(spark, base_dir))
+    return rollups.station_year_rollup(readings, load_stations(spark, base_dir))
 
 
 def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,3 +398,31 @@ SELECT country, station_id, year, CAST(sum(n) AS BIGINT) AS readings, count(date
        CAST(sum(n - 1) AS BIGINT) AS repeated_readings
 FROM per_date GROUP BY country, station_id, year
 """
+
+SELECTED_COUNTRY_SQL = f"""
+SELECT year, total_sum, total_count, avg_value FROM ({COUNTRY_YEAR_FINAL_SQL}) WHERE country = 'CA' AND year >= 1990
+"""
+
+NEIGHBOUR_STATIONS_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({STATION_YEAR_FINAL_SQL})
+  WHERE year IS NOT NULL AND avg_value IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)
+SELECT a.station_id, a.year, a.latitude, a.longitude, a.elevation, a.avg_value,
+       count(b.station_id) AS neighbours, avg(b.avg_value) AS neighbour_avg
+FROM r a LEFT JOIN r b ON a.year = b.year AND a.station_id <> b.station_id
+ AND 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+   + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 200
+GROUP BY ALL
+"""
+
+LATE_OBSERVATIONS_SQL = f"""
+WITH k AS (
+  SELECT CAST(m.timestamp AS DATE) AS batch_date, substring(station_id, 1, 2) AS country, {_YEAR_SQL} AS year, d.value
+  FROM ({_DECODED_SUBSCRIBED}) d JOIN weather_messages m USING (topic, "partition", "offset")
+  WHERE variable = 'PRCP' AND q_flag IS NULL
+), f AS (SELECT *, batch_date > min(batch_date) OVER (PARTITION BY country, year) AS late FROM k)
+SELECT batch_date, count(*) AS observations, count(*) FILTER (WHERE late) AS late_observations,
+       count(value) FILTER (WHERE late) AS late_count, CAST(sum(value) FILTER (WHERE late) AS BIGINT) AS late_sum
+FROM f GROUP BY batch_date
+"""

@@ -25,6 +25,9 @@ CASES = [
     (W.deduplicated_station_year_rollup, W.DEDUPLICATED_STATION_YEAR_SQL),
     (W.rollup_reconciliation, W.ROLLUP_RECONCILIATION_SQL),
     (W.station_year_observation_days, W.OBSERVATION_DAYS_SQL),
+    (W.select_country, W.SELECTED_COUNTRY_SQL),
+    (W.neighbour_station_check, W.NEIGHBOUR_STATIONS_SQL),
+    (W.late_observation_report, W.LATE_OBSERVATIONS_SQL),
 ]
 
 
