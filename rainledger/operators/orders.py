@@ -26,7 +26,8 @@ REASON_INSUFFICIENT_STOCK = "insufficient_stock"
 ELIGIBILITY_REASONS = (REASON_ALREADY_APPLIED, REASON_MALFORMED, REASON_UNKNOWN_CATEGORY,
                        REASON_INVALID_AMOUNT, REASON_DUPLICATE_LINE, REASON_UNKNOWN_PRODUCT, REASON_HELD)
 
-_LARGEST = 2**63 - 1
+# Amounts beyond 64 bits count as this.
+LARGEST_AMOUNT = 2**63 - 1
 
 STATUS_SUCCEEDED = "succeeded"
 STATUS_FAILED = "failed"
@@ -86,7 +87,7 @@ def site_demand(routed: DataFrame) -> DataFrame:
     """
     return (routed.where(F.col("site").isNotNull())
             .groupBy("order_key", "transaction_id", "site", "product_id")
-            .agg(F.least(F.sum(F.col("amount").cast("decimal(38,0)")), F.lit(_LARGEST)).cast("bigint").alias("amount")))
+            .agg(F.least(F.sum(F.col("amount").cast("decimal(38,0)")), F.lit(LARGEST_AMOUNT)).cast("bigint").alias("amount")))
 
 
 def id_claims(demand: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.ranking import global_rank, running_total_before
+from rainledger.functions.scalars import utc_date
 from rainledger.operators import admission, constraints, inventory, orders
 from rainledger.session import cut_lineage, new_run_dir
 from rainledger.sources import order_files
@@ -56,8 +57,8 @@ def constraint_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame
             for name in ("stock_levels", "ordered_products", "product_holds", "audit_log")}
 
 
-class OrderRun:
-    """One run of the order job: every order's outcome and the tables it produces."""
+class OrderDecisions:
+    """Every order file parsed, checked and admitted or turned away, in processing order."""
 
     def __init__(self, tables: OrderTables, logged_at: datetime.datetime | None = None,
                  max_rounds: int = admission.DEFAULT_MAX_ROUNDS):
@@ -115,8 +116,13 @@ class OrderRun:
     def admission(self) -> admission.AdmissionResult:
         claims, single = orders.id_claims(self.eligible_demand)
         columns = ["order_key", "position", "site", "product_id", "amount"]
-        return admission.admit_in_rounds(self.eligible_demand.select(*columns).unionByName(claims.select(*columns)),
-                                         self.stock.unionByName(single), self.max_rounds)
+        demand, stock = self.demand_and_stock()
+        return admission.admit_in_rounds(demand.select(*columns).unionByName(claims.select(*columns)),
+                                         stock.unionByName(single), self.max_rounds)
+
+    def demand_and_stock(self) -> tuple[DataFrame, DataFrame]:
+        """Demand of the eligible orders, and the stock that they draw on."""
+        return self.eligible_demand, self.stock
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -141,14 +147,17 @@ class OrderRun:
         return cut_lineage(self.eligible_demand.join(accepted, "order_key", "left_semi")
                            .select("transaction_id", "order_key", "position", "site", "product_id", "amount"))
 
-    # Produced tables -----------------------------------------------------------------
-    def closing_inventory(self) -> DataFrame:
-        return inventory.closing_stock(self.stock, self.accepted_demand)
-
     def ledger_after(self) -> DataFrame:
         ledger = inventory.append_ledger(self.tables.ledger, self.accepted_demand)
         return ledger.withColumn("amount", F.col("amount").cast("int"))  # no accepted amount exceeds its 32-bit stock
 
+
+class OrderRun(OrderDecisions):
+    """One run of the order job: every order's outcome and the tables it produces."""
+
+    def closing_inventory(self) -> DataFrame:
+        return inventory.closing_stock(self.stock, self.accepted_demand)
+
     def audit_rows(self) -> DataFrame:
         before = inventory.stock_before(self.accepted_demand, self.stock, max_rank=self.max_position)
         return inventory.audit_trail(before, self.logged_at)
@@ -179,7 +188,9 @@ class OrderRun:
 
     def demand_pressure(self) -> DataFrame:
         """Per stock product with eligible demand: opening stock, the demand of all eligible
-        orders, the part accepted, and the eligible orders and those turned away for stock."""
+        orders, the part accepted, and the eligible orders and those turned away for stock.
+
+        Demand beyond 64 bits counts as the largest 64-bit number."""
         rejected = (self.outcomes.where(F.col("reason") == orders.REASON_INSUFFICIENT_STOCK)
                     .select("order_key", F.lit(True).alias("turned_away")))
         applied = self.outcomes.where(F.col("reason") == orders.REASON_ALREADY_APPLIED).select("order_key")
@@ -187,12 +198,13 @@ class OrderRun:
         accepted = self.accepted_demand.select("order_key", "site", "product_id", F.lit(True).alias("taken"))
         marked = demand.join(accepted, ["order_key", "site", "product_id"], "left")
         per_product = marked.groupBy("site", "product_id").agg(
-            F.sum("amount").cast("bigint").alias("eligible_amount"),
+            F.sum(F.col("amount").cast("decimal(38,0)")).alias("eligible_amount"),
             F.sum(F.when(F.col("taken").isNotNull(), F.col("amount")).otherwise(0)).cast("bigint").alias("accepted_amount"),
             F.count(F.lit(1)).alias("eligible_orders"),
             F.count(F.when(F.col("turned_away").isNotNull(), 1)).alias("turned_away_orders"))
         return (per_product.join(self.stock, ["site", "product_id"], "inner")
-                .select("site", "product_id", F.col("inventory").alias("opening"), "eligible_amount",
+                .select("site", "product_id", F.col("inventory").alias("opening"),
+                        F.least("eligible_amount", F.lit(orders.LARGEST_AMOUNT)).cast("bigint").alias("eligible_amount"),
                         "accepted_amount", "eligible_orders", "turned_away_orders",
                         F.try_divide(F.col("eligible_amount").cast("double"), F.col("inventory").cast("double"))
                         .alias("demand_to_stock")))
@@ -219,6 +231,57 @@ class OrderRun:
         return paths
 
 
+class DailyOrderRun(OrderDecisions):
+    """Many days of orders in one run: every day restocks all sites, then takes that day's files.
+
+    ``tables.files`` also has ``arrived``. Restocking sets stock and never adds to it, so what a
+    restocked product has left in the evening is of no account in the morning: each day's stock of it
+    is a product of its own. All other stock carries over. So no day waits for the one before, and all
+    days are admitted together.
+    """
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """Order files with their day, by day and then by file name."""
+        days = self.tables.files.select(F.col("file_name").alias("order_key"), utc_date(F.col("arrived")).alias("order_date"))
+        turns = order_files.order_index(self.status).join(days, "order_key")
+        return global_rank(turns.withColumn("turn", F.struct("order_date", "order_key")), "turn").drop("turn")
+
+    @cached_property
+    def renewed(self) -> DataFrame:
+        """Products set to their target every morning, at the sites where no hold forbids it."""
+        restocked = inventory.restock(self.tables.category_sites, self.tables.stock_levels, self.tables.holds)
+        return cut_lineage(restocked.where(~F.col("blocked")))
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        """Stock after the first morning's restocking."""
+        return cut_lineage(orders.opening_stock(inventory.restocked_snapshot(self.tables.stock_levels, self.renewed)))
+
+    def demand_and_stock(self) -> tuple[DataFrame, DataFrame]:
+        keys = inventory.STOCK_KEYS
+        targets = self.renewed.select(*keys, F.col("inventory").alias("target"))
+        demand = (self.eligible_demand.join(self.index.select("order_key", "order_date"), "order_key").join(targets, keys, "left"))
+        # No site has such a name, as none starts with this character.
+        daily = F.concat(F.lit("\1"), F.col("order_date").cast("string"), F.lit(" "), F.col("site"))
+        demand = demand.withColumn("site", F.when(F.col("target").isNull(), F.col("site")).otherwise(daily))
+        shelves = demand.where(F.col("target").isNotNull()).select(*keys, F.col("target").alias("inventory")).distinct()
+        return demand, self.stock.unionByName(shelves)
+
+    def closing_inventory(self) -> DataFrame:
+        """Stock after the last day: of restocked products only that day's orders count."""
+        last = self.index.agg(F.max("order_date")).first()[0]
+        earlier = self.index.where(F.col("order_date") < F.lit(last)).select("order_key")
+        keys = inventory.STOCK_KEYS
+        renewed = self.accepted_demand.join(self.renewed.select(*keys), keys, "left_semi").join(earlier, "order_key", "left_anti")
+        others = self.accepted_demand.join(self.renewed.select(*keys), keys, "left_anti")
+        return inventory.closing_stock(self.stock, renewed.unionByName(others.select(*renewed.columns)))
+
+    def daily_outcomes(self) -> DataFrame:
+        return self.outcomes.join(self.index.select("order_key", "order_date"), "order_key").select(
+            "order_date", "order_key", "transaction_id", "status", "reason")
+
+
 # Schemas of the site tables an order run writes, for reading them back: a site name that
 # looks like a number must stay a string, which partition discovery alone would not ensure.
 SITE_TABLE_SCHEMAS = {
@@ -271,6 +334,17 @@ def rerun_order_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths2["order_outcomes"])
 
 
+def daily_order_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restock and process the order files day by day; writes the closing stock and the ledger,
+    and returns each order file's outcome with its day."""
+    tables = load_order_tables(spark, base_dir)
+    tables.files = read_table(spark, base_dir, "order_files", ["file_name", "content", "arrived"])
+    run, run_dir = DailyOrderRun(tables), new_run_dir(spark, "daily-orders")
+    publish(run.closing_inventory(), os.path.join(run_dir, "stock_levels"), ["site"])
+    publish(run.ledger_after(), os.path.join(run_dir, "ordered_products"), ["site"])
+    return publish(run.daily_outcomes(), os.path.join(run_dir, "order_outcomes"))
+
+
 def admit_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Demand of accepted orders, one row per order and site-product."""
     return _run(spark, base_dir).accepted_demand.select(
@@ -413,6 +487,11 @@ def restock_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return restocked.select("site", "product_id", "inventory", "changed")
 
 
+def audit_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock and ordered amounts rebuilt from logged statements, beside the stock and ledger tables."""
+    return inventory.reconcile_log(*(read_table(spark, base_dir, name) for name in ("audit_log", "stock_levels", "ordered_products")))
+
+
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key values held by more than one row, or with a null part, per site table."""
     return constraints.primary_key_violations(constraint_tables(spark, base_dir))

@@ -5,12 +5,13 @@ cascading delete and rerun against plain-Python versions."""
 import collections
 import datetime
 import os
+import re
 
 import pandas as pd
 import pytest
 
 import brute_orders
-from rainledger.operators import constraints
+from rainledger.operators import constraints, inventory
 from rainledger.plans import orders as O
 from rainledger.plans.orders import OrderRun, OrderTables
 
@@ -150,7 +151,6 @@ def test_rerun_keeps_ledger_and_stock(spark, case):
 
 
 def test_ledger_append_and_replay_are_idempotent(spark, case):
-    from rainledger.operators import inventory
     from rainledger.plans.orders import _candidate_demand
     base, run, _ = case
     once = run.ledger_after()
@@ -201,3 +201,88 @@ def test_demand_pressure_matches_the_serial_loop(case):
     got = {(r.site, r.product_id): (r.eligible_amount, r.accepted_amount, r.eligible_orders, r.turned_away_orders)
            for r in run.demand_pressure().collect()}
     assert got == {k: (eligible[k], accepted[k], orders[k], turned_away[k]) for k in eligible}
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_logged_statements_match_a_plain_loop(spark, which):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    log, stock, ledger = (spark.read.parquet(f"{base}/{t}.parquet").collect() for t in ("audit_log", "stock_levels", "ordered_products"))
+    rows = {}
+
+    def row(r):
+        return rows.setdefault((r.site, r.product_id), {"at": None, "logged": None, "stock": None, "log_sum": 0, "sum": 0})
+
+    for r in log:
+        relation, action, text = ((x or "").lower() for x in (r.relation, r.action, r.record))
+        found = (re.search(r"set\s+inventory\s*=\s*([+-]?\d+)", text) if action == "update"
+                 else re.search(r"values\s*\((?:.*,)?\s*([+-]?\d+)\s*\)", text) if action == "insert" else None)
+        if found and relation == "productsinventory":
+            if row(r)["at"] is None or r.row_id > row(r)["at"]:
+                row(r).update(at=r.row_id, logged=int(found[1]))
+        elif found and relation == "productsordered" and action == "insert":
+            row(r)["log_sum"] += int(found[1])
+    for r in stock:
+        row(r)["stock"] = max((x for x in (row(r)["stock"], r.inventory) if x is not None), default=None)
+    for r in ledger:
+        row(r)["sum"] += r.amount or 0
+    expected = {(*key, v["logged"], v["stock"], v["log_sum"], v["sum"]) for key, v in rows.items() if None not in key}
+    assert {tuple(r) for r in O.audit_log_reconciliation(spark, base).collect()} == expected
+
+
+def test_logged_values_take_any_spelling(spark):
+    # Made-up statements.
+    log = [(1, "s", 1, "PRODUCTSINVENTORY", "Update", "update x SET  inventory\n=-5 where productID = 9"),
+           (2, "s", 2, "ProductsInventory", "insert", "INSERT x values (2 , +41 ) -- set inventory = 3"),
+           (3, "s", 3, "ProductsOrdered", "insert", "insert x VALUES('T (1), 7', 3, 8)"),
+           (4, "s", 4, "ProductsOrdered", "insert", "insert x VALUES('T', 3, 8x)"),
+           (5, "s", 5, "ProductsOrdered", "insert", "insert x VALUES('T', 3, 99999999999999999999)"),
+           (6, "s", 6, "ProductsOrdered", "insert", "x " * 5000 + "VALUES (" + "1, " * 300 + "6)"), (7, "s", 7, None, None, None)]
+    table = spark.createDataFrame(log, "row_id long, site string, product_id long, relation string, action string, record string")
+    assert {(r.product_id, r.value) for r in inventory.logged_values(table).collect()} == {(1, -5), (2, 41), (3, 8), (6, 6)}
+
+
+def test_amounts_of_any_size_stop_no_run(spark, scratch_dir):
+    files = [("T1.csv", "categoryID,productID,amount\n1,1,2\n2,1,3000000000\n"), ("T2.csv", f"categoryID,productID,amount\n1,1,1\n2,1,{5 * 10**18}\n"),
+             ("T3.csv", f"categoryID,productID,amount\n1,1,{5 * 10**18}\n"), ("T4.csv", f"categoryID,productID,amount\n1,1,{5 * 10**18}\n"),
+             ("T5.csv", f"categoryID,productID,amount\n1,1,1\n2,1,{5 * 10**18}\n")]
+    tables = {"order_files": (files, "file_name string, content string"),
+              "category_sites": ([(1, "s1"), (2, "s2")], "category_id long, site string"),
+              "stock_levels": ([("s1", 1, 10), ("s2", 1, 4)], "site string, product_id long, inventory int"),
+              "ordered_products": ([("s1", t, 1, 2) for t in ("T1", "T2", "T5")], "site string, transaction_id string, product_id long, amount int"),
+              "product_holds": ([], "site string, transaction_id string, product_id long, lock_type string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    replayed = {(r.transaction_id, r.site, r.amount, r.inventory_after) for r in O.replay_pending_orders(spark, scratch_dir).collect()}
+    assert replayed == {("T1", "s2", 3 * 10**9, None), ("T2", "s2", 5 * 10**18, None), ("T5", "s2", 5 * 10**18, None)}
+    pressure = O.product_demand_pressure(spark, scratch_dir).collect()
+    assert [(r.site, r.eligible_amount, r.accepted_amount, r.turned_away_orders) for r in pressure] == [("s1", 2**63 - 1, 0, 2)]
+
+
+def _serial_days(base):
+    """Each day restocked and run on its own, from what the day before left."""
+    data, outcomes = _inputs(base), {}
+    arrived = pd.read_parquet(os.path.join(base, "order_files.parquet"), columns=["file_name", "arrived"])
+    days = dict(zip(arrived.file_name, arrived.arrived.dt.tz_convert("UTC").dt.date))
+    targets = {1: 48, **{product: 41 for product in range(2, 14)}}
+    blocked = {site for site, tid, product, _ in data["hold_rows"] if product in targets and tid not in (None, "restock-1")}
+    stock = brute_orders.opening_stock(data["stock_rows"])
+    for day in sorted(set(days.values())):
+        stock |= {(site, product): level for site in {s for _, s in data["category_sites"]} - blocked for product, level in targets.items()}
+        files = [f for f in data["files"] if days[f[0]] == day]
+        found, accepted, stock = brute_orders.run_orders(files, data["category_sites"], [(*k, v) for k, v in stock.items()],
+                                                         data["ledger_rows"], data["hold_rows"])
+        outcomes |= {key: (day, *outcome) for key, outcome in found.items()}
+        data["ledger_rows"] = data["ledger_rows"] + [(site, tid, product, amount) for tid, _, site, product, amount in accepted]
+    return outcomes, stock, data["ledger_rows"]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_days_in_one_run_equal_days_one_by_one(spark, which):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    outcomes, stock, ledger = _serial_days(base)
+    tables = O.load_order_tables(spark, base)
+    tables.files = spark.read.parquet(f"{base}/order_files.parquet")
+    run = O.DailyOrderRun(tables)
+    assert {r.order_key: (r.order_date, r.transaction_id, r.status, r.reason) for r in run.daily_outcomes().collect()} == outcomes
+    assert {(r.site, r.product_id): r.inventory for r in run.closing_inventory().collect()} == stock
+    assert collections.Counter(map(tuple, run.ledger_after().collect())) == collections.Counter(ledger)
