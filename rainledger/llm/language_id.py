@@ -22,6 +22,7 @@ PROFILE_LENGTH = 1000
 # Labelled documents that profiles are learnt from, about, for each language.
 SAMPLE_PER_LANGUAGE = 4000
 
+# The texts of a block hold under 2**31 bytes, so their n-grams have under 2**20 different counts.
 _CODE_BITS, _COUNT_BITS = 24, 20
 # A to Z lower-cased; bytes of letters beyond ASCII stand for themselves; all others separate words.
 _LETTERS = np.full(256, ord(" "), dtype=np.uint8)
@@ -33,18 +34,19 @@ _LETTERS[0x80:] = np.arange(0x80, 0x100)
 def ngram_counts(column: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts of the n-grams of one to three bytes by group of texts: groups, codes, counts.
 
-    N-grams may hold the blank before or after a word but never run across one.
+    N-grams may hold the blank before or after a word but never run across one. Each text has a
+    blank before it, and the next one's blank or the last byte ends it, so no text sees another.
     """
     data, bounds = blocks.flat_bytes(column, after=b" ")
-    letters = _LETTERS[data].astype(np.uint32)
+    letters = np.concatenate([[ord(" ")], _LETTERS[data]]).astype(np.uint32)
     group = np.repeat(groups.astype(np.uint64) << np.uint64(_CODE_BITS), np.diff(bounds))
     blank = letters == ord(" ")
     pairs = (letters[:-1] << 8) | letters[1:]
     triples = (pairs[:-1] << 8) | letters[2:]
     keys = np.concatenate([
-        (group + letters)[~blank],
-        (group[:-1] + pairs)[~(blank[:-1] & blank[1:])],
-        (group[:-2] + triples)[~blank[1:-1]]])
+        (group + letters[:-1])[~blank[:-1]],
+        (group + pairs)[~(blank[:-1] & blank[1:])],
+        (group[:-1] + triples)[~blank[1:-1]]])
     keys.sort()
     firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     counts = np.diff(firsts, append=len(keys))
@@ -100,8 +102,8 @@ def _identify(profiles: dict[str, list[int]], keep: Sequence[str]):
         for block in blocks.blocks(batches):
             texts, codes, counts = ngram_counts(block.column("text"), np.arange(len(block)))
             # By text, then from the most frequent n-gram down.
-            top = (1 << _COUNT_BITS) - 1
-            order = (texts << (_COUNT_BITS + _CODE_BITS)) | ((top - np.minimum(counts, top)) << _CODE_BITS) | codes
+            place = np.searchsorted(np.unique(-counts), -counts)
+            order = (texts << (_COUNT_BITS + _CODE_BITS)) | (place << _CODE_BITS) | codes
             order.sort()
             texts, codes = order >> (_COUNT_BITS + _CODE_BITS), order & ((1 << _CODE_BITS) - 1)
             rank = np.arange(len(texts)) - np.searchsorted(texts, np.arange(len(block)))[texts]

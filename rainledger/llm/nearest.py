@@ -5,9 +5,11 @@ highest inner products are the smallest Euclidean distances and the triangle ine
 page of the tree has a routing vector and a covering radius, and stores how far each of its vectors
 is from the routing vector (Ciaccia, Patella and Zezula).
 
-A query goes to its nearest page first. The distance of its k-th result so far then tells which
-other pages can hold a better one, and within a page the stored distances leave only a stretch of
-vectors to compute.
+A query visits pages in the order of the least distance that any of their vectors can have, a few at
+first and more in each later round. After every round, the distance of its k-th result so far tells
+which pages can still hold a better one, and within a page the stored distances leave only a stretch
+of vectors to compute. The pages form a single level: their routing vectors are few enough for each
+task to compare with directly.
 """
 
 from __future__ import annotations
@@ -65,40 +67,39 @@ def _assign(centres: np.ndarray, longest: float):
     return run
 
 
-def _visits(centres: np.ndarray, longest: float, radii: np.ndarray, first: bool):
-    """The centres that each query has to visit: its nearest, or all others within its bound."""
+def _visits(centres: np.ndarray, longest: float, radii: np.ndarray, start: int, stop: int):
+    """The pages from place ``start`` to before ``stop`` in each query's order that can improve its result."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            away = _distances(_matrix(batch.column("vector")), centres, longest, stored=False)
-            away[:, radii < 0] = np.inf
-            nearest = away.argmin(axis=1)
-            bound = batch.column("bound").to_numpy(zero_copy_only=False)
-            if first:
-                rows, chosen = np.arange(len(batch)), nearest
-            else:
-                near = np.isfinite(away) & (away - radii <= bound[:, None] + _SLACK)
-                near[np.arange(len(batch)), nearest] = False
-                rows, chosen = np.nonzero(near)
+            vectors, kth = _matrix(batch.column("vector")), batch.column("kth").to_numpy(zero_copy_only=False)
+            away = _distances(vectors, centres, longest, stored=False)
+            least = np.where(radii < 0, np.inf, np.maximum(away - radii, 0))
+            bound = np.sqrt(np.maximum((vectors**2).sum(axis=1) + longest - 2 * kth, 0)) + _SLACK
+            order = np.lexsort((away, least), axis=1)[:, start:stop]
+            near = np.take_along_axis(np.isfinite(least) & (least <= bound[:, None]), order, axis=1)
+            rows, places = np.nonzero(near)
+            chosen = order[rows, places]
             some = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(chosen), pa.array(away[rows, chosen])],
-                                             names=["vec_id", "vector", "bound", "centre", "away"])
+            yield pa.RecordBatch.from_arrays(
+                [*(some.column(c) for c in ("vec_id", "vector", "kth")), pa.array(bound[rows]), pa.array(chosen), pa.array(away[rows, chosen])],
+                names=["vec_id", "vector", "kth", "bound", "centre", "away"])
     return run
 
 
-def _search(count: int, longest: float):
+def _search(count: int):
     def run(queries: pa.Table, page: pa.Table) -> pa.Table:
         found = []
         if len(page) and len(queries):
             page = page.sort_by("away")
             stored, ids, away = _matrix(page.column("vector")), page.column("vec_id").to_numpy(), page.column("away").to_numpy()
-            wanted = zip(queries.column("vec_id").to_pylist(), _matrix(queries.column("vector")),
-                         queries.column("bound").to_pylist(), queries.column("away").to_pylist())
-            for query, vector, bound, centre in wanted:
+            wanted = zip(*(queries.column(c).to_pylist() for c in ("vec_id", "kth", "bound", "away")), _matrix(queries.column("vector")))
+            for query, kth, bound, centre, vector in wanted:
                 a, b = np.searchsorted(away, [centre - bound - _SLACK, centre + bound + _SLACK])
                 scores, near = stored[a:b] @ vector, ids[a:b]
-                scores, near = scores[near != query], near[near != query]
+                some = (near != query) & (scores >= kth)
+                scores, near = scores[some], near[some]
                 if len(scores) > count:  # ties at the last place stay until ids decide
                     high = scores >= np.partition(scores, -count)[-count]
                     scores, near = scores[high], near[high]
@@ -114,7 +115,9 @@ def highest_products(vectors: DataFrame, is_query, count: int = 20) -> DataFrame
 
     ``vectors`` comes from ``integer_vectors``; all have the same number of components. Queries are
     the rows where ``is_query`` holds, and are matched against all rows but those of their own id.
-    Ties go to the smaller vec_id. An empty table gives an empty result.
+    Ties go to the smaller vec_id. Each row is a result of its own, so a repeated one can appear
+    repeatedly; as a query, a repeated vec_id counts once, with its least vector. An empty table gives
+    an empty result.
     """
     spark = vectors.sparkSession
     vectors = written(vectors.withColumn("norm", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), "vectors")
@@ -130,28 +133,39 @@ def highest_products(vectors: DataFrame, is_query, count: int = 20) -> DataFrame
     parts = np.ones(len(centres), dtype=np.int64)
     for row in sizes:
         radii[row.centre], parts[row.centre] = row.radius, row.n // PAGE_ROWS + 1
-    parts_of = F.element_at(F.array(*map(F.lit, parts.tolist())), F.col("centre").cast("int") + 1)
-    queries = vectors.where(is_query)
-    query_blocks = queries.count() // QUERY_BLOCK + 1
-
-    def visit(queries: DataFrame, first: bool) -> DataFrame:
-        visits = queries.mapInArrow(_visits(centres, longest, radii, first),
-                                    "vec_id long, vector array<double>, bound double, centre long, away double")
-        visits = (visits.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts_of - 1)))
-                  .withColumn("block", F.expr(f"pmod(xxhash64(vec_id), {query_blocks})")))
-        stored = (pages.withColumn("part", F.expr("xxhash64(vec_id)")).withColumn("part", F.pmod("part", parts_of))
-                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long")))))
-        keys = ["centre", "part", "block"]
-        return visits.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(_search(count, longest), _FOUND)
-
-    first = written(visit(queries.withColumn("bound", F.lit(float("inf"))), first=True), "first")
+    queries = written(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    kth = (first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == count)
-           .select(F.col("query_id").alias("vec_id"), F.col("score").alias("kth")))
-    norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    bound = F.sqrt(F.greatest(norm + longest - 2 * F.col("kth"), F.lit(0.0)))
-    bounded = queries.join(kth.dropDuplicates(["vec_id"]), "vec_id", "left").select(
-        "vec_id", "vector", F.coalesce(bound, F.lit(float("inf"))).alias("bound"))
-    found = first.unionByName(visit(bounded, first=False))
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    best = spark.createDataFrame([], f"{_FOUND}, rank int")
+    start, stop = 0, 1
+    while start < len(centres):
+        kth = best.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("kth"))
+        known = queries.join(kth, "vec_id", "left").withColumn("kth", F.coalesce("kth", F.lit(float("-inf"))))
+        visits = known.mapInArrow(_visits(centres, longest, radii, start, stop),
+                                  "vec_id long, vector array<double>, kth double, bound double, centre long, away double")
+        asked = np.zeros(len(centres), dtype=np.int64)
+        for row in visits.groupBy("centre").agg(F.count("*").alias("n")).collect():
+            asked[row.centre] = row.n // QUERY_BLOCK + 1
+        if not asked.any():  # later pages are further away still
+            break
+        found = _visited(visits, pages, parts, asked, count)
+        best = written(best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(order))
+                       .where(F.col("rank") <= count), f"best_{stop}")
+        start, stop = stop, 4 * stop
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _visited(visits: DataFrame, pages: DataFrame, parts: np.ndarray, asked: np.ndarray, count: int) -> DataFrame:
+    """What the visits find. A page is cut into ``parts``, and sent to ``asked`` blocks of its visitors."""
+    def of_centre(numbers: np.ndarray):
+        return F.element_at(F.array(*map(F.lit, numbers.tolist())), F.col("centre").cast("int") + 1)
+
+    def each(numbers: np.ndarray):
+        return F.explode(F.sequence(F.lit(0).cast("long"), of_centre(numbers) - 1))
+
+    def dealt(numbers: np.ndarray):
+        return F.pmod(F.xxhash64("vec_id"), of_centre(numbers))
+
+    keys = ["centre", "part", "block"]
+    visits = visits.withColumn("part", each(parts)).withColumn("block", dealt(asked))
+    stored = pages.where(of_centre(asked) > 0).withColumn("part", dealt(parts)).withColumn("block", each(asked))
+    return visits.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(_search(count), _FOUND)

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rainledger.llm.chat import CONTROL_STRINGS, Message, escape, fold, format_conversations, parse, render, unescape
+from rainledger.llm import nearest
 from rainledger.llm.nearest import highest_products, integer_vectors
 
 TEXTS = st.lists(st.sampled_from([*CONTROL_STRINGS, "\u2060", "<", "[", "|", "s>", "\n", "a", "é"])).map("".join)
@@ -34,6 +35,26 @@ def test_events_fold_into_final_messages(spark):
     assert fold([]) == []
 
 
+def test_search_over_many_pages_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PAGE_ROWS", 40)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 30)
+    rng = np.random.default_rng(5)
+    # Groups of very different sizes, so that some pages hold fewer vectors than a query wants.
+    middles = rng.normal(0, 0.5, (12, 6))
+    vectors = (middles[np.minimum(rng.geometric(0.3, 900) - 1, 11)] + rng.normal(0, 0.05, (900, 6))).round(3)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    rows += rows[:30]  # repeated rows, some of them queries
+    ids = np.array([i for i, _ in rows])
+    whole = np.floor(64 * np.array([v for _, v in rows])).astype(int)
+    found = highest_products(integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id % 4 = 0", 20)
+    expected = []
+    for query in range(0, 900, 4):
+        scores = whole @ whole[query]
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:20]
+        expected += [(query, rank + 1, int(ids[i]), int(scores[i])) for rank, i in enumerate(order)]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_highest_products_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.2, (300, 8)).round(3)

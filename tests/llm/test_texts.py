@@ -1,5 +1,6 @@
 """Operators that judge each text: language, personal data, benchmark leaks, scores and the mix."""
 
+import collections
 import math
 
 import numpy as np
@@ -26,6 +27,31 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(spark.createDataFrame(documents(), SCHEMA), {}).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_languages_match_a_plain_comparison_in_any_order(spark):
+    texts = [(i, text) for i, text in enumerate(
+        ["e", "the", "E", "der", "the  end", " der", "é ü", "x", "the x the", *(" ".join(words(i, 30)) for i in range(20)), "the " * 5000 + "der"])]
+    profiles = learn_profiles(spark.createDataFrame(
+        [(i, text, lang) for i, (text, lang) in enumerate([("the end of the day", "en"), ("der Tag und das Ende", "de"), ("ü é ö", "fr")])],
+        "doc_id long, text string, lang string"))
+
+    def plain(text):
+        letters = "".join(chr(b) if b >= 0x80 or chr(b).isalpha() else " " for b in text.encode()).translate(
+            {c: c + 32 for c in range(65, 91)})
+        counts = collections.Counter(gram for word in letters.split(" ") if word for size in (1, 2, 3)
+                                     for gram in (f" {word} "[i:i + size] for i in range(len(word) + 3 - size)) if gram != " ")
+        codes = {gram: int.from_bytes(gram.encode("latin-1"), "big") for gram in counts}
+        order = sorted(codes.values(), key=lambda code: (-next(counts[g] for g in counts if codes[g] == code), code))[:1000]
+        away = {lang: sum(abs(profile.index(code) - rank) if code in profile else 1000 for rank, code in enumerate(order))
+                for lang, profile in profiles.items()}
+        best = min(away, key=lambda lang: (away[lang], lang))
+        return best, round(1 - away[best] / (1000 * len(order)), 9)
+
+    expected = {i: plain(text) for i, text in texts}
+    for rows in (texts, texts[::-1]):
+        found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), profiles)
+        assert {r.doc_id: (r.lang_pred, round(r.score, 9)) for r in found.collect()} == expected
+
+
 def test_every_language_gets_a_profile(spark):
     # Made-up languages: each has words of its own.
     rows = [(i, " ".join(words(i, 8)), f"x{i}") for i in range(700)]
