@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from rainledger.functions.ranking import global_rank, running_total_before
 from rainledger.functions.scalars import utc_date
 from rainledger.operators import admission, constraints, inventory, orders
-from rainledger.session import cut_lineage, new_run_dir
+from rainledger.session import cut_lineage, new_run_dir, table_store
 from rainledger.sources import order_files
+from rainledger.sources.named_tables import NamedTable
 from rainledger.sources.tables import publish, read_table
 
 
@@ -351,22 +352,30 @@ def admit_orders(spark: SparkSession, base_dir: str) -> DataFrame:
         "transaction_id", "order_key", "site", "product_id", F.col("amount").cast("bigint").alias("amount"))
 
 
-def closing_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock after the run, written as a new snapshot."""
-    target = os.path.join(new_run_dir(spark, "orders"), "stock_levels")
-    return publish(_run(spark, base_dir).closing_inventory(), target)
+def closing_inventory(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Stock after the run, written as the table's new snapshot."""
+    table = NamedTable(spark, store or table_store(spark, base_dir), "stock_levels")
+    return table.replace(_run(spark, base_dir).closing_inventory())
 
 
-def ledger_after_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger after the run: old rows plus accepted orders' rows, written as a new table."""
-    target = os.path.join(new_run_dir(spark, "orders"), "ordered_products")
-    return publish(_run(spark, base_dir).ledger_after(), target)
+def ledger_after_orders(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Append the accepted orders' rows to the ledger table; returns the whole ledger.
+
+    A first run starts the table with the opening ledger. A repeated run adds nothing.
+    """
+    table, run = NamedTable(spark, store or table_store(spark, base_dir), "ordered_products"), _run(spark, base_dir)
+    if not table.exists():
+        table.replace(run.tables.ledger.select("site", "transaction_id", "product_id", F.col("amount").cast("int").alias("amount")))
+    return table.append(run.accepted_demand.select("site", "transaction_id", "product_id", "amount"), inventory.LEDGER_KEYS)
 
 
-def order_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows of the run's applied changes, appended to the run's audit table."""
-    target = os.path.join(new_run_dir(spark, "orders"), "audit_trail")
-    return publish(_run(spark, base_dir).audit_rows(), target, mode="append")
+def order_audit_trail(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Append the audit rows of the run's applied changes to the audit table, and return it.
+
+    Changes that are already logged are not logged again.
+    """
+    table = NamedTable(spark, store or table_store(spark, base_dir), "audit_trail")
+    return table.append(_run(spark, base_dir).audit_rows(), [*inventory.LEDGER_KEYS, "step"])
 
 
 def inventory_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import analysis, neighbours, observations, rollups
-from rainledger.session import cut_lineage, new_run_dir
+from rainledger.session import cut_lineage, new_run_dir, table_store
 from rainledger.sources.messages import read_messages
+from rainledger.sources.named_tables import NamedTable
 from rainledger.sources.stations import distinct_stations, parse_station_lines as parse_lines
 from rainledger.sources.tables import publish, read_jdbc, read_table, write_jdbc
 
@@ -44,14 +45,14 @@ def country_year_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.country_year_rollup(kept_readings(spark, base_dir))
 
 
-def publish_batch_rollups(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def publish_batch_rollups(spark: SparkSession, base_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Publish ``station_year_final`` and ``country_year_final`` from one decode of all
     messages: the per-station sums are computed once and both tables merge from them."""
-    target_dir = target_dir or new_run_dir(spark, "weather-batch")
+    store = store or table_store(spark, base_dir)
     sums = cut_lineage(rollups.station_year_sums(kept_readings(spark, base_dir)))
     station, country = rollups.rollups_from_sums(sums, load_stations(spark, base_dir))
-    return (publish(station, os.path.join(target_dir, "station_year_final")),
-            publish(country, os.path.join(target_dir, "country_year_final")))
+    return (NamedTable(spark, store, "station_year_final").replace(station),
+            NamedTable(spark, store, "country_year_final").replace(country))
 
 
 def decode_observation_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,16 +82,16 @@ def parse_station_lines(spark: SparkSession, base_dir: str, target: str | None =
     return publish(load_station_rows(spark, base_dir), target)
 
 
-def batch_station_year_rollup(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def batch_station_year_rollup(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Publish ``station_year_final`` from all messages at once, replacing the old table."""
-    target = target or os.path.join(new_run_dir(spark, "weather-batch"), "station_year_final")
-    return publish(station_year_table(spark, base_dir), target)
+    table = NamedTable(spark, store or table_store(spark, base_dir), "station_year_final")
+    return table.replace(station_year_table(spark, base_dir))
 
 
-def batch_country_year_rollup(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def batch_country_year_rollup(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Publish ``country_year_final`` from all messages at once, replacing the old table."""
-    target = target or os.path.join(new_run_dir(spark, "weather-batch"), "country_year_final")
-    return publish(country_year_table(spark, base_dir), target)
+    table = NamedTable(spark, store or table_store(spark, base_dir), "country_year_final")
+    return table.replace(country_year_table(spark, base_dir))
 
 
 def elevation_precipitation_profile(spark: SparkSession, base_dir: str) -> DataFrame:

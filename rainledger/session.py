@@ -7,6 +7,7 @@ local-mode session without it gets a private scratch folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_DIRS: dict[str, str] = {}
 
 OUTPUT_DIR_CONF = "rainledger.output.dir"
+STORE_DIR_CONF = "rainledger.store.dir"
 
 
 def build_session(app_name: str = "rainledger", master: str | None = None,
@@ -90,6 +92,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, "run-" + uuid.uuid4().hex[:12])
 
 
+def table_store(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the named tables that jobs on the tables in ``base_dir`` replace and add to.
+
+    A scheduled job names a lasting one in ``rainledger.store.dir``. Without that setting, each
+    application has one for every ``base_dir``.
+    """
+    configured = spark.conf.get(STORE_DIR_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    source = hashlib.sha256(base_dir.encode()).hexdigest()[:16]
+    return os.path.join(output_root(spark), "store", spark.sparkContext.applicationId, source)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (to the checkpoint folder) and return it with short lineage.
 

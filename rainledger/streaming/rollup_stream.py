@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.operators import observations, rollups
-from rainledger.sources.tables import listed, path_exists, publish
+from rainledger.sources.named_tables import NamedTable
+from rainledger.sources.tables import listed, path_exists
 
 DEFAULT_TRIGGER = "1 second"
 
@@ -191,8 +192,8 @@ class RollupStream:
         station = rollups.station_year_final(station_parts)
         country = rollups.country_year_final(country_parts)
         finals = os.path.join(self.target_dir, "finals")
-        return (publish(station, os.path.join(finals, "station_year_final")),
-                publish(country, os.path.join(finals, "country_year_final")))
+        return (NamedTable(spark, finals, "station_year_final").replace(station),
+                NamedTable(spark, finals, "country_year_final").replace(country))
 
     # Inspection ----------------------------------------------------------------------------
     def batch_partials(self, spark: SparkSession, run_id: str) -> DataFrame:
