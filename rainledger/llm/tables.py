@@ -28,9 +28,9 @@ def bitmap(slots: DataFrame, bits: int):
     Executors pack 32 slots to a word, so at most ``2**(bits - 5)`` rows reach the driver.
     """
     packed = (slots.groupBy((F.col("slot") / 32).cast("int").alias("at"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("word")).toPandas())
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("word")).toArrow())
     words = np.zeros(1 << (bits - 5), dtype="<u4")
-    words[packed["at"].to_numpy(np.int64)] = packed["word"].to_numpy(np.int64)
+    words[packed["at"].to_numpy()] = packed["word"].to_numpy()
     return slots.sparkSession.sparkContext.broadcast(words.tobytes())
 
 
