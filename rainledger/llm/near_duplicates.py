@@ -9,7 +9,8 @@ decided exactly on their full shingle sets.
 Exact copies are compared once, through one representative. Within a band's bucket no list of all
 pairs is made. First each member is compared with the next one in a fixed order, which joins nearly
 all members of a large group of copies. Only members that are still outside their bucket's
-largest component are then held against the whole bucket, in blocks.
+largest component are then held against the whole bucket, in blocks, each of which gives only the
+links that connect its components.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import blocks
@@ -152,28 +153,58 @@ def _plausible(similarity: float):
     return run
 
 
-def _plausible_in_block(similarity: float):
-    """Of one block of a bucket: plausible pairs of a member that asks and one of another component.
+def _met(block: pa.Table, fewest: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Of one block of a bucket: each row that asks, and the plausible rows of other components.
 
-    A pair that meets in several bands is reported in the first of them alone.
+    A pair that meets in several bands meets in the first of them alone.
     """
+    roots, asks = block.column("root").to_numpy(), block.column("asks").to_numpy()
+    signatures = _matrix(block.column("signature").combine_chunks())
+    bands, band = signatures.view(np.uint64), block.column("band")[0].as_py()
+    members = np.flatnonzero(~asks)
+    for one in np.flatnonzero(asks):
+        others = members[roots[members] != roots[one]]
+        earlier = (bands[others, :band] == bands[one, :band]).any(axis=1)
+        others = others[~earlier]
+        own = np.broadcast_to(signatures[one], (len(others), BANDS * ROWS))
+        yield one, others[_survivors(signatures[others], own, fewest)]
+
+
+def _plausible_rows(similarity: float):
+    """Rows of a block that are in any plausible pair."""
     fewest = fewest_matches(similarity)
 
     def run(block: pa.Table) -> pa.Table:
-        docs, roots = block.column("doc_id").to_numpy(), block.column("root").to_numpy()
-        signatures = _matrix(block.column("signature").combine_chunks())
-        asks = block.column("asks").to_numpy()
-        bands, band = signatures.view(np.uint64), block.column("band")[0].as_py()
-        members, found = np.flatnonzero(~asks), []
-        for one in np.flatnonzero(asks):
-            others = members[roots[members] != roots[one]]
-            earlier = (bands[others, :band] == bands[one, :band]).any(axis=1)
-            others = others[~earlier]
-            own = np.broadcast_to(signatures[one], (len(others), BANDS * ROWS))
-            others = docs[others[_survivors(signatures[others], own, fewest)]]
-            found.append(np.stack([np.maximum(others, docs[one]), np.minimum(others, docs[one])]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        found = np.zeros(len(block), dtype=bool)
+        for one, others in _met(block, fewest):
+            found[others] = True
+            found[one] |= len(others) > 0
+        return block.filter(pa.array(found))
+    return run
+
+
+def _crossings(similarity: float):
+    """Verified links that connect the components of a block: never more than it has rows.
+
+    Once two components are connected, their other pairs are not compared.
+    """
+    fewest, percent = fewest_matches(similarity), round(similarity * 100, 6)
+
+    def run(block: pa.Table) -> pa.Table:
+        docs, sets = block.column("doc_id").to_numpy(), block.column("shingles").to_pandas().to_numpy()
+        _, group = np.unique(block.column("root").to_numpy(), return_inverse=True)
+        links = []
+        for one, others in _met(block, fewest):
+            for other in others:
+                if group[one] == group[other]:
+                    continue
+                total = len(sets[one]) + len(sets[other])
+                shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                if 100 * shared >= percent * (total - shared):
+                    links.append((docs[one], docs[other]))
+                    group[group == group[other]] = group[one]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
     return run
 
 
@@ -191,10 +222,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = written(rows.mapInArrow(_sketches(words), _SKETCH), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
-    copies = usable.groupBy("digest").agg(F.min("doc_id").alias("root"))
-    links = (usable.select("doc_id", "digest").join(copies, "digest").where("doc_id <> root")
-             .select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
-    first = usable.join(copies.select(F.col("root").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+    # Only repeated digests, and written: few as they are, Spark need not bring all copies of one together.
+    copies = written(usable.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
+                     .where("n > 1").drop("n"), "copies")
+    matched = usable.join(copies, "digest", "left")
+    links = matched.where("doc_id <> root").select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    first = matched.where("root is null or doc_id = root").drop("root")
     near = _near_links(rows, first, words, similarity)
     roots = connected_components(links.unionByName(near))
     return (sketches.select("doc_id", "n_shingles")
@@ -217,10 +250,12 @@ def _near_links(docs: DataFrame, sketches: DataFrame, words: int, similarity: fl
     links = written(_verified(plausible, sets, similarity), "links")
 
     # In buckets of two, all pairs have met.
-    open_members = _asking(members.where("size > 2"), connected_components(links))
-    plausible = (open_members.join(signatures, "doc_id").groupBy("key", "stretch")
-                 .applyInArrow(_plausible_in_block(similarity), "a long, b long"))
-    return links.unionByName(written(_verified(plausible.distinct(), sets, similarity), "more_links"))
+    open_members = _asking(members.where("size > 2"), connected_components(links)).join(signatures, "doc_id")
+    plausible = written(open_members.groupBy("key", "stretch", "asker")
+                        .applyInArrow(_plausible_rows(similarity), open_members.schema), "plausible")
+    crossings = (plausible.join(sets, "doc_id").groupBy("key", "stretch", "asker")
+                 .applyInArrow(_crossings(similarity), "a long, b long"))
+    return links.unionByName(written(crossings, "more_links"))
 
 
 def _members(banded: DataFrame) -> DataFrame:
@@ -234,20 +269,31 @@ def _members(banded: DataFrame) -> DataFrame:
 
 
 def _asking(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of buckets that hold several components.
+    """Members of buckets that hold several components, in blocks of a stretch and some that ask.
 
     Those outside the bucket's largest component ask: they are repeated, with ``asks`` set, in each
-    of its stretches.
+    of its stretches. Where very many ask, they are dealt over several blocks for each stretch.
     """
     members = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("root", F.coalesce("root", "doc_id")))
     largest = (members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
-               .where("roots > 1").select("key", "main"))
-    members = members.join(largest, "key").withColumn("asks", F.lit(False))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"cast(ceil(size / {STRETCH}) as long) - 1")))
-    asking = members.where("root <> main").withColumn("asks", F.lit(True)).withColumn("stretch", every)
-    return members.unionByName(asking).drop("main", "size")
+               .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
+                    _blocks_of(F.sum("n") - F.max("n")).alias("askers"))
+               .where("roots > 1").drop("roots"))
+    members = members.join(largest, "key")
+    columns = ["key", "doc_id", "band", "root"]
+    held = members.select(*columns, "stretch", _every(F.col("askers")).alias("asker"), F.lit(False).alias("asks"))
+    asking = members.where("root <> main").select(*columns, _every(_blocks_of(F.col("size"))).alias("stretch"),
+                                                  F.expr("pmod(xxhash64(doc_id, 1), askers)").alias("asker"), F.lit(True).alias("asks"))
+    return held.unionByName(asking)
+
+
+def _blocks_of(count: Column) -> Column:
+    return F.ceil(count / STRETCH).cast("long")
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:

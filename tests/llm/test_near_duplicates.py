@@ -3,6 +3,7 @@
 import random
 
 from corpus import SCHEMA, documents, words
+from rainledger.llm import near_duplicates as near_duplicates_module
 from rainledger.llm.near_duplicates import near_duplicates
 
 
@@ -35,6 +36,19 @@ def test_components_match_all_pairs(spark):
     assert {r.doc_id for r in rows if r.kept} == {r.component_id for r in rows}
 
 
+def test_large_buckets_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "STRETCH", 7)
+    rng, base = random.Random(4), words(21, 120)
+    texts = {}
+    for copy in range(60):  # copies that are often too far from the next one, but near others
+        changed = list(base)
+        for _ in range(rng.randint(0, 5)):
+            changed[rng.randrange(120)] = f"new{copy}"
+        texts[copy] = " ".join(changed)
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 5, 0.8).collect()
+    assert {r.doc_id: r.component_id for r in rows} == _components(texts, 5, 0.8)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = near_duplicates(spark.createDataFrame(documents(), SCHEMA)).collect()
     assert len(rows) == len(documents())
