@@ -22,11 +22,14 @@ def decimal_or_null(text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
+def date_of_yyyymmdd(date: Column) -> Column:
+    """An integer ``yyyyMMdd`` date as a date; null unless it is a real eight-digit date."""
+    return F.when(date.between(10000000, 99999999), F.try_to_date(date.cast("string"), "yyyyMMdd"))
+
+
 def year_of_yyyymmdd(date: Column) -> Column:
     """Calendar year of an integer ``yyyyMMdd`` date; null unless it is a real eight-digit date."""
-    in_range = date.between(10000000, 99999999)
-    parsed = F.try_to_date(date.cast("string"), "yyyyMMdd")
-    return F.when(in_range, F.year(parsed))
+    return F.year(date_of_yyyymmdd(date))
 
 
 def utc_date(timestamp: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.scalars import band_from, band_label, country_of, utc_date, year_of_yyyymmdd
+from rainledger.functions.scalars import band_from, band_label, country_of, mean_of, utc_date, year_of_yyyymmdd
 from rainledger.operators.observations import PRECIPITATION, decode_observations, is_undecodable, payload_digest
 
 # Countries and first year of the per-country series.
@@ -210,3 +210,26 @@ def late_observations(kept: DataFrame, days: int = 1) -> DataFrame:
         F.coalesce(late("n"), F.lit(0)).cast("bigint").alias("late_observations"),
         F.coalesce(late("n_values"), F.lit(0)).cast("bigint").alias("late_count"),
         late("total").cast("bigint").alias("late_sum"))
+
+
+def monthly_partials(kept: DataFrame) -> DataFrame:
+    """Sum and non-null count of kept readings per UTC month of their messages, country and year."""
+    month = F.trunc(utc_date(F.col("timestamp")), "month").alias("month")
+    return kept.groupBy(month, "country", "year").agg(F.sum("value").cast("bigint").alias("value_sum"),
+                                                      F.count("value").alias("value_count"))
+
+
+def rollup_revisions(months: DataFrame) -> DataFrame:
+    """What each monthly publication of the country-year rollup added or changed.
+
+    ``months`` are ``monthly_partials``. A country and year whose month brought only null values is
+    reported only if it is new. The months of one country and year are few, so they are ordered in one task.
+    """
+    order = Window.partitionBy("country", "year").orderBy("month")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    published = months.select("month", "country", "year", F.sum("value_sum").over(so_far).cast("bigint").alias("total_sum"),
+                              F.sum("value_count").over(so_far).cast("bigint").alias("total_count"))
+    published = published.withColumn("avg_value", mean_of(F.col("total_sum"), F.col("total_count")))
+    published = published.withColumns({"previous_count": F.lag("total_count").over(order), "previous_avg": F.lag("avg_value").over(order)})
+    # Totals differ only if readings were added.
+    return published.where(F.col("previous_count").isNull() | (F.col("previous_count") != F.col("total_count")))

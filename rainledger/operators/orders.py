@@ -53,6 +53,28 @@ def order_categories(lines: DataFrame) -> DataFrame:
     return lines.select("transaction_id", "category_id").distinct()
 
 
+def products_ordered_together(routed: DataFrame, least_orders: int = 3) -> DataFrame:
+    """Pairs of products that at least ``least_orders`` orders combine, with their counts and lift.
+
+    ``routed`` has file_name, site and product_id, and is read more than once. A product is told apart
+    by its site as well; a repeated line counts once, lines without a site not at all. ``lift`` is how
+    much more often both meet than if orders chose them independently. Products of too few orders are
+    dropped before any pair is made, so the pairs of a long order stay few.
+    """
+    items = routed.where(F.col("site").isNotNull() & F.col("product_id").isNotNull()).select(
+        "file_name", F.struct("site", "product_id").alias("item")).distinct()
+    orders = items.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least_orders)
+    frequent = items.join(orders, "item")
+    a, b = (frequent.select("file_name", F.col("item").alias(end), F.col("n").alias(f"orders_{end}")) for end in "ab")
+    pairs = (a.join(b, "file_name").where("a < b").groupBy("a", "b", "orders_a", "orders_b")
+             .agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders))
+    every = items.agg(F.count_distinct("file_name").alias("every"))
+    return pairs.join(F.broadcast(every)).select(
+        F.col("a.site").alias("site_a"), F.col("a.product_id").alias("product_a"),
+        F.col("b.site").alias("site_b"), F.col("b.product_id").alias("product_b"), "orders", "orders_a", "orders_b",
+        (F.col("orders").cast("double") * F.col("every") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def opening_stock(stock_levels: DataFrame) -> DataFrame:
     """Stock per site and product: repeated rows act as one with their largest non-null value."""
     return stock_levels.groupBy("site", "product_id").agg(F.max("inventory").alias("inventory"))

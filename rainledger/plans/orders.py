@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.ranking import global_rank, running_total_before
 from rainledger.functions.scalars import utc_date
-from rainledger.operators import admission, constraints, inventory, orders
+from rainledger.operators import admission, constraints, inventory, locks, orders
 from rainledger.session import cut_lineage, new_run_dir, table_store
 from rainledger.sources import order_files
 from rainledger.sources.named_tables import NamedTable
@@ -419,6 +419,12 @@ def route_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.route_order_lines(read_order_files(spark, base_dir), read_table(spark, base_dir, "category_sites"))
 
 
+def products_ordered_together(spark: SparkSession, base_dir: str, least_orders: int = 3) -> DataFrame:
+    """Products that orders often combine, to decide what belongs at one site."""
+    lines = route_order_lines(spark, base_dir).select("file_name", "site", "product_id")
+    return orders.products_ordered_together(cut_lineage(lines), least_orders)
+
+
 def order_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount and line count per order, category and product."""
     return orders.order_demand(read_order_files(spark, base_dir))
@@ -501,6 +507,11 @@ def audit_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.reconcile_log(*(read_table(spark, base_dir, name) for name in ("audit_log", "stock_levels", "ordered_products")))
 
 
+def unlocked_stock_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged stock and ledger changes made without the product's lock, or under another's."""
+    return locks.unlocked_changes(read_table(spark, base_dir, "audit_log"))
+
+
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key values held by more than one row, or with a null part, per site table."""
     return constraints.primary_key_violations(constraint_tables(spark, base_dir))
@@ -578,6 +589,39 @@ ROUTED_ORDER_LINES_SQL = f"""
 SELECT l.*, c.site FROM ({ORDER_LINES_SQL}) l LEFT JOIN category_sites c ON l.category_id = c.category_id
 """
 
+PRODUCTS_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT file_name, site, product_id FROM ({ROUTED_ORDER_LINES_SQL}) WHERE site IS NOT NULL),
+n AS (SELECT site, product_id, count(*) AS n FROM i GROUP BY site, product_id)
+SELECT a.site AS site_a, a.product_id AS product_a, b.site AS site_b, b.product_id AS product_b, count(*) AS orders,
+       any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT file_name) FROM i) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM i a JOIN i b ON a.file_name = b.file_name AND (a.site < b.site OR a.site = b.site AND a.product_id < b.product_id)
+JOIN n na ON na.site = a.site AND na.product_id = a.product_id
+JOIN n nb ON nb.site = b.site AND nb.product_id = b.product_id
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
+UNLOCKED_CHANGES_SQL = """
+WITH s AS (
+  SELECT site, product_id, transaction_id, row_id, lower(action) AS action,
+         lead(row_id) OVER (PARTITION BY site, product_id, transaction_id ORDER BY row_id) AS until
+  FROM audit_log WHERE lower(relation) = 'locks' AND lower(action) IN ('insert', 'delete')
+   AND transaction_id IS NOT NULL AND product_id IS NOT NULL
+), c AS (
+  SELECT * FROM audit_log WHERE product_id IS NOT NULL
+   AND (lower(relation) = 'productsinventory' AND lower(action) IN ('update', 'insert')
+        OR lower(relation) = 'productsordered' AND lower(action) = 'insert')
+), h AS (
+  SELECT c.site, c.row_id, c.relation, c.transaction_id, c.product_id,
+         coalesce(bool_or(s.transaction_id = c.transaction_id), false) AS own_lock,
+         count(s.transaction_id) FILTER (WHERE s.transaction_id IS DISTINCT FROM c.transaction_id) AS other_locks
+  FROM c LEFT JOIN s ON s.site = c.site AND s.product_id = c.product_id AND s.action = 'insert'
+   AND s.row_id < c.row_id AND (s.until IS NULL OR s.until > c.row_id)
+  GROUP BY ALL
+)
+SELECT * FROM h WHERE NOT own_lock OR other_locks > 0
+"""
+
 ORDER_DEMAND_SQL = f"""
 SELECT transaction_id, category_id, product_id, min(amount) AS amount, count(*) AS lines
 FROM ({ORDER_LINES_SQL}) GROUP BY transaction_id, category_id, product_id

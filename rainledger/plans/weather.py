@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rainledger.operators import analysis, neighbours, observations, rollups
+from rainledger.operators import analysis, anomalies, daily, neighbours, observations, rollups
 from rainledger.session import cut_lineage, new_run_dir, table_store
 from rainledger.sources.messages import read_messages
 from rainledger.sources.named_tables import NamedTable
@@ -126,6 +127,35 @@ def late_observation_report(spark: SparkSession, base_dir: str, days: int = 1) -
     return analysis.late_observations(kept, days)
 
 
+def monthly_rollup_revisions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Publish ``country_year_final`` after every month of messages, and report what each publication changed.
+
+    A month with kept readings replaces the table by the rollup of all messages up to its end; the last
+    one stays. Readings are summed per month once, and only those sums are merged for each publication.
+    """
+    kept = observations.kept_precipitation(read_messages(spark, base_dir), keep=("timestamp",))
+    months = cut_lineage(analysis.monthly_partials(kept))
+    table = NamedTable(spark, store or table_store(spark, base_dir), "country_year_final")
+    for row in months.select("month").distinct().orderBy("month").collect():
+        table.replace(rollups.country_year_final(months.where(F.col("month") <= row.month)))
+    return analysis.rollup_revisions(months)
+
+
+def precipitation_anomaly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly precipitation anomaly from each station's own normal, averaged over map boxes."""
+    return anomalies.yearly_anomalies(station_year_table(spark, base_dir))
+
+
+def daily_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily weather per station, from all messages at once."""
+    return daily.daily_archive(daily.daily_readings(read_messages(spark, base_dir)))
+
+
+def precipitation_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly precipitation extremes per station, to judge drought and flood risk."""
+    return daily.precipitation_extremes(daily_archive(spark, base_dir))
+
+
 def unmatched_station_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept readings per station id that the station file does not list."""
     return analysis.unmatched_station_observations(kept_readings(spark, base_dir),
@@ -427,3 +457,76 @@ SELECT batch_date, count(*) AS observations, count(*) FILTER (WHERE late) AS lat
        count(value) FILTER (WHERE late) AS late_count, CAST(sum(value) FILTER (WHERE late) AS BIGINT) AS late_sum
 FROM f GROUP BY batch_date
 """
+
+MONTHLY_REVISIONS_SQL = f"""
+WITH k AS (
+  SELECT CAST(date_trunc('month', m.timestamp) AS DATE) AS month, substring(station_id, 1, 2) AS country, {_YEAR_SQL} AS year, d.value
+  FROM ({_DECODED_SUBSCRIBED}) d JOIN weather_messages m USING (topic, "partition", "offset")
+  WHERE variable = 'PRCP' AND q_flag IS NULL
+), p AS (
+  SELECT m.month, country, year, CAST(sum(value) AS BIGINT) AS total_sum, count(value) AS total_count,
+         CAST(sum(value) AS DOUBLE) / NULLIF(count(value), 0) AS avg_value
+  FROM (SELECT DISTINCT month FROM k) m JOIN k ON k.month <= m.month GROUP BY m.month, country, year
+), q AS (
+  SELECT *, lag(total_count) OVER w AS previous_count, lag(avg_value) OVER w AS previous_avg, lag(total_sum) OVER w AS previous_sum
+  FROM p WINDOW w AS (PARTITION BY country, year ORDER BY month)
+)
+SELECT month, country, year, total_sum, total_count, avg_value, previous_count, previous_avg FROM q
+WHERE previous_count IS NULL OR previous_count <> total_count OR previous_sum IS DISTINCT FROM total_sum
+"""
+
+ANOMALY_SERIES_SQL = f"""
+WITH r AS (
+  SELECT station_id, latitude, longitude, elevation, year, avg_value FROM ({STATION_YEAR_FINAL_SQL})
+  WHERE year IS NOT NULL AND avg_value IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), n AS (
+  SELECT station_id, latitude, longitude, elevation, avg(avg_value) AS normal FROM r
+  WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL HAVING count(*) >= 10
+), b AS (
+  SELECT year, least(floor(r.latitude / 5), 17) * 5 AS south,
+         floor((CASE WHEN r.longitude = 180 THEN -180 ELSE r.longitude END) / 5) * 5 AS west,
+         count(*) AS stations, avg(avg_value - normal) AS anomaly
+  FROM r JOIN n ON r.station_id = n.station_id AND r.latitude = n.latitude AND r.longitude = n.longitude
+   AND r.elevation IS NOT DISTINCT FROM n.elevation
+  GROUP BY ALL
+)
+SELECT year, CAST(sum(stations) AS BIGINT) AS stations, count(*) AS boxes,
+       sum(anomaly * cos(radians(south + 2.5))) / sum(cos(radians(south + 2.5))) AS anomaly
+FROM b GROUP BY year
+"""
+
+DAILY_ARCHIVE_SQL = f"""
+WITH r AS (
+  SELECT station_id, TRY(make_date(date // 10000, date // 100 % 100, date % 100)) AS date, variable, d.value,
+         row_number() OVER (PARTITION BY station_id, date, variable
+                            ORDER BY m.timestamp DESC, topic DESC, "partition" DESC, "offset" DESC) AS age
+  FROM ({_DECODED_SUBSCRIBED}) d JOIN weather_messages m USING (topic, "partition", "offset")
+  WHERE q_flag IS NULL AND station_id IS NOT NULL AND date BETWEEN 10000000 AND 99999999 AND d.value <> -9999
+   AND variable IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN')
+)
+SELECT station_id, date, max(value) FILTER (WHERE variable = 'PRCP') AS prcp, max(value) FILTER (WHERE variable = 'SNOW') AS snow,
+       max(value) FILTER (WHERE variable = 'SNWD') AS snwd, max(value) FILTER (WHERE variable = 'TMAX') AS tmax,
+       max(value) FILTER (WHERE variable = 'TMIN') AS tmin
+FROM r WHERE age = 1 AND date IS NOT NULL GROUP BY station_id, date
+"""
+
+PRECIPITATION_EXTREMES_SQL = f"""
+WITH d AS (SELECT station_id, year(date) AS year, date, prcp, prcp >= 10 AS wet FROM ({DAILY_ARCHIVE_SQL}) WHERE prcp IS NOT NULL),
+five AS (
+  SELECT a.station_id, a.year, a.date, sum(b.prcp) AS total FROM d a JOIN d b
+   ON a.station_id = b.station_id AND a.year = b.year AND b.date BETWEEN a.date - 4 AND a.date
+  GROUP BY ALL HAVING count(*) = 5
+), starts AS (
+  SELECT *, NOT coalesce(lag(date) OVER w = date - 1 AND lag(wet) OVER w = wet, false) AS starts
+  FROM d WINDOW w AS (PARTITION BY station_id, year ORDER BY date)
+), runs AS (
+  SELECT station_id, year, wet, run, count(*) AS days
+  FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station_id, year ORDER BY date) AS run FROM starts) GROUP BY ALL
+), longest AS (
+  SELECT station_id, year, coalesce(max(days) FILTER (WHERE NOT wet), 0) AS longest_dry,
+         coalesce(max(days) FILTER (WHERE wet), 0) AS longest_wet FROM runs GROUP BY ALL
+), most AS (SELECT station_id, year, CAST(max(total) AS BIGINT) AS wettest_five_days FROM five GROUP BY ALL)
+SELECT d.station_id, d.year, count(*) AS observed_days, count(*) FILTER (WHERE wet) AS wet_days, max(prcp) AS wettest_day,
+       any_value(wettest_five_days) AS wettest_five_days, any_value(longest_dry) AS longest_dry, any_value(longest_wet) AS longest_wet
+FROM d JOIN longest USING (station_id, year) LEFT JOIN most USING (station_id, year) GROUP BY d.station_id, d.year
+"""

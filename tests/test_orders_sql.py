@@ -22,6 +22,8 @@ CASES = [
     (O.primary_key_violations, O.PRIMARY_KEY_VIOLATIONS_SQL),
     (O.foreign_key_violations, O.FOREIGN_KEY_VIOLATIONS_SQL),
     (O.check_violations, O.CHECK_VIOLATIONS_SQL),
+    (O.products_ordered_together, O.PRODUCTS_TOGETHER_SQL),
+    (O.unlocked_stock_changes, O.UNLOCKED_CHANGES_SQL),
     (O.restock_inventory, O.RESTOCKED_INVENTORY_SQL),
     (M.training_rows, M.TRAINING_ROWS_SQL),
 ]

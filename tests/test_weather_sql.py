@@ -28,6 +28,10 @@ CASES = [
     (W.select_country, W.SELECTED_COUNTRY_SQL),
     (W.neighbour_station_check, W.NEIGHBOUR_STATIONS_SQL),
     (W.late_observation_report, W.LATE_OBSERVATIONS_SQL),
+    (W.monthly_rollup_revisions, W.MONTHLY_REVISIONS_SQL),
+    (W.precipitation_anomaly_series, W.ANOMALY_SERIES_SQL),
+    (W.daily_archive, W.DAILY_ARCHIVE_SQL),
+    (W.precipitation_extremes, W.PRECIPITATION_EXTREMES_SQL),
 ]
 
 
