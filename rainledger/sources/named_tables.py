@@ -44,6 +44,11 @@ class NamedTable:
     def exists(self) -> bool:
         return self._latest() > 0
 
+    def parts(self) -> int:
+        """Number of writes that make up the table now."""
+        record = self._record()
+        return len(record["folders"]) if record else 0
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change what this reads."""
         record = self._record()
