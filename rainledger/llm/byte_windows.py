@@ -26,8 +26,7 @@ FIRST_DEPTH = 32
 
 
 def _units(data: np.ndarray, bounds: np.ndarray) -> Units:
-    starts = np.arange(len(data))
-    return Units(data, starts, starts + 1, bounds)
+    return Units(data, None, None, bounds)
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -117,6 +116,13 @@ def _repeated(length: int):
     return find
 
 
+def windows_of(length: int) -> Method:
+    """Windows of ``length`` bytes that count as repeated if another document has them."""
+    return Method(length, ANCHOR_BYTES, lambda column: _units(*blocks.flat_bytes(column)),
+                  lambda data, lengths: _units(data, np.concatenate([[0], np.cumsum(lengths)])),
+                  _anchors, _repeated(length), other_document=True)
+
+
 def _kept_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks.blocks(batches):
         data, bounds = blocks.flat_bytes(block.column("text"))
@@ -146,9 +152,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     """
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    method = Method(window, ANCHOR_BYTES, lambda column: _units(*blocks.flat_bytes(column)),
-                    lambda data, lengths: Units(data, data, data, np.concatenate([[0], np.cumsum(lengths)])),
-                    _anchors, _repeated(window), other_document=True)
-    kept = with_spans(rows, earlier_spans(rows, method)).mapInArrow(
+    kept = with_spans(rows, earlier_spans(rows, windows_of(window))).mapInArrow(
         _kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return kept.withColumn("doc_id", F.nullif("doc_id", last))

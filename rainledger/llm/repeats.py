@@ -5,6 +5,9 @@ the smallest code among the short anchors inside it, its minimiser, so equal win
 bucket wherever they occur. Consecutive windows with one minimiser overlap almost wholly and travel
 as one packed string. Before anything travels, windows that repeat within a task's block are
 settled on the spot; a passage shared by very many texts leaves each block once.
+
+Some minimisers are far more frequent than others, and their buckets grow with the corpus. A large
+bucket is therefore divided again, by minimisers of another order, and compared part by part.
 """
 
 from __future__ import annotations
@@ -23,20 +26,30 @@ from rainledger.llm import blocks
 BUCKET_BYTES = 1_500_000
 # Packed strings that a task holds back, so that those of one bucket are compressed together.
 _HELD_BYTES = 32_000_000
+# Packed bytes that are compared at once, about: comparing takes some forty times their memory.
+COMPARED_BYTES = 8_000_000
+# Times that a bucket is divided. What is still large then consists of a few windows that repeat very often.
+_MOST_DIVISIONS = 3
 _SPANS = "doc_id long, first long, units long"
 
 
 class Units(NamedTuple):
     """Texts cut into units: byte ranges in ``data``, and each text's first unit.
 
-    Of packed strings, only methods whose ``repeated`` needs the ranges set them.
+    Without ranges, every byte is a unit.
     """
 
     data: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    starts: np.ndarray | None
+    ends: np.ndarray | None
     firsts: np.ndarray
 
+    def bytes_of(self, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``count`` units start in ``data``, and their lengths."""
+        if self.starts is None:
+            return first, count
+        return self.starts[first], self.ends[first + count - 1] - self.starts[first]
+
 
 class Method(NamedTuple):
     """How windows of ``length`` units are cut, dealt out and compared.
@@ -122,6 +135,19 @@ def _span_batch(docs: np.ndarray, firsts: np.ndarray, windows: np.ndarray, lengt
     return {"doc_id": docs, "first": firsts, "units": windows + length - 1}
 
 
+def _packed(units: Units, length: int, first: np.ndarray, count: np.ndarray,
+            bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of windows by bucket: the bucket, their first windows, their lengths in bytes and these bytes."""
+    order = np.argsort(bucket, kind="stable")
+    first, count, bucket = first[order], count[order], bucket[order]
+    starts, lengths = units.bytes_of(first, count + length - 1)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    packed = units.data[blocks.ranges(starts, lengths)]
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    for a, b in zip(edges, edges[1:]):
+        yield int(bucket[a]), first[a:b], lengths[a:b], packed[ends[a]:ends[b]]
+
+
 def _deal(method: Method, buckets: int):
     """Pack each block's windows by bucket; windows that occur earlier in the block go as spans."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +157,7 @@ def _deal(method: Method, buckets: int):
         for block in blocks.blocks(batches):
             units = method.cut(block.column("text"))
             sizes = np.diff(units.firsts)
-            if not len(units.starts) or sizes.max() < method.length:
+            if sizes.max() < method.length:
                 continue
             ids = block.column("doc_id").to_numpy()
             owner = np.repeat(np.arange(len(block)), sizes)
@@ -151,16 +177,9 @@ def _deal(method: Method, buckets: int):
             minima = smallest[windows] >> np.uint64(32)
             first, count = _runs(windows, owner[windows], minima)
             bucket = (blocks.mix(minima[first]) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            first, count, bucket = windows[first[order]], count[order], bucket[order]
-            lengths = units.ends[first + count + method.length - 2] - units.starts[first]
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            packed = units.data[blocks.ranges(units.starts[first], lengths)]
-            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-            for a, b in zip(edges, edges[1:]):
-                held.setdefault(int(bucket[a]), []).append(
-                    (ids[owner[first[a:b]]], place[first[a:b]], lengths[a:b], packed[ends[a]:ends[b]]))
-            size += len(packed)
+            for to, run_firsts, lengths, packed in _packed(units, method.length, windows[first], count, bucket):
+                held.setdefault(to, []).append((ids[owner[run_firsts]], place[run_firsts], lengths, packed))
+                size += len(packed)
             if size > _HELD_BYTES:
                 yield from _rows(held, codec)
                 held, size = {}, 0
@@ -194,30 +213,69 @@ def _unpack(row: dict, codec: pa.Codec) -> tuple[np.ndarray, np.ndarray]:
     return numbers, body[cut:]
 
 
+def _parts(method: Method, numbers: np.ndarray, packed: np.ndarray,
+           division: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs of a bucket in parts that fit a comparison; equal windows are in the same part."""
+    if len(packed) <= COMPARED_BYTES or division > _MOST_DIVISIONS:
+        yield numbers, packed
+        return
+    held: dict[int, list[tuple]] = {}
+    parts = np.uint64(2 * len(packed) // COMPARED_BYTES + 1)
+    ends = np.concatenate([[0], np.cumsum(numbers[2])])
+    start = 0
+    while start < len(ends) - 1:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + COMPARED_BYTES, "right")) - 1)
+        ids, places, lengths = numbers[:, start:stop]
+        units = method.cut_packed(packed[ends[start]:ends[stop]], lengths)
+        anchors = method.anchors(units)
+        for _ in range(division):  # every division has an order of its own
+            anchors = blocks.mix(anchors + np.uint64(1))
+        smallest = minimisers(anchors, method.length - method.anchor + 1) >> np.uint64(32)
+        windows = blocks.ranges(units.firsts[:-1], np.maximum(np.diff(units.firsts) - method.length + 1, 0))
+        part = (blocks.mix(smallest[windows]) % parts).astype(np.int64)
+        first, count = _runs(windows, part)
+        for to, run_firsts, sizes, strings in _packed(units, method.length, windows[first], count, part[first]):
+            owner = np.searchsorted(units.firsts, run_firsts, "right") - 1
+            runs = np.stack([ids[owner], places[owner] + run_firsts - units.firsts[owner], sizes])
+            held.setdefault(to, []).append((runs, strings.copy()))
+        start = stop
+    del numbers, packed
+    while held:
+        runs, strings = zip(*held.popitem()[1])
+        yield from _parts(method, np.concatenate(runs, axis=1), np.concatenate(strings), division + 1)
+
+
+def _earlier(method: Method, numbers: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """Spans of the windows in packed strings that also occur earlier."""
+    ids, first, lengths = numbers
+    units = method.cut_packed(packed, lengths)
+    at, group = method.repeated(units, None)
+    owner = np.searchsorted(units.firsts, at, "right") - 1
+    at = np.sort(_later(at, group, ids[owner], first[owner] + at - units.firsts[owner], method.other_document))
+    owner = np.searchsorted(units.firsts, at, "right") - 1
+    start, count = _runs(at, owner)
+    at, owner = at[start], owner[start]
+    place = first[owner] + at - units.firsts[owner]
+    return np.stack(list(_span_batch(ids[owner], place, count, method.length).values()))
+
+
 def _compare(method: Method):
     """Spans of one bucket's windows that occur earlier in the corpus."""
     def run(bucket: pa.Table) -> pa.Table:
         codec = pa.Codec("zstd")
-        settled, runs, strings = [], [], []
-        for row in bucket.to_pylist():
-            numbers, packed = _unpack(row, codec)
-            if row["settled"]:
-                settled.append(numbers)
-            else:
-                runs.append(numbers)
-                strings.append(packed)
-        spans = settled
+        spans, runs, strings = [np.zeros((3, 0), dtype=np.int64)], [], []
+        for batch in bucket.to_batches(max_chunksize=100):
+            for row in batch.to_pylist():
+                numbers, packed = _unpack(row, codec)
+                if row["settled"]:
+                    spans.append(numbers)
+                else:
+                    runs.append(numbers)
+                    strings.append(packed)
         if runs:
-            ids, first, lengths = np.concatenate(runs, axis=1)
-            units = method.cut_packed(np.concatenate(strings), lengths)
-            at, group = method.repeated(units, None)
-            owner = np.searchsorted(units.firsts, at, "right") - 1
-            at = np.sort(_later(at, group, ids[owner], first[owner] + at - units.firsts[owner], method.other_document))
-            owner = np.searchsorted(units.firsts, at, "right") - 1
-            start, count = _runs(at, owner)
-            at, owner = at[start], owner[start]
-            place = first[owner] + at - units.firsts[owner]
-            spans.append(np.stack(list(_span_batch(ids[owner], place, count, method.length).values())))
+            numbers, packed = np.concatenate(runs, axis=1), np.concatenate(strings)
+            runs, strings = [], []
+            spans += [_earlier(method, *part) for part in _parts(method, numbers, packed)]
         found = np.concatenate(spans, axis=1)
         return pa.table(dict(zip(("doc_id", "first", "units"), found)))
     return run

@@ -61,6 +61,12 @@ def _repeated(length: int):
     return find
 
 
+def windows_of(length: int) -> Method:
+    """Windows of ``length`` words that count as repeated wherever they occur again."""
+    return Method(length, ANCHOR_WORDS, lambda column: _joined(blocks.words_of(column)), _cut_packed, _anchors,
+                  _repeated(length), other_document=False)
+
+
 def _kept_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks.blocks(batches):
         units = _joined(blocks.words_of(block.column("text")))
@@ -91,8 +97,6 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     """
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    method = Method(window, ANCHOR_WORDS, lambda column: _joined(blocks.words_of(column)), _cut_packed, _anchors,
-                    _repeated(window), other_document=False)
-    kept = with_spans(rows, earlier_spans(rows, method)).mapInArrow(
+    kept = with_spans(rows, earlier_spans(rows, windows_of(window))).mapInArrow(
         _kept_words, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     return kept.withColumn("doc_id", F.nullif("doc_id", last))
