@@ -31,9 +31,9 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 # A second object after the payload: it is read only if the payload is one whole JSON value.
 _END = "_end_of_payload"
 _TEXT_FIELDS = [key for key, dtype, _ in OBSERVATION_FIELDS if isinstance(dtype, T.StringType)]
-_PAYLOAD_SCHEMA = T.ArrayType(T.StructType(
-    [T.StructField(key, T.VariantType() if key in _TEXT_FIELDS else dtype) for key, dtype, _ in OBSERVATION_FIELDS]
-    + [T.StructField(_END, T.IntegerType())]))
+
+# What rollups and the daily archive need of an observation.
+READING_FIELDS = ("station_id", "date", "variable", "value", "q_flag")
 
 
 def payload_text(value: F.Column) -> F.Column:
@@ -41,19 +41,23 @@ def payload_text(value: F.Column) -> F.Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_observations(messages: DataFrame, keep=tuple(BROKER_COLUMNS)) -> DataFrame:
-    """One row per message: the ``keep`` columns and the eight observation fields.
+def decode_observations(messages: DataFrame, keep=tuple(BROKER_COLUMNS), fields=tuple(OBSERVATION_COLUMNS)) -> DataFrame:
+    """One row per message: the ``keep`` columns and the observation fields, all eight or only ``fields``.
 
     Integers must be JSON integers in 32-bit range and strings JSON strings; anything else in a
     field, JSON null included, gives null. A tombstone, bytes that are not UTF-8, malformed JSON,
-    text after the object or a non-object gives all eight fields null. Keys are matched exactly;
+    text after the object or a non-object gives all fields null. Keys are matched exactly;
     unknown keys are ignored.
     """
+    wanted = [field for field in OBSERVATION_FIELDS if field[2] in fields]
+    schema = T.ArrayType(T.StructType(
+        [T.StructField(key, T.VariantType() if key in _TEXT_FIELDS else dtype) for key, dtype, _ in wanted]
+        + [T.StructField(_END, T.IntegerType())]))
     text = F.col("value").cast("string")
     framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')))
     # Exploding a one-element array parses each payload once: filters on the fields cannot
     # be pushed below the generator, so the parser is not repeated per referenced field.
-    parsed = messages.select(*keep, F.explode(F.array(F.from_json(framed, _PAYLOAD_SCHEMA, _JSON_OPTIONS))).alias("_parsed"))
+    parsed = messages.select(*keep, F.explode(F.array(F.from_json(framed, schema, _JSON_OPTIONS))).alias("_parsed"))
     whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[_END] == 1)
     payload = F.when(whole, F.get("_parsed", F.lit(0)))
 
@@ -62,7 +66,7 @@ def decode_observations(messages: DataFrame, keep=tuple(BROKER_COLUMNS)) -> Data
             return payload[key]
         return F.when(F.schema_of_variant(payload[key]) == "STRING", F.try_variant_get(payload[key], "$", "string"))
 
-    return parsed.select(*keep, *[field(key).alias(name) for key, _, name in OBSERVATION_FIELDS])
+    return parsed.select(*keep, *[field(key).alias(name) for key, _, name in wanted])
 
 
 def is_undecodable() -> F.Column:
@@ -96,10 +100,11 @@ def payload_digest() -> F.Column:
 def kept_precipitation(messages: DataFrame, variable: str = PRECIPITATION, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded, unflagged readings of ``variable`` with their year and country.
 
-    Only the fields the rollups need and the ``keep`` columns of the messages are kept, so the
-    decode projects early.
+    Only the fields the rollups need and the ``keep`` columns of the messages are decoded. A payload
+    that neither spells the variable nor has a JSON escape cannot name it, and is not parsed.
     """
-    obs = decode_observations(messages, keep=keep)
+    text = F.col("value").cast("string")
+    obs = decode_observations(messages.where(text.contains(variable) | text.contains("\\")), keep, READING_FIELDS)
     obs = filter_quality(filter_variable(obs, variable))
     return derive_keys(obs).select(*keep, "country", "station_id", "year", "value")
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.operators import observations, rollups
+from rainledger.session import cut_lineage
 from rainledger.sources.named_tables import NamedTable
 from rainledger.sources.tables import listed, path_exists
 
@@ -89,14 +90,11 @@ class RollupStream:
             self.limit_reached.set()
             raise BatchLimitReached(f"stopped before batch {batch_id}")
         run_id = self.run_id
-        # Only the batch's per-station sums are cached: both partial tables merge from them.
-        sums = rollups.station_year_sums(observations.kept_precipitation(batch)).persist()
-        try:
-            self.write_partials(sums, run_id, batch_id)
-        finally:
-            sums.unpersist()
+        # Only the batch's per-station sums are kept, in few files: both partial tables merge from them.
+        sums = cut_lineage(rollups.station_year_sums(observations.kept_precipitation(batch)))
+        self.write_partials(sums, run_id, batch_id)
         marker = batch.sparkSession.createDataFrame([(True,)], "done boolean")
-        marker.write.mode("overwrite").parquet(self.partial_path(run_id, COMMITTED, batch_id))
+        marker.coalesce(1).write.mode("overwrite").parquet(self.partial_path(run_id, COMMITTED, batch_id))
         self.batches_done += 1
         if self.max_batches is not None and batch_id + 1 >= self.max_batches:
             self.limit_reached.set()

@@ -95,3 +95,29 @@ def test_processing_time_trigger_stops_at_the_batch_limit(spark, landed, scratch
     _, country = job.finalize(spark, run_id)
     first_two = sum(r.value_count for r in partials.where("level = 'country_year'").collect())
     assert sum(r.total_count for r in country.collect()) == first_two
+
+
+def test_batches_write_few_files(spark, scratch_dir):
+    # Made-up observations of 200 stations, more than there are files to write.
+    rows = [(None, json.dumps({"StationId": f"CA{i}", "Date": 19900101, "Variable": "PRCP", "Value": i}).encode(), "CA", 0, i, None, 0)
+            for i in range(200)]
+    stations = distinct_stations(parse_station_lines(spark.createDataFrame([(s,) for s in STATIONS], "line string")))
+    job = RollupStream(stations, os.path.join(scratch_dir, "target"), os.path.join(scratch_dir, "checkpoint"))
+    job.resolve_run_id(spark)
+    written, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    job.write_partials = lambda sums, run_id, batch_id: written.extend([sums.count(), sums.rdd.getNumPartitions()])
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        job.handle_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert written[0] == 200 and written[1] <= 8
+
+
+def test_an_escaped_variable_name_counts(spark):
+    # Made-up payloads; in the first, the P is written as an escape.
+    payloads = [b'{"StationId":"CA1","Date":19900101,"Variable":"\\u0050RCP","Value":3}',
+                b'{"StationId":"CA1","Date":19900101,"Variable":"TMIN","Value":4}']
+    rows = [(None, payload, "CA", 0, i, None, 0) for i, payload in enumerate(payloads)]
+    kept = observations.kept_precipitation(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
+    assert [(row.station_id, row.year, row.value) for row in kept] == [("CA1", 1990, 3)]
