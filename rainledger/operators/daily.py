@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.scalars import date_of_yyyymmdd
-from rainledger.operators.observations import decode_observations, filter_quality
+from rainledger.operators.observations import READING_FIELDS, decode_observations, filter_quality
 
 # Variables of the daily archive, and their columns.
 DAILY_VARIABLES = {"PRCP": "prcp", "SNOW": "snow", "SNWD": "snwd", "TMAX": "tmax", "TMIN": "tmin"}
@@ -33,7 +33,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 def daily_readings(messages: DataFrame) -> DataFrame:
     """Latest unflagged readings of the daily variables in ``messages``, those of real dates and values."""
-    obs = filter_quality(decode_observations(messages, keep=POSITION))
+    obs = filter_quality(decode_observations(messages, POSITION, READING_FIELDS))
     used = (obs.where(F.col("variable").isin(list(DAILY_VARIABLES)) & F.col("station_id").isNotNull()
                       & (F.col("value") != MISSING_VALUE))
             .withColumn("date", date_of_yyyymmdd(F.col("date"))).where(F.col("date").isNotNull()))

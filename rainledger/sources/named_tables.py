@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,11 @@ from rainledger.sources.tables import listed
 RECORDS = "versions"
 
 
+def _writes(record: dict) -> list[int]:
+    """How many writes each folder of a record stands for."""
+    return record.get("writes", [1] * len(record["folders"]))
+
+
 class NamedTable:
     """The table ``name`` in the folder ``store``."""
 
@@ -59,7 +64,7 @@ class NamedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        return self._write(rows, rows.schema, [])
+        return self._write(rows, rows.schema)
 
     def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` and return the whole table.
@@ -74,12 +79,30 @@ class NamedTable:
         if keys:
             old = self.read().select(*(F.col(key).alias(f"_{key}") for key in keys))
             rows = rows.join(old, reduce(lambda a, b: a & b, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys)), "left_anti")
-        return self._write(rows.select(*(F.col(f.name).cast(f.dataType) for f in schema)), schema, record["folders"])
+        return self._write(rows.select(*(F.col(f.name).cast(f.dataType) for f in schema)), schema, record["folders"], _writes(record))
+
+    def merge(self, most_parts: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave at most ``most_parts`` parts: the newest are read, combined and written as one.
+
+        An older part is taken along only if the newer ones stand for as many writes as it does. So
+        a table that grows for long does not rewrite all its rows again and again.
+        """
+        record = self._record()
+        if record is None or len(record["folders"]) <= most_parts:
+            return
+        folders, writes = record["folders"], _writes(record)
+        first = len(folders) - 1
+        while first and (first >= most_parts or writes[first - 1] <= sum(writes[first:])):
+            first -= 1
+        schema = T.StructType.fromJson(record["schema"])
+        newest = self.spark.read.schema(schema).parquet(*(os.path.join(self.path, folder) for folder in folders[first:]))
+        self._write(combine(newest).select(*schema.names), schema, folders[:first], writes[:first], sum(writes[first:]))
 
-    def _write(self, rows: DataFrame, schema: T.StructType, folders: list[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, schema: T.StructType, folders: Sequence[str] = (), writes: Sequence[int] = (),
+               stands_for: int = 1) -> DataFrame:
         folder = f"rows-{uuid.uuid4().hex}"
         rows.write.parquet(os.path.join(self.path, folder))
-        self._publish({"schema": schema.jsonValue(), "folders": [*folders, folder]})
+        self._publish({"schema": schema.jsonValue(), "folders": [*folders, folder], "writes": [*writes, stands_for]})
         return self.read()
 
     def _publish(self, record: dict) -> None:

@@ -2,8 +2,8 @@
 
 A batch adds its latest reading of each station, date and variable to the table ``daily_readings``,
 and readers take the latest of them all. So a correction counts however late it comes, and a batch that
-is redone after a failure changes nothing. Once the table consists of many parts, it is
-replaced by its latest readings, so readers never merge more than a few.
+is redone after a failure changes nothing. Once the table consists of many parts, the newest are
+replaced by their latest readings, so readers never merge more than a few.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from rainledger.sources.named_tables import NamedTable
 
 READINGS = "daily_readings"
 ARCHIVE = "daily_archive"
-# Batches that are added before the table is merged into one part.
+# Parts of the table before the newest are merged into one.
 MOST_PARTS = 20
 
 
@@ -33,8 +33,7 @@ class ArchiveStream:
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch's readings, and merge the table if it has many parts."""
         self.readings.append(daily.daily_readings(batch))
-        if self.readings.parts() > self.most_parts:
-            self.readings.replace(daily.latest_readings(self.readings.read()))
+        self.readings.merge(self.most_parts, daily.latest_readings)
 
     def run(self, messages: DataFrame) -> DataFrame:
         """Take in ``messages`` to the end of input; returns the archive, published anew."""

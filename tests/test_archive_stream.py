@@ -51,3 +51,18 @@ def test_late_corrections_and_a_redone_batch(spark, scratch_dir):
     got = {(r.station_id, int(r.date.strftime("%Y%m%d")), name): r[column] for r in archive.collect()
            for name, column in daily.DAILY_VARIABLES.items() if r[column] is not None}
     assert got == {key: value for key, (_, _, value) in latest.items()}
+
+
+def test_merging_leaves_large_old_parts_alone(spark, scratch_dir):
+    def batch(offset):  # made-up readings of one station, a day each
+        value = json.dumps({"StationId": "CA1", "Date": 20000101 + offset, "Variable": "PRCP", "Value": offset}).encode()
+        return spark.createDataFrame([(None, value, "CA", 0, offset, datetime.datetime(2021, 1, 1), 0)], MESSAGE_SCHEMA)
+
+    job, oldest = ArchiveStream(spark, scratch_dir, "", most_parts=3), []
+    for offset in range(6):
+        job.handle_batch(batch(offset), offset)
+        files = job.readings.read().inputFiles()
+        assert job.readings.parts() <= 3
+        oldest.append(files)
+    assert set(oldest[2]) <= set(oldest[5])
+    assert sorted(row.value for row in job.readings.read().collect()) == list(range(6))
