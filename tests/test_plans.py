@@ -6,6 +6,7 @@ import os
 from rainledger.functions.ranking import running_total_before
 from rainledger.plans import orders as O
 from rainledger.plans import weather as W
+from rainledger.sources import order_files
 
 
 def _plan(df) -> str:
@@ -31,3 +32,12 @@ def test_running_totals_never_use_a_single_partition(spark):
     df = spark.createDataFrame(rows, "k string, pos bigint, v bigint")
     plan = _plan(running_total_before(df, ["k"], "pos", "v", "before", block=16))
     assert "SinglePartition" not in plan
+
+
+def test_ordinary_order_files_are_parsed_once(spark):
+    files = spark.createDataFrame([("T1.csv", "categoryID,productID,amount\n1,2,3\n")], "file_name string, content string")
+    parsed = order_files.parse_orders(files)
+    # What remains to be parsed when the results are read are the files taken line by line.
+    for result in (parsed.status, parsed.lines):
+        assert "transform(split(" not in _plan(result)
+    assert [tuple(row) for row in parsed.lines.collect()] == [("T1.csv", "T1", 1, 1, 2, 3)]
